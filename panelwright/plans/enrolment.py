@@ -7,6 +7,7 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.operators import county, enrolment, ledger, workbooks
 from panelwright.sources.tables import Tables
@@ -15,15 +16,24 @@ from panelwright.sources.tables import Tables
 class EnrolmentInputs:
     """The enrolment tables of one folder and the shared intermediate frames."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 jurisdictions: list[str] | None = None):
         t = Tables(spark, tables_dir)
         self.rows = t.workbook_rows()
         self.manifest = t.workbook_manifest()
         self.rules = t.system_rules()
         self._t = t
+        self.jurisdictions = jurisdictions
+        if jurisdictions is not None:
+            self.manifest = self.manifest.filter(F.col("jurisdiction").isin(*jurisdictions))
+            self.rules = self.rules.filter(F.col("jurisdiction").isin(*jurisdictions))
+            self.rows = self.rows.join(self.manifest.select("source"), "source", "left_semi")
 
     def ledger(self) -> DataFrame:
-        return self._t.adm_ledger()
+        led = self._t.adm_ledger()
+        if self.jurisdictions is not None:
+            led = led.filter(F.col("jurisdiction").isin(*self.jurisdictions))
+        return led
 
     def staged(self) -> DataFrame:
         return workbooks.staged_rows(self.rows, self.manifest)
@@ -112,7 +122,6 @@ def adm_by_grade_county_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unresolved_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """System rows that cannot reach a county total, with the reason."""
-    from pyspark.sql import functions as F
     e = EnrolmentInputs(spark, tables_dir)
     known = e.crosswalk().select("jurisdiction", "county_id").distinct() \
         .withColumn("known", F.lit(True))
@@ -209,3 +218,22 @@ def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks revised after their first delivery."""
     return workbooks.late_revision_report(Tables(spark, tables_dir).workbook_rows())
+
+
+def system_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable identities linking renamed and renumbered systems."""
+    from panelwright.operators.identity import system_identity_components as components
+    return components(EnrolmentInputs(spark, tables_dir).systems())
+
+
+def system_rules_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key rules that conflict, are malformed or of unknown kind."""
+    from panelwright.operators.rules import system_rules_validation as validate
+    return validate(Tables(spark, tables_dir).system_rules())
+
+
+def county_adm_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every county-year total over the delivery history."""
+    from panelwright.operators.history import county_adm_revision_history as history
+    e = EnrolmentInputs(spark, tables_dir)
+    return history(e.rows, e.manifest, e.rules, e.ledger())

@@ -10,9 +10,10 @@ from panelwright.plans.reports import ReportInputs
 
 
 class ReconcileInputs:
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.enrolment = EnrolmentInputs(spark, tables_dir)
-        self.reports = ReportInputs(spark, tables_dir)
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 jurisdictions: list[str] | None = None):
+        self.enrolment = EnrolmentInputs(spark, tables_dir, jurisdictions)
+        self.reports = ReportInputs(spark, tables_dir, jurisdictions)
 
     def published(self) -> DataFrame:
         return reconcile.published_county_ids(self.reports.panel(), self.enrolment.crosswalk())

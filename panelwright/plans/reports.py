@@ -12,10 +12,13 @@ from panelwright.sources.tables import Tables
 
 
 class ReportInputs:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str,
+                 jurisdictions: list[str] | None = None):
         t = Tables(spark, tables_dir)
         self.cells = t.report_cells()
         self.manifest = t.report_manifest()
+        if jurisdictions is not None:
+            self.manifest = self.manifest.filter(F.col("jurisdiction").isin(*jurisdictions))
 
     def scan(self) -> DataFrame:
         return reports.report_page_scan(self.cells, self.manifest)
@@ -147,3 +150,21 @@ def regression_input_completeness(spark: SparkSession, tables_dir: str) -> DataF
 def panel_jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReportInputs(spark, tables_dir).panel().select("jurisdiction").distinct() \
         .orderBy(F.col("jurisdiction"))
+
+
+PANEL_EXPORT_COLUMNS = ["jurisdiction", "county", *reports.MEASURES, "fy"]
+
+
+def export_panel_csv(panel: DataFrame, path: str) -> DataFrame:
+    """Write the panel as CSV (header, NA for nulls, ordered by fy) and read it back."""
+    from panelwright.sources.sinks import read_csv, write_csv
+    out = panel.select(*PANEL_EXPORT_COLUMNS)
+    write_csv(out, path, order_by=["fy"])
+    return read_csv(panel.sparkSession, path, out.schema)
+
+
+def panel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel written as CSV under the session's checkpoint folder; returns the rows."""
+    from panelwright.session import work_folder
+    path = work_folder(spark, "panel_csv_export")
+    return export_panel_csv(ReportInputs(spark, tables_dir).panel(), path)
