@@ -246,3 +246,31 @@ def approx_measure_quantiles(panel: DataFrame,
     return agg.select("fy", "variable",
                       F.inline(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))),
                       "n_values")
+
+
+def statewide_weighted_check(panel: DataFrame, summary: DataFrame) -> DataFrame:
+    """Published Statewide values against plain and ADM-weighted county means.
+
+    Per (jurisdiction, fy, variable): the Statewide value printed first in the
+    report, the plain mean of the county rows, the mean weighted by each
+    county's ADM (rows with both present), and the gaps of both means.  A
+    statewide per-pupil figure is a ratio of totals, which the ADM-weighted
+    mean reproduces when the published ADM is the weight.
+    """
+    keys = ["jurisdiction", "fy", "variable"]
+    long = panel_long(panel).join(
+        panel.select("source", "page", "row_no", F.col("adm").alias("weight")),
+        ["source", "page", "row_no"])
+    both = F.col("value").isNotNull() & F.col("weight").isNotNull()
+    means = long.groupBy(*keys).agg(
+        F.avg("value").alias("plain_mean"),
+        (F.sum(F.when(both, F.col("value") * F.col("weight")))
+         / F.sum(F.when(both, F.col("weight")))).alias("adm_weighted_mean"))
+    statewide = (summary.filter(F.col("county") == "Statewide").groupBy(*keys)
+                 .agg(F.min_by("published_value", F.struct("page", "row_no"))
+                      .alias("published_statewide")))
+    return (statewide.join(means, keys, "inner")
+            .select(*keys, "published_statewide", "plain_mean", "adm_weighted_mean",
+                    (F.col("published_statewide") - F.col("plain_mean")).alias("plain_gap"),
+                    (F.col("published_statewide") - F.col("adm_weighted_mean"))
+                    .alias("weighted_gap")))

@@ -46,14 +46,18 @@ def upsert_report_panel(spark: SparkSession, cells: DataFrame, manifest: DataFra
     """Process report extracts group by group (one group twice) into the panel table."""
     tagged = cells.withColumn("grp", F.pmod(F.xxhash64("source"), F.lit(groups)))
     order = list(range(groups)) + [0]
+    schema = None
     for g in order:
         part = tagged.filter(F.col("grp") == g).drop("grp")
         processed = part.select("source").distinct()
         touched = (manifest.join(processed, "source", "left_semi")
                    .select("jurisdiction", "fy").distinct())
         rows = reports.fiscal_capacity_panel(reports.report_page_scan(part, manifest))
+        schema = rows.withColumn("version", F.lit(0).cast("bigint")).schema
+        if processed.isEmpty():
+            continue
         T.merge_report_extracts(spark, table_path, rows, processed, touched)
-    return T.read_report_panel(spark, table_path)
+    return T.read_report_panel(spark, table_path, schema)
 
 
 def panel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,3 +168,9 @@ def panel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     from panelwright.session import work_folder
     path = work_folder(spark, "panel_csv_export")
     return export_panel_csv(ReportInputs(spark, tables_dir).panel(), path)
+
+
+def statewide_weighted_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published Statewide values against plain and ADM-weighted county means."""
+    r = ReportInputs(spark, tables_dir)
+    return reports.statewide_weighted_check(r.panel(), r.summary())

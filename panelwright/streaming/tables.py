@@ -66,7 +66,8 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
     incoming = latest_deliveries(batch)
     if path_exists(spark, table_path):
         touched = incoming.select(partition_col).distinct()
-        existing = (spark.read.parquet(table_path).select(*ROW_COLUMNS, partition_col)
+        existing = (spark.read.schema(batch.schema).parquet(table_path)
+                    .select(*ROW_COLUMNS, partition_col)
                     .join(touched, partition_col, "left_semi"))
         incoming = latest_deliveries(existing.unionByName(incoming))
     merged = incoming.checkpoint()
@@ -95,7 +96,7 @@ def merge_report_extracts(spark: SparkSession, table_path: str, panel_rows: Data
     version = version if version is not None else time.time_ns()
     new = panel_rows.withColumn("version", F.lit(version).cast("bigint"))
     if path_exists(spark, table_path):
-        existing = (spark.read.parquet(table_path)
+        existing = (spark.read.schema(new.schema).parquet(table_path).select(*new.columns)
                     .join(touched, ["jurisdiction", "fy"], "left_semi")
                     .join(processed, "source", "left_anti"))
         new = existing.unionByName(new)
@@ -105,9 +106,12 @@ def merge_report_extracts(spark: SparkSession, table_path: str, panel_rows: Data
      .write.mode("append").parquet(log_path(table_path)))
 
 
-def read_report_panel(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current panel rows: each source's rows of its latest logged version."""
+def read_report_panel(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """Current panel rows: each source's rows of its latest logged version.
+
+    ``schema`` is the panel's schema with the ``version`` column.
+    """
     latest = (spark.read.parquet(log_path(table_path))
               .groupBy("source").agg(F.max("version").alias("version")))
-    return (spark.read.parquet(table_path).join(latest, ["source", "version"], "left_semi")
-            .drop("version"))
+    return (spark.read.schema(schema).parquet(table_path)
+            .join(latest, ["source", "version"], "left_semi").drop("version"))
