@@ -92,6 +92,16 @@ def format_rounded(c: Column, scale: int = 4) -> Column:
     return F.when(c.isNotNull(), s)
 
 
+def round_half_even(c: Column) -> Column:
+    """Round to a whole number, halves to even (2.5 gives 2, 3.5 gives 4).
+
+    The value is first reduced to 6 decimals, so that a decimal half carried
+    as 5365.4999999999991 by floating-point summation is still a half; the
+    result then does not depend on the order in which a sum was added up.
+    """
+    return F.bround(F.bround(c, 6), 0)
+
+
 def signed_ratio(num: Column, den: Column) -> Column:
     """num / den with x/0 giving signed infinity and 0/0 giving null."""
     inf = F.lit(float("inf"))

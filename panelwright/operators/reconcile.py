@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.text import signed_ratio
+from panelwright.functions.text import round_half_even, signed_ratio
 
 RECONCILIATION_COLUMNS = ["jurisdiction", "county", "adm", "fy", "county_id", "school_year",
                           "adm_calculated", "diff", "pct_diff"]
@@ -33,13 +33,14 @@ def adm_reconciliation(published: DataFrame, county_adm: DataFrame) -> DataFrame
     diff = adm - round(adm_calculated); pct_diff = diff / round(adm) * 100,
     rounding halves to even; x/0 is a signed infinity and 0/0 is null.
     """
-    diff = F.col("adm") - F.bround(F.col("adm_calculated"), 0)
-    pct = signed_ratio(F.col("diff"), F.bround(F.col("adm"), 0))
+    diff = F.col("adm") - round_half_even(F.col("adm_calculated"))
+    r_adm = round_half_even(F.col("adm"))
+    pct = F.when(r_adm == 0, signed_ratio(F.col("diff"), r_adm)) \
+        .otherwise(F.col("diff") / r_adm * F.lit(100.0))
     return (published.select("jurisdiction", "county", "adm", "fy", "county_id")
             .join(county_adm, ["jurisdiction", "county_id", "fy"], "inner")
             .withColumn("diff", diff)
-            .withColumn("pct_diff", F.when(F.bround(F.col("adm"), 0) == 0, pct)
-                        .otherwise(F.col("diff") / F.bround(F.col("adm"), 0) * F.lit(100.0)))
+            .withColumn("pct_diff", pct)
             .select(*RECONCILIATION_COLUMNS))
 
 

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelwright.functions.text import (format_rounded, pad_code, parse_formatted_number,
-                                        parse_plain_number, remove_first, signed_ratio, trim_cell)
+                                        parse_plain_number, remove_first, round_half_even,
+                                        signed_ratio, trim_cell)
 
 
 def one_col(spark, values, type_="string"):
@@ -53,6 +54,12 @@ def test_round_half_even_printing(spark):
     assert whole == ["2", "4"]
 
 
+def test_round_half_even_ignores_summation_noise(spark):
+    vals = [2.5, 3.5, -2.5, 5365.499999999999, 5365.5, 1103.3333333333333, None]
+    got = [r[0] for r in one_col(spark, vals, "double").select(round_half_even(F.col("v"))).collect()]
+    assert got == [2.0, 4.0, -2.0, 5366.0, 5366.0, 1103.0, None]
+
+
 def test_signed_ratio(spark):
     rows = [(5.0, 0.0), (-5.0, 0.0), (0.0, 0.0), (None, 1.0), (3.0, 2.0)]
     got = [r[0] for r in spark.createDataFrame(rows, "a double, b double")
