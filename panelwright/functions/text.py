@@ -14,22 +14,36 @@ from pyspark.sql import functions as F
 # accounting negatives like '(12)' are not numbers.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Unicode white-space characters (the White_Space property): ASCII blanks and
+# controls, next line, no-break space, ogham space, the en quad to hair space
+# range, line and paragraph separators, narrow no-break, medium mathematical
+# and ideographic spaces.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
 # Formatting characters removed from published money and percent cells:
-# commas, dollar and percent signs and every white-space character
-# (the (?U) flag makes \s cover the no-break space too).
-NUMBER_FORMAT_CHARS = r"(?U)[,$%\s]"
+# commas, dollar and percent signs and every white-space character.
+NUMBER_FORMAT_CHARS = ",$%" + WHITE_SPACE
 
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters a plain decimal number is written with.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def strip_number_format(c: Column) -> Column:
     """Remove every comma, '$', '%' and white-space character anywhere."""
-    return F.regexp_replace(c, NUMBER_FORMAT_CHARS, "")
+    return F.translate(c, NUMBER_FORMAT_CHARS, "")
 
 
 def parse_plain_number(c: Column) -> Column:
-    """Read text as a double when it is a plain decimal number, else null."""
-    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
+    """Read text as a double when it is a plain decimal number, else null.
+
+    Text made only of digits, signs, '.', 'e' and 'E' is handed to the
+    double parser, which rejects any malformed arrangement of them; every
+    other character ('12f', 'Inf', '0x1A', '(12)', spaces) makes it null.
+    This is the plain-number pattern without a regular expression.
+    """
+    return F.when(F.length(F.translate(c, NUMBER_CHARS, "")) == 0, c.try_cast("double"))
 
 
 def parse_formatted_number(c: Column) -> Column:
@@ -40,13 +54,12 @@ def parse_formatted_number(c: Column) -> Column:
 def is_unparsable(raw: Column) -> Column:
     """True when a cell has content that does not parse as a number."""
     cleaned = strip_number_format(raw)
-    return raw.isNotNull() & (cleaned != "") & ~cleaned.rlike(PLAIN_NUMBER)
+    return raw.isNotNull() & (cleaned != "") & parse_plain_number(cleaned).isNull()
 
 
 def trim_cell(c: Column) -> Column:
     """Trim edge white space; empty text becomes null."""
-    t = F.regexp_replace(c, EDGE_SPACE, "")
-    return F.when(t != "", t)
+    return F.nullif(F.trim(c, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def pad_code(c: Column, width: int = 3) -> Column:

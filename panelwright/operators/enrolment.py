@@ -95,12 +95,22 @@ def distinct_systems(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def backfill_ids(rows: DataFrame, systems: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give id-less rows every id their name has; unmatched rows keep a null id."""
-    pairs = systems.select("jurisdiction", *scope, "name", "id")
-    with_id = rows.filter(F.col("id").isNotNull())
-    filled = (rows.filter(F.col("id").isNull()).drop("id")
-              .join(pairs, ["jurisdiction", *scope, "name"], "left"))
-    return with_id.unionByName(filled)
+    """Give id-less rows every id their name has; unmatched rows keep a null id.
+
+    One left join whose condition also requires a null id: rows with an id
+    find no partner and pass through once, id-less rows get one row per
+    candidate id.  The rows are read once, not split into two branches.
+    """
+    keys = ["jurisdiction", *scope, "name"]
+    pairs = systems.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
+                           F.col("id").alias("_p_id"))
+    cond = F.col("id").isNull()
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_p_{k}"))
+    cols = [c for c in rows.columns]
+    return (rows.join(pairs, cond, "left")
+            .select(*[F.coalesce("id", "_p_id").alias("id") if c == "id" else F.col(c)
+                      for c in cols]))
 
 
 def backfill_report(rows: DataFrame, systems: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.text import (PLAIN_NUMBER, is_unparsable,
+from panelwright.functions.text import (is_unparsable,
                                         parse_formatted_number, parse_plain_number,
                                         strip_number_format)
 

@@ -38,11 +38,15 @@ ACCEPTED_WIDTHS = (WIDTH_WITH_ID, WIDTH_WITHOUT_ID)
 
 
 def latest_deliveries(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rows of each source's latest ``loaded_at``, each (source, row_no) once."""
+    """Rows of each source's latest ``loaded_at``, each (source, row_no) once.
+
+    Rows equal in (source, row_no, loaded_at) are copies, so ``distinct``
+    removes them; it runs as a hash aggregate (partial, then final) instead
+    of sorting array-valued rows.
+    """
     keys = ["source", *scope]
     latest = rows.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
-    return (rows.join(latest, [*keys, "loaded_at"], "left_semi")
-            .dropDuplicates([*keys, "row_no"]))
+    return rows.join(latest, [*keys, "loaded_at"], "left_semi").distinct()
 
 
 def single_source_years(manifest: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.functions.text import code_prefix
+
 from panelwright.operators import county, enrolment, ledger, workbooks
 from panelwright.sources.tables import Tables
 
@@ -23,6 +26,7 @@ class EnrolmentInputs:
         self.manifest = t.workbook_manifest()
         self.rules = t.system_rules()
         self._t = t
+        self._system_rows: DataFrame | None = None
         self.jurisdictions = jurisdictions
         if jurisdictions is not None:
             self.manifest = self.manifest.filter(F.col("jurisdiction").isin(*jurisdictions))
@@ -39,13 +43,23 @@ class EnrolmentInputs:
         return workbooks.staged_rows(self.rows, self.manifest)
 
     def system_rows(self) -> DataFrame:
-        return enrolment.system_rows(self.staged(), self.rules)
+        """Typed rows before backfill, computed once per job and reused by every branch.
+
+        Persisted with MEMORY_AND_DISK: lost blocks are recomputed from lineage.
+        """
+        if self._system_rows is None:
+            self._system_rows = enrolment.system_rows(self.staged(), self.rules) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._system_rows
 
     def systems(self) -> DataFrame:
         return enrolment.distinct_systems(self.system_rows())
 
     def panel(self) -> DataFrame:
-        return enrolment.enrolment_panel_from_staged(self.staged(), self.rules)
+        rows = self.system_rows()
+        panel = enrolment.backfill_ids(rows, enrolment.distinct_systems(rows))
+        return panel.withColumn("county_id", code_prefix(F.col("id"))).select(
+            *enrolment.PANEL_COLUMNS)
 
     def crosswalk(self) -> DataFrame:
         return enrolment.county_crosswalk(self.systems(), self.rules)

@@ -45,8 +45,11 @@ class Tables:
         return self.read(WORKBOOK_MANIFEST)
 
     def report_cells(self) -> DataFrame:
-        """Extracted report rows; copies of one (source, page, row_no) count once."""
-        return self.read(REPORT_CELLS).dropDuplicates(["source", "page", "row_no"])
+        """Extracted report rows; copies of one (source, page, row_no) count once.
+
+        Copies are equal in every column, so a hash ``distinct`` removes them.
+        """
+        return self.read(REPORT_CELLS).distinct()
 
     def report_cells_raw(self) -> DataFrame:
         return self.read(REPORT_CELLS)

@@ -5,8 +5,8 @@ batch touches: the touched partitions are read, combined with the batch,
 materialised with a reliable checkpoint (so the write no longer reads the
 files it replaces) and written back with dynamic partition overwrite.  A small
 log under ``<table>/_log`` (ignored by Parquet readers because of its leading
-underscore) records what has been applied, so a restarted job skips it.
-Every merge is idempotent: re-applying a batch leaves the table unchanged.
+underscore) records what has been applied.  Every merge is idempotent:
+re-applying a batch, as a restarted job may, leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -50,18 +50,17 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
     """Merge workbook deliveries so each source keeps only its latest delivery.
 
     ``batch`` holds workbook rows (``source, row_no, cells, loaded_at``) and
-    ``partition_col``.  Deliveries already logged are skipped; deliveries
-    older than what the table holds lose to it.  Returns the number of new
-    deliveries applied.
+    ``partition_col``.  Deliveries older than what the table holds lose to
+    it; rows of the delivery the table holds are added to it, so a delivery
+    split over several batches ends up whole, and replaying a batch changes
+    nothing.  The deliveries seen are appended to the log.  Returns the
+    number of (source, loaded_at) deliveries in the batch.
     """
     checkpoint_root(spark)
     batch = batch.select(*ROW_COLUMNS, partition_col)
-    log = applied_deliveries(spark, table_path)
-    if log is not None:
-        batch = batch.join(log.select("source", "loaded_at"), ["source", "loaded_at"], "left_anti")
-    new = batch.select("source", "loaded_at").distinct().checkpoint()
-    n_new = new.count()
-    if n_new == 0:
+    seen = batch.select("source", "loaded_at").distinct().checkpoint()
+    n_seen = seen.count()
+    if n_seen == 0:
         return 0
     incoming = latest_deliveries(batch)
     if path_exists(spark, table_path):
@@ -72,9 +71,9 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
         incoming = latest_deliveries(existing.unionByName(incoming))
     merged = incoming.checkpoint()
     write_table(merged, table_path, [partition_col], replace_partitions=True)
-    (new.withColumn("applied_at", F.current_timestamp())
+    (seen.withColumn("applied_at", F.current_timestamp())
      .write.mode("append").parquet(log_path(table_path)))
-    return n_new
+    return n_seen
 
 
 def read_current_rows(spark: SparkSession, table_path: str) -> DataFrame:
