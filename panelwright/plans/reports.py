@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,14 @@ class ReportInputs:
         self.manifest = t.report_manifest()
         if jurisdictions is not None:
             self.manifest = self.manifest.filter(F.col("jurisdiction").isin(*jurisdictions))
+        self._scan: DataFrame | None = None
 
     def scan(self) -> DataFrame:
-        return reports.report_page_scan(self.cells, self.manifest)
+        """In-range report rows, computed once per job and shared by its branches."""
+        if self._scan is None:
+            self._scan = reports.report_page_scan(self.cells, self.manifest) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._scan
 
     def panel(self) -> DataFrame:
         return reports.fiscal_capacity_panel(self.scan())
