@@ -94,6 +94,16 @@ def distinct_systems(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             .agg(F.countDistinct("school_year").alias("n_years")))
 
 
+def system_pairs(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Distinct (name, id) pairs with an id: what backfill and the crosswalk need.
+
+    A plain ``distinct`` (one shuffle of partial aggregates) instead of the
+    year count of ``distinct_systems``.
+    """
+    return (rows.filter(F.col("id").isNotNull())
+            .select("jurisdiction", *scope, "name", "id").distinct())
+
+
 def backfill_ids(rows: DataFrame, systems: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give id-less rows every id their name has; unmatched rows keep a null id.
 
@@ -133,8 +143,7 @@ def enrolment_panel_from_staged(staged: DataFrame, rules: DataFrame,
                                 scope: Sequence[str] = ()) -> DataFrame:
     """Typed, backfilled system rows from staged sheet rows."""
     rows = system_rows(staged, rules)
-    systems = distinct_systems(rows, scope)
-    panel = backfill_ids(rows, systems, scope)
+    panel = backfill_ids(rows, system_pairs(rows, scope), scope)
     return panel.withColumn("county_id", code_prefix(F.col("id"))).select(
         *PANEL_COLUMNS[:4], *scope, *PANEL_COLUMNS[4:])
 

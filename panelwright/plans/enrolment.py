@@ -57,12 +57,12 @@ class EnrolmentInputs:
 
     def panel(self) -> DataFrame:
         rows = self.system_rows()
-        panel = enrolment.backfill_ids(rows, enrolment.distinct_systems(rows))
+        panel = enrolment.backfill_ids(rows, enrolment.system_pairs(rows))
         return panel.withColumn("county_id", code_prefix(F.col("id"))).select(
             *enrolment.PANEL_COLUMNS)
 
     def crosswalk(self) -> DataFrame:
-        return enrolment.county_crosswalk(self.systems(), self.rules)
+        return enrolment.county_crosswalk(enrolment.system_pairs(self.system_rows()), self.rules)
 
     def reassigned(self) -> DataFrame:
         return enrolment.reassign_counties(self.panel(), self.rules)
@@ -94,7 +94,7 @@ def backfill_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id-less system rows with every candidate id found for their name."""
     e = EnrolmentInputs(spark, tables_dir)
     rows = e.system_rows()
-    return enrolment.backfill_report(rows, enrolment.distinct_systems(rows))
+    return enrolment.backfill_report(rows, enrolment.system_pairs(rows))
 
 
 def county_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def ambiguous_system_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names carrying several ids, with the rows they add in backfill."""
     e = EnrolmentInputs(spark, tables_dir)
     rows = e.system_rows()
-    return enrolment.ambiguous_system_names(rows, enrolment.distinct_systems(rows))
+    return enrolment.ambiguous_system_names(rows, enrolment.system_pairs(rows))
 
 
 def system_id_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ class WorkbookStreamJob:
         staged = workbooks.staged_rows(current, self.tables.workbook_manifest())
         panel = enrolment.enrolment_panel_from_staged(staged, rules).checkpoint()
         write_table(panel, self.panel_path, ["jurisdiction"], replace_partitions=True)
-        systems = enrolment.distinct_systems(enrolment.system_rows(staged, rules))
+        systems = enrolment.system_pairs(enrolment.system_rows(staged, rules))
         crosswalk = enrolment.county_crosswalk(systems, rules)
         adjusted = ledger.apply_adjustments(enrolment.reassign_counties(panel, rules),
                                             self.tables.adm_ledger())
