@@ -1,74 +1,111 @@
 """Dated history of county-year membership totals as deliveries arrive.
 
-For every delivery time t of a jurisdiction, the county sums are recomputed
-from the deliveries visible at t (each workbook's latest delivery with
-loaded_at <= t).  A new version of a county-year starts when its total
+For every delivery time t of a jurisdiction, the county sums are those
+computed from the deliveries visible at t (each workbook's latest delivery
+with loaded_at <= t).  A new version of a county-year starts when its total
 appears or changes; it stays valid until the next version.
 
-Plan: each delivery is active from its load until the workbook's next
-delivery (``lead`` over the workbook's few deliveries); joining the
-jurisdiction's delivery times to these intervals yields, per snapshot, the
-rows visible then.  The usual panel chain then runs with the snapshot time as
-an extra grouping key (ids are backfilled within a jurisdiction *and*
-snapshot).  Versions are found with ``lag``/``lead`` over each county-year's
-snapshots, a window of at most the number of deliveries of a jurisdiction.
+Plan.  A workbook row only depends on other workbooks through id backfill:
+rows printed with an id contribute the same amount to their county-year for
+as long as their delivery is current.  So
+
+* rows with an id are summed per (delivery, county-year) first, and only these
+  small sums are copied to the snapshot times at which the delivery is current;
+* rows without an id are copied to those snapshot times and matched with the
+  (name, id) pairs visible at each time, which are themselves taken per
+  delivery (distinct pairs) and copied over snapshots;
+* sums per (county-year, snapshot) are the sum of both parts.
+
+Each delivery is current from its load until the workbook's next delivery
+(``lead`` over a workbook's few deliveries).  Versions come from ``lag`` and
+``lead`` over each county-year's snapshots: windows of at most the number of
+deliveries of a jurisdiction.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.operators import county, enrolment, ledger, workbooks
+from panelwright.operators import enrolment, ledger, workbooks
 
 SNAPSHOT = "as_of"
 # Totals closer than this (relative) count as unchanged between snapshots;
 # it absorbs floating-point summation order, not real revisions.
 SAME_TOTAL = 1e-9
 
+KEY = ["jurisdiction", "county_id", "school_year"]
+
+
+def delivery_rows(rows: DataFrame, manifest: DataFrame, rules: DataFrame) -> DataFrame:
+    """Typed system rows (before backfill) of every delivery, tagged with its loaded_at."""
+    staged = (workbooks.bind_manifest(rows.select("source", "row_no", "cells", "loaded_at")
+                                      .distinct(), manifest)
+              .filter(F.col("row_no") >= workbooks.FIRST_DATA_ROW)
+              .select("jurisdiction", "school_year", "source", "row_no", "loaded_at",
+                      F.size("cells").alias("width"), "cells"))
+    return enrolment.system_rows(staged, rules)
+
 
-def visible_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Workbook rows tagged with every snapshot time at which they are current."""
-    deliveries = (rows.select("source", "loaded_at").distinct()
-                  .join(manifest.select("source", "jurisdiction"), "source"))
-    nxt = F.lead("loaded_at").over(Window.partitionBy("source").orderBy("loaded_at"))
-    intervals = deliveries.withColumn("until", nxt)
-    times = deliveries.select("jurisdiction", F.col("loaded_at").alias(SNAPSHOT)).distinct()
-    active = (intervals.join(times, "jurisdiction")
-              .filter((F.col(SNAPSHOT) >= F.col("loaded_at"))
-                      & (F.col("until").isNull() | (F.col(SNAPSHOT) < F.col("until"))))
-              .select("source", "loaded_at", SNAPSHOT))
-    return rows.join(active, ["source", "loaded_at"])
+def snapshot_times(typed: DataFrame) -> DataFrame:
+    """(jurisdiction, as_of, idx): delivery times of each jurisdiction, numbered in order."""
+    return (typed.select("jurisdiction", F.col("loaded_at").alias(SNAPSHOT)).distinct()
+            .withColumn("idx", F.dense_rank().over(
+                Window.partitionBy("jurisdiction").orderBy(SNAPSHOT))))
 
 
-def snapshot_sums(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
+def current_spans(typed: DataFrame, times: DataFrame) -> DataFrame:
+    """(source, loaded_at, as_of): the snapshot times at which each delivery is current."""
+    deliveries = typed.select("jurisdiction", "source", "loaded_at").distinct()
+    until = F.lead("loaded_at").over(Window.partitionBy("source").orderBy("loaded_at"))
+    spans = deliveries.withColumn("until", until)
+    return (spans.join(times.select("jurisdiction", SNAPSHOT), "jurisdiction")
+            .filter((F.col(SNAPSHOT) >= F.col("loaded_at"))
+                    & (F.col("until").isNull() | (F.col(SNAPSHOT) < F.col("until"))))
+            .select("source", "loaded_at", SNAPSHOT))
+
+
+def snapshot_sums(typed: DataFrame, times: DataFrame, rules: DataFrame,
                   adm_ledger: DataFrame) -> DataFrame:
-    """sum_by_county_year per snapshot time."""
-    scope = [SNAPSHOT]
-    staged = workbooks.staged_rows(visible_rows(rows, manifest), manifest, scope=scope)
-    panel = enrolment.enrolment_panel_from_staged(staged, rules, scope=scope)
-    adjusted = ledger.apply_adjustments(enrolment.reassign_counties(panel, rules), adm_ledger)
-    return county.sum_by_county_year(adjusted, scope=scope)
+    """(jurisdiction, county_id, school_year, as_of, adm): county sums at every snapshot."""
+    spans = current_spans(typed, times)
+    with_id = typed.filter(F.col("id").isNotNull())
+    idless = typed.filter(F.col("id").isNull())
+
+    def county_totals(df: DataFrame, keys: list[str]) -> DataFrame:
+        df = df.withColumn("county_id", F.substring("id", 1, 2))
+        adjusted = ledger.apply_adjustments(enrolment.reassign_counties(df, rules), adm_ledger)
+        return (adjusted.filter(F.col("county_id").isNotNull())
+                .groupBy(*KEY, *keys).agg(F.sum("adm_tot").alias("part")))
+
+    per_delivery = county_totals(with_id, ["source", "loaded_at"]) \
+        .join(spans, ["source", "loaded_at"]).select(*KEY, SNAPSHOT, "part")
+    pairs = (with_id.select("jurisdiction", "source", "loaded_at", "name", "id").distinct()
+             .join(spans, ["source", "loaded_at"])
+             .select("jurisdiction", SNAPSHOT, "name", "id").distinct())
+    filled = (idless.drop("id").join(spans, ["source", "loaded_at"])
+              .join(pairs, ["jurisdiction", SNAPSHOT, "name"]))
+    backfilled = county_totals(filled, [SNAPSHOT])
+    return (per_delivery.unionByName(backfilled)
+            .groupBy(*KEY, SNAPSHOT).agg(F.coalesce(F.sum("part"), F.lit(0.0)).alias("adm")))
 
 
 def county_adm_revision_history(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
                                 adm_ledger: DataFrame) -> DataFrame:
-    sums = snapshot_sums(rows, manifest, rules, adm_ledger)
-    times = (rows.select("source", "loaded_at").distinct()
-             .join(manifest.select("source", "jurisdiction"), "source")
-             .select("jurisdiction", F.col("loaded_at").alias(SNAPSHOT)).distinct()
-             .withColumn("idx", F.dense_rank().over(
-                 Window.partitionBy("jurisdiction").orderBy(SNAPSHOT))))
-    key = ["jurisdiction", "county_id", "school_year"]
-    w = Window.partitionBy(*key).orderBy(SNAPSHOT)
-    s = (sums.select(*key, SNAPSHOT, "adm").join(times, ["jurisdiction", SNAPSHOT])
+    # read by four branches (times, spans, rows with and without id): computed once
+    typed = delivery_rows(rows, manifest, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    times = snapshot_times(typed)
+    sums = snapshot_sums(typed, times, rules, adm_ledger)
+    w = Window.partitionBy(*KEY).orderBy(SNAPSHOT)
+    s = (sums.join(times, ["jurisdiction", SNAPSHOT])
          .withColumn("prev_adm", F.lag("adm").over(w))
          .withColumn("prev_idx", F.lag("idx").over(w)))
     changed = (F.col("prev_idx").isNull() | (F.col("prev_idx") != F.col("idx") - 1)
                | (F.abs(F.col("adm") - F.col("prev_adm"))
                   > F.lit(SAME_TOTAL) * F.greatest(F.lit(1.0), F.abs("adm"))))
-    versions = s.filter(changed).select(*key, F.col(SNAPSHOT).alias("valid_from"), "adm")
+    versions = s.filter(changed).select(*KEY, F.col(SNAPSHOT).alias("valid_from"), "adm")
     return versions.select(
-        *key, "valid_from",
-        F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from")).alias("valid_to"),
+        *KEY, "valid_from",
+        F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from")).alias("valid_to"),
         "adm")
