@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Hex, 'Inf', 'NaN', '12f' and
-# accounting negatives like '(12)' are not numbers.
+# accounting negatives like '(12)' are not numbers.  ``parse_plain_number``
+# accepts exactly these without running the pattern.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Unicode white-space characters (the White_Space property): ASCII blanks and

@@ -48,8 +48,7 @@ def _finished(spark: SparkSession, out_dir: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(log).select("jurisdiction").distinct().collect()}
 
 
-def _chunk_tables(spark: SparkSession, tables_dir: str, chunk: list[str]) -> dict[str, DataFrame]:
-    r = ReconcileInputs(spark, tables_dir, chunk)
+def _chunk_tables(r: ReconcileInputs) -> dict[str, DataFrame]:
     scan = r.reports.scan()
     panel = reports.fiscal_capacity_panel(scan)
     comparison = reconcile.adm_reconciliation(
@@ -74,8 +73,10 @@ def run_full_audit(spark: SparkSession, tables_dir: str, out_dir: str,
     todo = [j for j in chosen if j not in done]
     for i in range(0, len(todo), chunk_size):
         chunk = todo[i:i + chunk_size]
-        for name, df in _chunk_tables(spark, tables_dir, chunk).items():
+        inputs = ReconcileInputs(spark, tables_dir, chunk)
+        for name, df in _chunk_tables(inputs).items():
             write_table(df, f"{out_dir}/{name}", ["jurisdiction"], replace_partitions=True)
+        inputs.release()
         (spark.createDataFrame([(j,) for j in chunk], "jurisdiction string")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(f"{out_dir}/_log"))

@@ -52,6 +52,12 @@ class EnrolmentInputs:
                 .persist(StorageLevel.MEMORY_AND_DISK)
         return self._system_rows
 
+    def release(self) -> None:
+        """Drop the persisted rows once the job's outputs are written."""
+        if self._system_rows is not None:
+            self._system_rows.unpersist()
+            self._system_rows = None
+
     def systems(self) -> DataFrame:
         return enrolment.distinct_systems(self.system_rows())
 

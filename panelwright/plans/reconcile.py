@@ -15,6 +15,10 @@ class ReconcileInputs:
         self.enrolment = EnrolmentInputs(spark, tables_dir, jurisdictions)
         self.reports = ReportInputs(spark, tables_dir, jurisdictions)
 
+    def release(self) -> None:
+        self.enrolment.release()
+        self.reports.release()
+
     def published(self) -> DataFrame:
         return reconcile.published_county_ids(self.reports.panel(), self.enrolment.crosswalk())
 

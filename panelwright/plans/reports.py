@@ -29,6 +29,12 @@ class ReportInputs:
                 .persist(StorageLevel.MEMORY_AND_DISK)
         return self._scan
 
+    def release(self) -> None:
+        """Drop the persisted scan once the job's outputs are written."""
+        if self._scan is not None:
+            self._scan.unpersist()
+            self._scan = None
+
     def panel(self) -> DataFrame:
         return reports.fiscal_capacity_panel(self.scan())
 
@@ -153,10 +159,6 @@ def regression_input_completeness(spark: SparkSession, tables_dir: str) -> DataF
     return regression.input_completeness(ReportInputs(spark, tables_dir).panel())
 
 
-def panel_jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ReportInputs(spark, tables_dir).panel().select("jurisdiction").distinct() \
-        .orderBy(F.col("jurisdiction"))
-
 
 PANEL_EXPORT_COLUMNS = ["jurisdiction", "county", *reports.MEASURES, "fy"]
 

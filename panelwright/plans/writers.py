@@ -47,6 +47,7 @@ def write_enrolment_panel(spark: SparkSession, tables_dir: str, out_dir: str,
         log.warning("jurisdiction-years listing several workbooks were skipped: %s",
                     ", ".join(bad_years))
     write_table(e.panel(), f"{out_dir}/enrolment_panel", ["jurisdiction"])
+    e.release()
     return {"rejected_workbooks": bad_sources, "ambiguous_years": bad_years}
 
 
@@ -58,6 +59,7 @@ def write_fiscal_capacity_panel(spark: SparkSession, tables_dir: str, out_dir: s
                 ["jurisdiction", "fy"])
     write_table(reports.report_row_quarantine(scan), f"{out_dir}/report_row_quarantine",
                 ["jurisdiction"])
+    r.release()
     return {"panel": f"{out_dir}/fiscal_capacity_panel",
             "quarantine": f"{out_dir}/report_row_quarantine"}
 
@@ -65,17 +67,21 @@ def write_fiscal_capacity_panel(spark: SparkSession, tables_dir: str, out_dir: s
 def write_county_adm_3yr(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write recomputed county ADM by jurisdiction, sorted by county and year inside files."""
     path = f"{out_dir}/county_adm_3yr"
-    out = (EnrolmentInputs(spark, tables_dir).county_adm()
+    e = EnrolmentInputs(spark, tables_dir)
+    out = (e.county_adm()
            .repartition("jurisdiction")
            .sortWithinPartitions("jurisdiction", "county_id", "school_year"))
     write_table(out, path, ["jurisdiction"])
+    e.release()
     return path
 
 
 def write_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Write the comparison table and the discrepancy table, by jurisdiction."""
-    comparison = ReconcileInputs(spark, tables_dir).reconciliation()
+    inputs = ReconcileInputs(spark, tables_dir)
+    comparison = inputs.reconciliation()
     write_table(comparison, f"{out_dir}/adm_reconciliation", ["jurisdiction"])
+    inputs.release()
     written = spark.read.schema(comparison.schema).parquet(f"{out_dir}/adm_reconciliation")
     write_table(reconcile.adm_discrepancies(written), f"{out_dir}/adm_discrepancies",
                 ["jurisdiction"])

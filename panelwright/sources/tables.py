@@ -9,7 +9,6 @@ Catalyst prunes the scan, so wide tables such as the ledger (with its long
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WORKBOOK_ROWS = "workbook_rows"
 WORKBOOK_MANIFEST = "workbook_manifest"
@@ -66,11 +65,3 @@ class Tables:
     def edu_archives(self) -> DataFrame:
         return self.read(EDU_ARCHIVES)
 
-
-def literal_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small constant frame (term lists, label sets)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def year_of(col):
-    return F.year(col)

@@ -40,11 +40,6 @@ def source_bucket(n: int = SOURCE_BUCKETS):
     return F.pmod(F.xxhash64("source"), F.lit(n)).cast("int")
 
 
-def applied_deliveries(spark: SparkSession, table_path: str) -> DataFrame | None:
-    path = log_path(table_path)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
 def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
                      partition_col: str = "bucket") -> int:
     """Merge workbook deliveries so each source keeps only its latest delivery.
