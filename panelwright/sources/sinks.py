@@ -13,10 +13,12 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),
     """Write CSV files with a header line, nulls as ``null_value``, replacing ``path``.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
-    files read in name order are in that order.
+    files read in name order are in that order.  Text is written as it is:
+    Spark's CSV writer would otherwise trim edge white space from strings.
     """
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", True).option("nullValue", null_value)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
