@@ -140,3 +140,69 @@ def test_csv_export_files(spark, data_root, tmp_path):
     # A second run replaces the files instead of adding to them.
     export_panel_csv(panel, out)
     assert spark.read.option("header", True).csv(out).count() == len(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fit_stats_match_numpy(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    got = {(r.jurisdiction, r.fy): r for r in reports.ols_fit_stats(spark, path).collect()}
+    panel = ReportInputs(spark, path).panel().toPandas()
+    checked = 0
+    for (j, fy), g in panel.groupby(["jurisdiction", "fy"]):
+        used = g.dropna(subset=regression.VARIABLES)
+        if used.empty:
+            assert (j, fy) not in got
+            continue
+        r = got[(j, fy)]
+        assert (r.n_used, r.n_dropped) == (len(used), len(g) - len(used))
+        x = np.column_stack([np.ones(len(used))]
+                            + [used[c].to_numpy(float) for c in regression.PREDICTORS])
+        y = used[regression.RESPONSE].to_numpy(float)
+        if len(used) <= x.shape[1] or np.linalg.matrix_rank(x) < x.shape[1]:
+            continue
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        rss = float(((y - x @ beta) ** 2).sum())
+        tss = float(((y - y.mean()) ** 2).sum())
+        r2 = 1 - rss / tss
+        n, p = len(y), x.shape[1] - 1
+        assert r.rank == x.shape[1]
+        assert r.r2 == pytest.approx(r2, rel=1e-7, abs=1e-9)
+        assert r.adj_r2 == pytest.approx(1 - (1 - r2) * (n - 1) / (n - p - 1), rel=1e-7, abs=1e-9)
+        assert r.sigma == pytest.approx(math.sqrt(rss / (n - x.shape[1])), rel=1e-6)
+        checked += 1
+    assert checked > 0 or folder == "odd"
+
+
+def test_full_audit_counts_and_resume(spark, data_root, tmp_path):
+    from panelwright.plans import audit, reconcile
+
+    path = f"{data_root}/sf0.001"
+    out = str(tmp_path / "audit")
+    everyone = audit.all_jurisdictions(spark, path)
+    first, second = everyone[:1], everyone[:2]
+    audit.run_full_audit(spark, path, out, first).collect()
+    written = {name: spark.read.parquet(f"{out}/{name}").count()
+               for name in audit.AUDIT_TABLES}
+    summary = {r.jurisdiction: r for r in audit.run_full_audit(spark, path, out, second).collect()}
+    assert set(summary) == set(second)
+    # The first jurisdiction was finished before, so the second run skipped it.
+    log = spark.read.parquet(f"{out}/_log").groupBy("jurisdiction").count().collect()
+    assert {r.jurisdiction: r["count"] for r in log} == {j: 1 for j in second}
+    for name in audit.AUDIT_TABLES:
+        now = spark.read.parquet(f"{out}/{name}")
+        assert now.filter(now.jurisdiction == first[0]).count() == written[name]
+
+    def per_jurisdiction(df):
+        return {r.jurisdiction: r["count"] for r in df.groupBy("jurisdiction").count().collect()}
+
+    expected = {
+        "panel_rows": per_jurisdiction(reports.fiscal_capacity_panel(spark, path)),
+        "fit_years": per_jurisdiction(reports.ols_fit_stats(spark, path)),
+        "county_years": per_jurisdiction(enrolment.county_adm_3yr(spark, path)),
+        "compared": per_jurisdiction(reconcile.adm_reconciliation(spark, path)),
+        "discrepancies": per_jurisdiction(reconcile.adm_discrepancies(spark, path)),
+        "quarantined": per_jurisdiction(reports.report_row_quarantine(spark, path)),
+    }
+    for j in second:
+        for column, counts in expected.items():
+            assert summary[j][column] == counts.get(j, 0), (j, column)
