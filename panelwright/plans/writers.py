@@ -68,9 +68,10 @@ def write_county_adm_3yr(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """Write recomputed county ADM by jurisdiction, sorted by county and year inside files."""
     path = f"{out_dir}/county_adm_3yr"
     e = EnrolmentInputs(spark, tables_dir)
-    out = (e.county_adm()
-           .repartition("jurisdiction")
-           .sortWithinPartitions("jurisdiction", "county_id", "school_year"))
+    # Range partitions on the whole sort key: a jurisdiction with most of
+    # the counties spreads over several tasks (and files) instead of one.
+    key = ["jurisdiction", "county_id", "school_year"]
+    out = e.county_adm().repartitionByRange(*key).sortWithinPartitions(*key)
     write_table(out, path, ["jurisdiction"])
     e.release()
     return path
