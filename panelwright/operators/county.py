@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.functions.text import signed_ratio
 from panelwright.operators.workbooks import COUNT_COLUMNS
 
 # Fiscal year t uses school years t-4 .. t-2: the mean ending at school
@@ -22,6 +23,10 @@ FISCAL_YEAR_OFFSET = 2
 WINDOW_ROWS = 3
 
 COUNTY_KEY = ["jurisdiction", "county_id"]
+# A county total that moves by at least this many percent from the county's
+# previous year with data is flagged: whole systems missing from (or counted
+# twice in) one year's workbook show up as jumps of this size.
+YEAR_CHANGE_FLAG_PCT = 20.0
 
 
 def sum_by_county_year(adjusted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -76,3 +81,26 @@ def adm_by_grade_county_year(panel: DataFrame) -> DataFrame:
             .groupBy(*COUNTY_KEY, "school_year")
             .agg(F.count(F.lit(1)).alias("n_systems"),
                  *[F.sum(c).alias(c) for c in COUNT_COLUMNS]))
+
+
+def year_over_year_change(sums: DataFrame,
+                          flag_pct: float = YEAR_CHANGE_FLAG_PCT) -> DataFrame:
+    """Each county total beside the county's previous year with data.
+
+    The window is partitioned by county, so a partition holds one county's
+    years.  A county's first year has no previous year and gives no row.
+    ``pct_change`` is the change relative to the previous total, in percent
+    (x/0 is a signed infinity, 0/0 is null); ``flagged`` marks changes of at
+    least ``flag_pct`` percent either way.
+    """
+    w = Window.partitionBy(*COUNTY_KEY).orderBy("school_year")
+    pct = signed_ratio((F.col("adm") - F.col("prev_adm")) * F.lit(100.0), F.col("prev_adm"))
+    return (sums.select(*COUNTY_KEY, "school_year", "adm",
+                        F.lag("school_year").over(w).alias("prev_school_year"),
+                        F.lag("adm").over(w).alias("prev_adm"))
+            .filter(F.col("prev_school_year").isNotNull())
+            .withColumn("pct_change", pct)
+            .select(*COUNTY_KEY, "school_year", "prev_school_year", "adm", "prev_adm",
+                    (F.col("adm") - F.col("prev_adm")).alias("change"), "pct_change",
+                    F.coalesce(F.abs("pct_change") >= F.lit(flag_pct), F.lit(False))
+                    .alias("flagged")))

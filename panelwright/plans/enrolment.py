@@ -135,6 +135,11 @@ def county_adm_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county.county_adm_gaps(EnrolmentInputs(spark, tables_dir).sums())
 
 
+def county_adm_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County totals against the previous year with data; large jumps flagged."""
+    return county.year_over_year_change(EnrolmentInputs(spark, tables_dir).sums())
+
+
 def adm_by_grade_county_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership by grade per county and school year, after county moves."""
     return county.adm_by_grade_county_year(EnrolmentInputs(spark, tables_dir).reassigned())
