@@ -59,28 +59,26 @@ def current_spans(typed: DataFrame, times: DataFrame) -> DataFrame:
     """(source, loaded_at, as_of): the snapshot times at which each delivery is current.
 
     A delivery is current from its own snapshot up to the one before its
-    workbook's next delivery (or the jurisdiction's last snapshot).  With
-    snapshots numbered per jurisdiction, that span is an index range, which
-    is expanded with ``sequence``: only the (delivery, snapshot) pairs where
-    the delivery is current are produced, never every delivery against every
-    snapshot of its jurisdiction.
+    workbook's next delivery (or the jurisdiction's last snapshot).  The
+    snapshots of a jurisdiction are exactly its deliveries' load times, so
+    the deliveries number them with the same dense rank as ``snapshot_times``;
+    each span is then an index range expanded with ``sequence``.  Only the
+    (delivery, snapshot) pairs where the delivery is current are produced,
+    never every delivery against every snapshot of its jurisdiction.
     """
-    deliveries = typed.select("jurisdiction", "source", "loaded_at").distinct()
-    until = F.lead("loaded_at").over(Window.partitionBy("source").orderBy("loaded_at"))
-    first = times.select("jurisdiction", F.col(SNAPSHOT).alias("loaded_at"),
-                         F.col("idx").alias("first_idx"))
-    nxt = times.select("jurisdiction", F.col(SNAPSHOT).alias("until"),
-                       F.col("idx").alias("next_idx"))
-    last = times.groupBy("jurisdiction").agg(F.max("idx").alias("last_idx"))
-    spans = (deliveries.withColumn("until", until)
-             .join(first, ["jurisdiction", "loaded_at"])
-             .join(nxt, ["jurisdiction", "until"], "left")
-             .join(last, "jurisdiction")
-             .select("jurisdiction", "source", "loaded_at",
-                     F.explode(F.sequence(
-                         F.col("first_idx"),
-                         F.coalesce(F.col("next_idx") - 1, F.col("last_idx")))).alias("idx")))
-    return (spans.join(times, ["jurisdiction", "idx"])
+    by_time = Window.partitionBy("jurisdiction").orderBy("loaded_at")
+    deliveries = (typed.select("jurisdiction", "source", "loaded_at").distinct()
+                  .withColumn("first_idx", F.dense_rank().over(by_time)))
+    spans = deliveries.select(
+        "jurisdiction", "source", "loaded_at", "first_idx",
+        F.lead("first_idx").over(Window.partitionBy("source").orderBy("loaded_at"))
+        .alias("next_idx"),
+        F.max("first_idx").over(Window.partitionBy("jurisdiction")).alias("last_idx"))
+    expanded = spans.select(
+        "jurisdiction", "source", "loaded_at",
+        F.explode(F.sequence(F.col("first_idx"),
+                             F.coalesce(F.col("next_idx") - 1, F.col("last_idx")))).alias("idx"))
+    return (expanded.join(times, ["jurisdiction", "idx"])
             .select("source", "loaded_at", SNAPSHOT))
 
 
