@@ -1,4 +1,8 @@
-"""Small input tables built by the tests, written as Parquet folders."""
+"""Small input tables built by the tests, written as Parquet folders.
+
+Every workbook, report row, system name, id and count here is made up for the
+tests; none comes from a published report.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""The published panel: page ranges, parsing, quarantine and summary checks."""
+"""The published panel: page ranges, parsing, quarantine and summary checks.
+
+The report cells below are made up for the tests, with deliberately malformed
+numbers among them.
+"""
 
 import pytest
 
