@@ -258,7 +258,12 @@ def system_rules_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def county_adm_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versions of every county-year total over the delivery history."""
+    """Versions of every county-year total over the delivery history.
+
+    Computed in one pass from all stored deliveries.  To keep a stored history
+    table current as deliveries arrive, use
+    ``panelwright.plans.maintenance.update_revision_history``.
+    """
     from panelwright.operators.history import county_adm_revision_history as history
     e = EnrolmentInputs(spark, tables_dir)
     return history(e.rows, e.manifest, e.rules, e.ledger())

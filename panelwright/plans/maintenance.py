@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import reports
-from panelwright.session import work_folder
+from panelwright.session import checkpoint_root, work_folder
+from panelwright.sources.sinks import write_table
 from panelwright.sources.tables import Tables
 from panelwright.streaming import tables as T
 from panelwright.streaming.workbooks import WorkbookStreamJob
@@ -80,3 +81,45 @@ def streaming_county_adm(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = WorkbookStreamJob(spark, tables_dir, work_folder(spark, "streaming_county_adm"))
     job.run()
     return job.county_adm()
+
+
+def update_revision_history(spark: SparkSession, rows: DataFrame, manifest: DataFrame,
+                            rules: DataFrame, adm_ledger: DataFrame,
+                            table_path: str) -> DataFrame:
+    """Bring the stored county-year revision history up to date with ``rows``.
+
+    The table (Parquet, partitioned by jurisdiction) keeps one row per
+    version with ``valid_from`` and ``valid_to``; its ``_log`` records, per
+    jurisdiction, the number of deliveries and the latest load it was built
+    from.  Jurisdictions whose deliveries differ from the log (new
+    deliveries, revisions, or late ones with an older load time) get their
+    history recomputed from all their deliveries and written over their
+    partitions only: versions before the new deliveries come out unchanged,
+    the version that was open is closed by the first new one, and the new
+    versions are appended.  Other jurisdictions' partitions are not touched,
+    and re-running with the same deliveries changes nothing.
+    """
+    from panelwright.operators.history import county_adm_revision_history as history
+
+    checkpoint_root(spark)
+    bound = rows.join(manifest.select("source", "jurisdiction"), "source")
+    seen = (bound.groupBy("jurisdiction")
+            .agg(F.countDistinct("source", "loaded_at").alias("n_deliveries"),
+                 F.max("loaded_at").alias("latest_load")))
+    log = T.log_path(table_path)
+    if T.path_exists(spark, log):
+        done = (spark.read.parquet(log).groupBy("jurisdiction")
+                .agg(F.max_by(F.struct("n_deliveries", "latest_load"), "applied_at").alias("s"))
+                .select("jurisdiction", "s.n_deliveries", "s.latest_load"))
+        seen = seen.join(done, ["jurisdiction", "n_deliveries", "latest_load"], "left_anti")
+    touched = seen.checkpoint()
+    if touched.isEmpty():
+        return spark.read.parquet(table_path)
+    chosen = touched.select("jurisdiction")
+    t_manifest = manifest.join(chosen, "jurisdiction", "left_semi")
+    versions = history(rows.join(t_manifest.select("source"), "source", "left_semi"),
+                       t_manifest, rules.join(chosen, "jurisdiction", "left_semi"),
+                       adm_ledger.join(chosen, "jurisdiction", "left_semi")).checkpoint()
+    write_table(versions, table_path, ["jurisdiction"], replace_partitions=True)
+    touched.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(log)
+    return spark.read.parquet(table_path)

@@ -109,3 +109,34 @@ def test_identity_components_match_union_find(spark):
         want = (min(m[1] for m in members), len({m[1] for m in members}),
                 len({m[0] for m in members}))
         assert got[(j, n, i)] == want
+
+
+def test_history_table_appends_and_closes_versions(spark, revised):
+    t = Tables(spark, revised)
+    rows, manifest, rules, led = t.workbook_rows(), t.workbook_manifest(), t.system_rules(), \
+        t.adm_ledger()
+    times = sorted(r[0] for r in rows.select("loaded_at").distinct().collect())
+    cut = times[len(times) // 2]
+    path = fresh(spark)
+    cols = ["jurisdiction", "county_id", "school_year", "valid_from", "valid_to", "adm"]
+
+    early = rows_of(maintenance.update_revision_history(
+        spark, rows.filter(F.col("loaded_at") < F.lit(cut)), manifest, rules, led, path), cols)
+    final = maintenance.update_revision_history(spark, rows, manifest, rules, led, path)
+    got = rows_of(final, cols)
+    want = rows_of(history.county_adm_revision_history(rows, manifest, rules, led), cols)
+    assert got == want
+    # Versions closed before the later deliveries stay as they were; open ones
+    # are closed by the first later version or stay open.
+    assert {r for r in early if r[4] is not None} <= set(got)
+    opened = {(r[0], r[1], r[2], r[3]) for r in got}
+    assert {(r[0], r[1], r[2], r[3]) for r in early} <= opened
+    closed_later = ({r[:4] for r in early if r[4] is None}
+                    & {r[:4] for r in got if r[4] is not None})
+    assert early and closed_later
+    # Nothing new: the table and its log stay as they are.
+    n_log = spark.read.parquet(f"{path}/_log").count()
+    again = rows_of(maintenance.update_revision_history(spark, rows, manifest, rules, led, path),
+                    cols)
+    assert again == got
+    assert spark.read.parquet(f"{path}/_log").count() == n_log
