@@ -28,7 +28,10 @@ def jobs() -> dict:
                 continue
             sig = inspect.signature(fn)
             returns = sig.return_annotation
-            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and \
+            params = list(sig.parameters.values())
+            # Jobs that also need an output folder write their own tables.
+            needs_more = any(p.default is p.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "tables_dir"] and not needs_more and \
                     getattr(returns, "__name__", returns) == "DataFrame":
                 found[name] = fn
     return found
