@@ -114,7 +114,10 @@ def update_revision_history(spark: SparkSession, rows: DataFrame, manifest: Data
         seen = seen.join(done, ["jurisdiction", "n_deliveries", "latest_load"], "left_anti")
     touched = seen.checkpoint()
     if touched.isEmpty():
-        return spark.read.parquet(table_path)
+        if T.path_exists(spark, table_path):
+            return spark.read.parquet(table_path)
+        # No deliveries yet: an empty history with the table's columns.
+        return history(rows.limit(0), manifest, rules, adm_ledger)
     chosen = touched.select("jurisdiction")
     t_manifest = manifest.join(chosen, "jurisdiction", "left_semi")
     versions = history(rows.join(t_manifest.select("source"), "source", "left_semi"),

@@ -120,6 +120,9 @@ def test_history_table_appends_and_closes_versions(spark, revised):
     path = fresh(spark)
     cols = ["jurisdiction", "county_id", "school_year", "valid_from", "valid_to", "adm"]
 
+    empty = maintenance.update_revision_history(
+        spark, rows.limit(0), manifest, rules, led, path)
+    assert empty.count() == 0 and set(cols) <= set(empty.columns)
     early = rows_of(maintenance.update_revision_history(
         spark, rows.filter(F.col("loaded_at") < F.lit(cut)), manifest, rules, led, path), cols)
     final = maintenance.update_revision_history(spark, rows, manifest, rules, led, path)
