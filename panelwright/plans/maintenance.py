@@ -90,9 +90,10 @@ def update_revision_history(spark: SparkSession, rows: DataFrame, manifest: Data
 
     The table (Parquet, partitioned by jurisdiction) keeps one row per
     version with ``valid_from`` and ``valid_to``; its ``_log`` records, per
-    jurisdiction, the number of deliveries and the latest load it was built
-    from.  Jurisdictions whose deliveries differ from the log (new
-    deliveries, revisions, or late ones with an older load time) get their
+    jurisdiction, the number of deliveries, of rows and the latest load it
+    was built from.  Jurisdictions whose deliveries differ from the log (new
+    deliveries, revisions, late ones with an older load time, or more rows of
+    a delivery that arrived in parts) get their
     history recomputed from all their deliveries and written over their
     partitions only: versions before the new deliveries come out unchanged,
     the version that was open is closed by the first new one, and the new
@@ -105,13 +106,16 @@ def update_revision_history(spark: SparkSession, rows: DataFrame, manifest: Data
     bound = rows.join(manifest.select("source", "jurisdiction"), "source")
     seen = (bound.groupBy("jurisdiction")
             .agg(F.countDistinct("source", "loaded_at").alias("n_deliveries"),
+                 F.count(F.lit(1)).alias("n_rows"),
                  F.max("loaded_at").alias("latest_load")))
     log = T.log_path(table_path)
     if T.path_exists(spark, log):
         done = (spark.read.parquet(log).groupBy("jurisdiction")
-                .agg(F.max_by(F.struct("n_deliveries", "latest_load"), "applied_at").alias("s"))
-                .select("jurisdiction", "s.n_deliveries", "s.latest_load"))
-        seen = seen.join(done, ["jurisdiction", "n_deliveries", "latest_load"], "left_anti")
+                .agg(F.max_by(F.struct("n_deliveries", "n_rows", "latest_load"), "applied_at")
+                     .alias("s"))
+                .select("jurisdiction", "s.n_deliveries", "s.n_rows", "s.latest_load"))
+        seen = seen.join(done, ["jurisdiction", "n_deliveries", "n_rows", "latest_load"],
+                         "left_anti")
     touched = seen.checkpoint()
     if touched.isEmpty():
         if T.path_exists(spark, table_path):
