@@ -8,6 +8,8 @@ def test_jobs_listed():
     names = jobs()
     assert "county_adm_3yr" in names and "fiscal_capacity_panel" in names
     assert "all_jurisdictions" not in names
+    # Jobs that need an output folder besides the tables are not runnable this way.
+    assert "run_archive_ingest" not in names and "run_full_audit" not in names
 
 
 def test_run_job(spark, tables_dir, tmp_path):
