@@ -262,10 +262,11 @@ def statewide_weighted_check(panel: DataFrame, summary: DataFrame) -> DataFrame:
         panel.select("source", "page", "row_no", F.col("adm").alias("weight")),
         ["source", "page", "row_no"])
     both = F.col("value").isNotNull() & F.col("weight").isNotNull()
+    # Null, not an error, when a report's weights are all 0.
     means = long.groupBy(*keys).agg(
         F.avg("value").alias("plain_mean"),
-        (F.sum(F.when(both, F.col("value") * F.col("weight")))
-         / F.sum(F.when(both, F.col("weight")))).alias("adm_weighted_mean"))
+        F.try_divide(F.sum(F.when(both, F.col("value") * F.col("weight"))),
+                     F.sum(F.when(both, F.col("weight")))).alias("adm_weighted_mean"))
     statewide = (summary.filter(F.col("county") == "Statewide").groupBy(*keys)
                  .agg(F.min_by("published_value", F.struct("page", "row_no"))
                       .alias("published_statewide")))

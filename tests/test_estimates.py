@@ -206,3 +206,58 @@ def test_full_audit_counts_and_resume(spark, data_root, tmp_path):
     for j in second:
         for column, counts in expected.items():
             assert summary[j][column] == counts.get(j, 0), (j, column)
+
+
+def test_statewide_weighted_check_matches_pandas(spark, data_root):
+    from panelwright.operators import reports as R
+
+    path = f"{data_root}/odd"
+    r = ReportInputs(spark, path)
+    panel, summary = r.panel(), r.summary()
+    got = {(x.jurisdiction, x.fy, x.variable): x
+           for x in R.statewide_weighted_check(panel, summary).collect()}
+    p = panel.toPandas()
+    s = summary.toPandas()
+    s = s[s["county"] == "Statewide"].sort_values(["page", "row_no"])
+    first = {(j, int(fy), v): x for (j, fy, v), x in
+             s.groupby(["jurisdiction", "fy", "variable"], dropna=False)["published_value"]
+             .first().items()}
+    checked = 0
+    for var in R.MEASURES:
+        for (j, fy), g in p.groupby(["jurisdiction", "fy"]):
+            key = (j, int(fy), var)
+            if key not in first:
+                assert key not in got
+                continue
+            row = got[key]
+            vals = g[var].dropna()
+            both = pd.DataFrame({"v": g[var], "w": g["adm"]}).dropna()
+            plain = vals.mean() if len(vals) else None
+            wsum = both["w"].sum()
+            weighted = (both["v"] * both["w"]).sum() / wsum if len(both) and wsum != 0 else None
+            for have, want in ((row.plain_mean, plain), (row.adm_weighted_mean, weighted)):
+                if want is None or pd.isna(want):
+                    assert have is None
+                else:
+                    assert have == pytest.approx(want, rel=1e-9, abs=1e-9)
+            published = first[key]
+            assert (row.published_statewide is None and pd.isna(published)) or \
+                row.published_statewide == pytest.approx(published)
+            checked += 1
+    assert checked > 0
+
+
+def test_statewide_weighted_check_zero_weights(spark):
+    from panelwright.operators import reports as R
+
+    # Made up for the test: one report whose county ADMs are all 0.
+    cols = ["jurisdiction", "county", *R.MEASURES, "fy", "source", "page", "row_no"]
+    county = ["J", "A", *[1.0] * 7, 0.0, *[1.0] * 3, 2020, "r.pdf", 1, 1]
+    panel = spark.createDataFrame([tuple(county)], ", ".join(
+        f"{c} {'string' if c in ('jurisdiction', 'county', 'source') else 'int' if c in ('fy', 'page', 'row_no') else 'double'}"
+        for c in cols))
+    summary = R.panel_long(panel.withColumn("county", R.F.lit("Statewide"))) \
+        .withColumnRenamed("value", "published_value")
+    out = {x.variable: x for x in R.statewide_weighted_check(panel, summary).collect()}
+    assert out["rev_pp"].plain_mean == 1.0
+    assert out["rev_pp"].adm_weighted_mean is None
