@@ -10,7 +10,7 @@ reduced map-side and its join partition can be split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelwright.session import work_folder
@@ -28,8 +28,8 @@ def _relink(edges: DataFrame, both_ways: bool) -> DataFrame:
         out = linked.filter("smaller > node").select(F.col("smaller").alias("node"), least_of_all.alias("smaller"))
     else:
         out = (linked.filter("smaller > least").select(F.col("smaller").alias("node"), F.col("least").alias("smaller"))
-               .union(least.select("node", F.col("least").alias("smaller"))))
-    return out.distinct()
+               .union(least.select("node", F.col("least").alias("smaller")))).distinct()
+    return out
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -40,17 +40,17 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     spark = edges.sparkSession
     folder = work_folder(spark, "components")
 
-    def stored(frame: DataFrame, name: str) -> tuple[DataFrame, tuple]:
-        frame.write.parquet(f"{folder}/{name}")
-        back = spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-        state = back.agg(F.count("*"), F.sum(F.xxhash64("node", "smaller").cast("decimal(38,0)"))).first()
-        return back, tuple(state)
+    def stored(frame: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        state = Observation()
+        hashes = F.xxhash64("node", "smaller").cast("decimal(38,0)")
+        frame.observe(state, F.count("*").alias("n"), F.sum(hashes).alias("hashes")).write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}"), state.get
 
     ordered = (edges.filter(F.col(a) != F.col(b))
                .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("smaller")).distinct())
     current, state = stored(ordered, "edges")
     step = 0
-    while state[0]:
+    while state["n"]:
         step += 1
         current, new = stored(_relink(_relink(current, True), False), f"round={step}")
         if new == state:
