@@ -9,11 +9,11 @@ Two documents agree in a coordinate with the probability of their weighted Jacca
 similarity (sum of smaller weights over sum of larger ones).
 
 Signatures are cut into bands; documents that agree in a whole band share a bucket.
-Within a bucket every document is compared with two leaders, never with all
-others; links found that way are merged into classes, and buckets that still hold
-several classes elect new leaders, until a round finds no further link.  Every link
-is checked on the shingles themselves.  Equal texts are one node from the start,
-so copies cost nothing beyond their own row.
+A bucket is sorted by the signature's next coordinates, which puts the most similar
+documents side by side, and each is compared with its neighbours only, never with all
+others.  Every band sorts anew, so documents of one class meet many times over.
+Every link is checked on the shingles themselves, and linked documents form classes.
+Equal texts are one node from the start, so copies cost nothing beyond their own row.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 coordinates miss a pair of similarity 0.8 once in 37,000 times.
 BANDS, ROWS = 20, 4
+#: Documents before and after it in a sorted bucket that a document is compared with.
+NEIGHBOURS = 6
 
 
 def _uniform(h: np.ndarray, salt: int) -> np.ndarray:
@@ -88,6 +90,14 @@ def dart_minhash(element: np.ndarray, owner: np.ndarray, weight: np.ndarray, n_s
     return signature
 
 
+def next_coordinates(signature: np.ndarray, bands: int) -> np.ndarray:
+    """For each band, the first four coordinates after it as one number that sorts by them in turn."""
+    rows = signature.shape[1] // bands
+    after = (np.arange(1, bands + 1) * rows)[:, None] + np.arange(4)
+    short = (mix(signature) >> np.uint64(48))[:, after % signature.shape[1]]
+    return (short << np.array([48, 32, 16, 0], np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     rows = signature.shape[1] // bands
     out = np.tile(np.arange(bands, dtype=np.uint64), (len(signature), 1))
@@ -97,18 +107,20 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _buckets(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Rows (bucket, node), one per band of each text with words."""
+    """Rows (bucket, next, node), one per band of each text with words."""
 
     def run(batches):
         for batch, values in slices(batches, size=1 << 20):
             element, owner, weight = weighted_shingles(values)
-            keys = band_keys(dart_minhash(element, owner, weight.astype(float), len(values), bands * rows), bands)
+            signature = dart_minhash(element, owner, weight.astype(float), len(values), bands * rows)
+            keys, after = band_keys(signature, bands), next_coordinates(signature, bands)
             some = np.isin(np.arange(len(values)), owner)
             node = batch.column("node").to_numpy(zero_copy_only=False)[some]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[some].reshape(-1).view(np.int64)),
-                                              pa.array(np.repeat(node, bands))], names=["bucket", "node"])
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x[some].reshape(-1).view(np.int64)) for x in (keys, after)), pa.array(np.repeat(node, bands))],
+                names=["bucket", "next", "node"])
 
-    return texts.mapInArrow(run, "bucket long, node long")
+    return texts.mapInArrow(run, "bucket long, next long, node long")
 
 
 def _contents(texts: DataFrame) -> DataFrame:
@@ -151,43 +163,37 @@ def _similar(pairs: DataFrame, at_least: float) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Buckets that hold several classes, and pairs of their nodes with two leaders."""
-    order = F.struct(F.xxhash64("class", F.lit(turn)).alias("o"), "class", F.xxhash64("node", F.lit(turn)).alias("n"), "node")
-    leaders = (buckets.groupBy("bucket").agg(F.min(order).alias("low"), F.max(order).alias("high"))
-               .filter("low.class != high.class"))
-    open_buckets = stored(buckets.join(leaders, "bucket"), "open_buckets")
-    pairs = None
-    for leader in ("low", "high"):
-        own = open_buckets.filter(F.col("class") != F.col(f"{leader}.class")).select(
-            F.least("node", f"{leader}.node").alias("a"), F.greatest("node", f"{leader}.node").alias("b"))
-        pairs = own if pairs is None else pairs.union(own)
-    return open_buckets.select("bucket", "node", "class"), pairs.distinct()
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that stand next to each other in a bucket.
+
+    Rows are sorted over the whole cluster, so a crowded bucket spreads over many tasks.
+    """
+
+    def run(batches):
+        before = [np.zeros(0, np.int64)] * 2
+        for batch in batches:
+            bucket, node = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in zip(before, ("bucket", "node")))
+            before = [bucket[-NEIGHBOURS:], node[-NEIGHBOURS:]]
+            for step in range(1, NEIGHBOURS + 1):
+                x, y = node[:-step], node[step:]
+                use = (bucket[:-step] == bucket[step:]) & (x != y)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)[use]), pa.array(np.maximum(x, y)[use])], names=["a", "b"])
+
+    order = ["bucket", "next", "node"]
+    return buckets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
 
 
 def duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Classes (node, component) of near-duplicates among rows (node, text); equal nodes have equal texts."""
-    buckets = stored(_buckets(texts, bands, rows), "bands").withColumn("class", F.col("node"))
-    links, classes, contents, turn = None, None, None, 0
-    while True:
-        buckets, pairs = _candidates(buckets, turn)
-        pairs = stored(pairs, "pairs")
-        if contents is None:  # every later candidate is in a bucket that is open now
-            wanted = buckets.select("node").distinct()
-            unique = texts.groupBy("node").agg(F.first("text").alias("text"))
-            contents = stored(_contents(unique.join(wanted, "node", "left_semi")), "contents")
-        found = stored(_similar(
-            pairs.join(contents.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
-            .join(contents.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b"), similarity), "links")
-        if classes is not None and found.isEmpty():
-            return classes
-        links = found if links is None else links.union(found)
-        classes = connected_components(links, "a", "b")
-        if found.isEmpty():
-            return classes
-        turn += 1
-        buckets = (buckets.drop("class").join(classes, "node", "left")
-                   .select("bucket", "node", F.coalesce("component", "node").alias("class")))
+    pairs = stored(_candidates(stored(_buckets(texts, bands, rows), "bands")), "pairs")
+    # The wanted nodes grow with the corpus: join them by sorting at every size, never by broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
+    unique = texts.groupBy("node").agg(F.first("text").alias("text"))
+    contents = stored(_contents(unique.join(wanted, "node", "left_semi")), "contents")
+    links = _similar(
+        pairs.join(contents.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
+        .join(contents.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b"), similarity)
+    return connected_components(links, "a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, keep: list[str] | None = None, similarity: float = SIMILARITY) -> DataFrame:
