@@ -61,9 +61,10 @@ def count_words(texts: DataFrame) -> np.ndarray:
                                              names=["at", "everywhere", "target"])
 
     summed = (texts.mapInArrow(run, "at long, everywhere long, target long").groupBy("at")
-              .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))).toPandas()
+              .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))).toArrow()
     counts = np.zeros((2, CLASSES + CELLS), np.float64)
-    counts[0, summed["at"]], counts[1, summed["at"]] = summed["everywhere"], summed["target"]
+    at = summed["at"].to_numpy()
+    counts[0, at], counts[1, at] = summed["everywhere"].to_numpy(), summed["target"].to_numpy()
     return counts
 
 
