@@ -67,6 +67,9 @@ def student_t_two_sided(t: float, df: float) -> float:
 # A predictor is dropped as collinear when the share of its centred sum of
 # squares left after regressing it on the kept terms is below this bound.
 COLLINEAR_TOLERANCE = 1e-10
+# Of a predictor's plain sum of squares, the share around its mean that rounding
+# alone can leave; a predictor with less is constant.
+CONSTANT_TOLERANCE = 1e-24
 
 
 def solve_moments(n: int, means: np.ndarray, cov: np.ndarray,
@@ -88,7 +91,7 @@ def solve_moments(n: int, means: np.ndarray, cov: np.ndarray,
     kept: list[int] = []
     for j in range(p):
         d = sxx[j, j]
-        if not d > tol * raw_sq[j] or d <= 0:
+        if not d > CONSTANT_TOLERANCE * raw_sq[j]:
             continue                 # constant: a multiple of the intercept
         if kept:
             scale = 1.0 / np.sqrt(np.diag(sxx)[kept])

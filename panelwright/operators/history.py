@@ -24,7 +24,6 @@ deliveries of a jurisdiction.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,8 +108,7 @@ def snapshot_sums(typed: DataFrame, times: DataFrame, rules: DataFrame,
 
 def county_adm_revision_history(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
                                 adm_ledger: DataFrame) -> DataFrame:
-    # read by four branches (times, spans, rows with and without id): computed once
-    typed = delivery_rows(rows, manifest, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = delivery_rows(rows, manifest, rules)
     times = snapshot_times(typed)
     sums = snapshot_sums(typed, times, rules, adm_ledger)
     w = Window.partitionBy(*KEY).orderBy(SNAPSHOT)

@@ -1,48 +1,30 @@
 """Stable system identities: connected components of the name-id graph.
 
 Nodes are the names and the ids of the distinct (name, id) pairs of a
-jurisdiction; each pair is an edge.  Components are found by min-label
-propagation: every id starts labelled with itself, names take the smallest
-label of their ids, ids the smallest label of their names, until nothing
-changes.  Each half-step is a join plus a partially aggregated ``min``, so a
-name linked to very many ids (a charter network in every county) is reduced
-map-side instead of landing in one task.  The iteration count is bounded by
-the component diameter; lineage is cut with reliable checkpoints written to
-the cluster's checkpoint folder.
+jurisdiction; each pair is an edge.  An identity is named by its smallest id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.session import checkpoint_root
+from panelwright.operators.components import connected_components
 
 
-def _min_label(edges: DataFrame, labels: DataFrame, on: str, by: str) -> DataFrame:
-    return (edges.join(labels, ["jurisdiction", on])
-            .groupBy("jurisdiction", by).agg(F.min("label").alias("label")))
+def _node(kind: str, column: str) -> Column:
+    """A node's key; ids ("0") sort before names ("1")."""
+    return F.concat_ws("\0", F.lit(kind), "jurisdiction", column)
 
 
-def system_identity_components(systems: DataFrame, max_iterations: int = 64) -> DataFrame:
+def system_identity_components(systems: DataFrame) -> DataFrame:
     """One row per (name, id) pair with its identity (smallest id of its component)."""
-    spark = systems.sparkSession
-    checkpoint_root(spark)
-    edges = systems.select("jurisdiction", "name", "id").distinct().checkpoint()
-    id_labels = edges.select("jurisdiction", "id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_iterations):
-        name_labels = _min_label(edges, id_labels, "id", "name")
-        new_labels = _min_label(edges, name_labels, "name", "id").checkpoint()
-        changed = (new_labels.alias("n")
-                   .join(id_labels.alias("o"), ["jurisdiction", "id"])
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        id_labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity labels did not converge")
-    pairs = edges.join(id_labels.withColumnRenamed("label", "identity"), ["jurisdiction", "id"])
-    sizes = pairs.groupBy("jurisdiction", "identity").agg(
+    pairs = systems.select("jurisdiction", "name", "id").dropna().distinct()
+    keyed = pairs.withColumn("node", _node("0", "id"))
+    classes = connected_components(keyed.withColumn("named", _node("1", "name")), "node", "named")
+    named = (keyed.join(classes, "node")
+             .select("jurisdiction", "name", "id", F.substring_index("component", "\0", -1).alias("identity")))
+    sizes = named.groupBy("jurisdiction", "identity").agg(
         F.countDistinct("id").alias("n_ids"), F.countDistinct("name").alias("n_names"))
-    return (pairs.join(sizes, ["jurisdiction", "identity"])
+    return (named.join(sizes, ["jurisdiction", "identity"])
             .select("jurisdiction", "name", "id", "identity", "n_ids", "n_names"))

@@ -183,9 +183,7 @@ def late_revision_report(rows: DataFrame) -> DataFrame:
     changed = per_row.groupBy("source").agg(F.count(F.when(
         F.col("in_first").isNull() | F.col("in_latest").isNull()
         | ~F.col("first_cells").eqNullSafe(F.col("latest_cells")), 1)).alias("changed_rows"))
-    seconds = (F.unix_timestamp(F.col("latest_load").cast("timestamp"))
-               - F.unix_timestamp(F.col("first_load").cast("timestamp")))
     return (loads.join(changed, "source", "left")
             .select("source", "n_loads", "first_load", "latest_load",
-                    F.floor(seconds / 86400).cast("int").alias("days_late"),
+                    F.timestamp_diff("DAY", "first_load", "latest_load").cast("int").alias("days_late"),
                     F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows")))

@@ -43,15 +43,19 @@ class EnrolmentInputs:
         return workbooks.staged_rows(self.rows, self.manifest)
 
     def system_rows(self) -> DataFrame:
-        """Typed rows before backfill, computed once per job and reused by every branch.
-
-        Persisted with MEMORY_AND_DISK: lost blocks are recomputed from lineage.
-        """
+        """Typed rows before backfill; kept for reuse only inside a ``with`` block."""
         if self._system_rows is None:
-            self._system_rows = enrolment.system_rows(self.staged(), self.rules) \
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            self._system_rows = enrolment.system_rows(self.staged(), self.rules)
         return self._system_rows
 
+    def __enter__(self) -> EnrolmentInputs:
+        """Keep the rows shared by several outputs until the block ends."""
+        self.system_rows().persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the persisted rows once the job's outputs are written."""
         if self._system_rows is not None:

@@ -15,6 +15,14 @@ class ReconcileInputs:
         self.enrolment = EnrolmentInputs(spark, tables_dir, jurisdictions)
         self.reports = ReportInputs(spark, tables_dir, jurisdictions)
 
+    def __enter__(self) -> ReconcileInputs:
+        self.enrolment.__enter__()
+        self.reports.__enter__()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         self.enrolment.release()
         self.reports.release()

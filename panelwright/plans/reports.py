@@ -23,12 +23,19 @@ class ReportInputs:
         self._scan: DataFrame | None = None
 
     def scan(self) -> DataFrame:
-        """In-range report rows, computed once per job and shared by its branches."""
+        """In-range report rows; kept for reuse only inside a ``with`` block."""
         if self._scan is None:
-            self._scan = reports.report_page_scan(self.cells, self.manifest) \
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            self._scan = reports.report_page_scan(self.cells, self.manifest)
         return self._scan
 
+    def __enter__(self) -> ReportInputs:
+        """Keep the scan shared by several outputs until the block ends."""
+        self.scan().persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the persisted scan once the job's outputs are written."""
         if self._scan is not None:

@@ -28,7 +28,7 @@ class WorkbookStreamJob:
     """Keeps ``<out>/current_rows``, ``<out>/enrolment_panel`` and ``<out>/county_adm`` current."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str,
-                 max_files_per_trigger: int = 1):
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.source_path = table_path(tables_dir, WORKBOOK_ROWS)
@@ -79,8 +79,9 @@ class WorkbookStreamJob:
     def run(self) -> None:
         """Consume everything available, then stop (restartable from its checkpoint)."""
         schema = self.spark.read.parquet(self.source_path).schema
-        reader = (self.spark.readStream.schema(schema)
-                  .option("maxFilesPerTrigger", self.max_files))
+        reader = self.spark.readStream.schema(schema)
+        if self.max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
         folder, glob = stream_location(self.spark, self.source_path)
         if glob:
             reader = reader.option("pathGlobFilter", glob)

@@ -63,12 +63,12 @@ def worked_example(spark: SparkSession, folder: str, revision: bool = False) ->
         with_id=False)
     rows += sheet_rows(src[2013], ts(2013), [
         ("10", " ANDERSON COUNTY ", "110"), ("11", "clinton", "*"),
-        ("190", "Davidson County", "1010"), ("790", "Shelby County", "2010"),
-        ("985", "Achievement School District", "300")], with_id=True)
+        ("230", "Davidson County", "1010"), ("790", "Shelby County", "2010"),
+        ("986", "Achievement School District", "300")], with_id=True)
     rows += sheet_rows(src[2014], ts(2014), [
         ("010", "Anderson County", "120"), ("011", "Clinton", "12"),
-        ("190", "Davidson County", "1020"), ("792", "Shelby County", "2020"),
-        ("985", "Achievement School District", "400")], with_id=True)
+        ("230", "Davidson County", "1020"), ("794", "Shelby County", "2020"),
+        ("986", "Achievement School District", "400")], with_id=True)
     # the 2014 workbook's first delivery has a different total, replaced later
     early = sheet_rows(src[2014], ts(2014, 8, 1), [("010", "Anderson County", "999")],
                        with_id=True)
@@ -76,23 +76,23 @@ def worked_example(spark: SparkSession, folder: str, revision: bool = False) ->
     if revision:
         rows += sheet_rows(src[2013], ts(2016), [
             ("10", "Anderson County", "140"), ("11", "clinton", "5"),
-            ("190", "Davidson County", "1010"), ("790", "Shelby County", "2010"),
-            ("985", "Achievement School District", "300")], with_id=True)
+            ("230", "Davidson County", "1010"), ("790", "Shelby County", "2010"),
+            ("986", "Achievement School District", "300")], with_id=True)
     # a repeated delivery row counts once
     rows.append(rows[-1])
     write(spark, folder, "workbook_rows", rows, WORKBOOK_ROWS_SCHEMA)
     write(spark, folder, "workbook_manifest", [(src[y], j, y) for y in src],
           WORKBOOK_MANIFEST_SCHEMA)
     write(spark, folder, "system_rules", [
-        (j, "id_for_name", "shelby county", "792"),
-        (j, "county_for_id", "985", "79"),
+        (j, "id_for_name", "shelby county", "794"),
+        (j, "county_for_id", "986", "79"),
         (j, "crosswalk_row", "shelby county", "790"),
         (j, "crosswalk_row", "state", "980")], RULES_SCHEMA)
     write(spark, folder, "adm_ledger", [
-        (1, j, "transfer", "190", 2013, 103.0, "moved"),
-        (2, j, "transfer", "792", 2013, -103.0, "moved"),
-        (3, j, "transfer", "190", 2014, 177.0, "moved"),
-        (4, j, "transfer", "792", 2014, -177.0, "moved"),
+        (1, j, "transfer", "230", 2013, 40.0, "moved"),
+        (2, j, "transfer", "794", 2013, -40.0, "moved"),
+        (3, j, "transfer", "230", 2014, 60.0, "moved"),
+        (4, j, "transfer", "794", 2014, -60.0, "moved"),
         (5, j, "board", "011", 2013, 50.0, "lost: total is not a number"),
         (6, j, "commission", "555", 2014, 9.0, "no such system")], LEDGER_SCHEMA)
     report = f"reports/{j}/fiscal_capacity_fy2016.pdf"
@@ -101,8 +101,8 @@ def worked_example(spark: SparkSession, folder: str, revision: bool = False) ->
     write(spark, folder, "report_cells", [
         (report, 1, 0, ["County Area"] + ["x"] * 11),
         (report, 1, 1, ["Anderson"] + measures + ["117"] + tail),
-        (report, 1, 2, ["Davidson"] + measures + ["1,100"] + tail),
-        (report, 2, 0, ["Shelby"] + measures + ["2,150"] + tail),
+        (report, 1, 2, ["Davidson"] + measures + ["1,040"] + tail),
+        (report, 2, 0, ["Shelby"] + measures + ["2,210"] + tail),
         (report, 2, 1, ["Nowhere"] + measures + ["5"] + tail),
         (report, 2, 2, ["Statewide"] + measures + ["1,122"] + tail),
         (report, 3, 0, ["Anderson"] + measures + ["1"] + tail),

@@ -15,14 +15,14 @@ def example(spark, tables_dir):
 def test_crosswalk(spark, example):
     got = sorted(tuple(r) for r in enrolment.county_crosswalk(spark, example)
                  .select("county", "county_id").collect())
-    assert got == [("anderson", "01"), ("davidson", "19"), ("shelby", "79"), ("state", "98")]
+    assert got == [("anderson", "01"), ("davidson", "23"), ("shelby", "79"), ("state", "98")]
 
 
 def test_panel_normalises_and_backfills(spark, example):
     rows = {(r.school_year, r.name): r for r in enrolment.enrolment_panel(spark, example).collect()}
     assert rows[(2013, "anderson county")].id == "010"          # trimmed, lower-cased, padded
-    assert rows[(2012, "shelby county")].id == "792"            # rule override on an id-less row
-    assert rows[(2013, "shelby county")].id == "792"
+    assert rows[(2012, "shelby county")].id == "794"            # rule override on an id-less row
+    assert rows[(2013, "shelby county")].id == "794"
     assert rows[(2012, "clinton")].id == "011"                  # backfilled from later years
     assert rows[(2012, "closed city")].id is None               # never resolved
     assert rows[(2013, "clinton")].adm_tot is None              # '*' is not a number
@@ -35,9 +35,9 @@ def test_sums_and_trailing_mean(spark, example):
     sums = {(r.county_id, r.school_year): r.adm
             for r in enrolment.sum_by_county_year(spark, example).collect()}
     assert sums[("01", 2012)] == 110 and sums[("01", 2013)] == 110 and sums[("01", 2014)] == 132
-    assert sums[("19", 2012)] == 1000 and sums[("19", 2013)] == 1113
-    assert sums[("19", 2014)] == 1197
-    assert sums[("79", 2012)] == 2000 and sums[("79", 2013)] == 2207 and sums[("79", 2014)] == 2243
+    assert sums[("23", 2012)] == 1000 and sums[("23", 2013)] == 1050
+    assert sums[("23", 2014)] == 1080
+    assert sums[("79", 2012)] == 2000 and sums[("79", 2013)] == 2270 and sums[("79", 2014)] == 2360
 
 
 def test_flagship(spark, example):
@@ -46,8 +46,8 @@ def test_flagship(spark, example):
     assert len(out) == 9
     assert out[("01", 2014)] is None and out[("01", 2015)] is None
     assert out[("01", 2016)] == pytest.approx(352 / 3)
-    assert out[("19", 2016)] == pytest.approx(3310 / 3)
-    assert out[("79", 2016)] == pytest.approx(2150)
+    assert out[("23", 2016)] == pytest.approx(3130 / 3)
+    assert out[("79", 2016)] == pytest.approx(2210)
 
 
 def test_ledger_entries_lost(spark, example):
@@ -57,11 +57,18 @@ def test_ledger_entries_lost(spark, example):
 
 def test_reconciliation(spark, example):
     rows = {r.county_id: r for r in reconcile.adm_reconciliation(spark, example).collect()}
-    assert set(rows) == {"01", "19", "79"}
+    assert set(rows) == {"01", "23", "79"}
     assert rows["01"].diff == 0 and rows["01"].pct_diff == 0
-    assert rows["19"].diff == -3 and rows["19"].pct_diff == pytest.approx(-0.272727, abs=1e-6)
+    assert rows["23"].diff == -3 and rows["23"].pct_diff == pytest.approx(-0.288462, abs=1e-6)
     assert rows["79"].diff == 0
-    assert [r.county_id for r in reconcile.adm_discrepancies(spark, example).collect()] == ["19"]
+    assert [r.county_id for r in reconcile.adm_discrepancies(spark, example).collect()] == ["23"]
     unmatched = {r.label: r.reason
                  for r in reconcile.unmatched_published_counties(spark, example).collect()}
     assert unmatched["Nowhere"] == "no_county"
+
+
+def test_queries_keep_nothing_in_memory(spark, example):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    enrolment.sum_by_county_year(spark, example).collect()
+    reconcile.adm_reconciliation(spark, example).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

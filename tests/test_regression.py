@@ -73,3 +73,12 @@ def test_grouped_fits_match_numpy(spark, data_root):
             assert s == pytest.approx(se[k], rel=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_predictor_with_little_variation_is_kept():
+    rng = np.random.default_rng(9)
+    x = 38_500 + 0.1 * rng.random(200)
+    y = 3 * (x - 38_500) + 0.01 * rng.random(200)
+    data = np.stack([y, x])
+    got = solve_moments(200, data.mean(1), np.cov(data, bias=True))["estimates"][1]
+    assert abs(got - np.polyfit(x - x.mean(), y, 1)[0]) < 1e-4
