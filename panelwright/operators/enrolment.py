@@ -230,10 +230,14 @@ def workbook_value_quarantine(staged: DataFrame) -> DataFrame:
 def grade_total_audit(panel: DataFrame) -> DataFrame:
     """Rows whose 14 grade counts do not add up to the printed total."""
     grades = F.array(*[F.col(c) for c in GRADE_COLUMNS])
-    summed = panel.select(
+    # Exploding a single element computes the counts once; filters on their sum would
+    # otherwise be pushed down with a copy of all the parsing for every mention of it.
+    parsed = panel.select("jurisdiction", "school_year", "source", "row_no", "id", "name", "adm_tot",
+                          F.explode(F.array(grades)).alias("grades"))
+    summed = parsed.select(
         "jurisdiction", "school_year", "source", "row_no", "id", "name", "adm_tot",
-        F.when(~F.exists(grades, lambda x: x.isNull()),
-               F.aggregate(grades, F.lit(0.0), lambda acc, x: acc + x)).alias("grade_sum"))
+        F.when(~F.exists("grades", lambda x: x.isNull()),
+               F.aggregate("grades", F.lit(0.0), lambda acc, x: acc + x)).alias("grade_sum"))
     return (summed.filter(F.col("adm_tot").isNotNull() & F.col("grade_sum").isNotNull())
             .withColumn("gap", F.col("adm_tot") - F.col("grade_sum"))
             .filter(F.abs("gap") > F.lit(0.01) * F.abs("adm_tot") + F.lit(0.5)))

@@ -35,6 +35,13 @@ NOT_COUNTY_LABELS = ["", HEADER_LABEL, *SUMMARY_LABELS]
 ROW_KEY = ["source", "page", "row_no"]
 
 
+def in_page_range(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows that lie in a listed report's page range, unchanged."""
+    m, c = manifest.alias("m"), cells.alias("c")
+    inside = (F.col("c.source") == F.col("m.source")) & F.col("c.page").between(F.col("m.start_page"), F.col("m.stop_page"))
+    return c.join(m, inside, "left_semi")
+
+
 def report_page_scan(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows inside each listed report's page range, tagged with jurisdiction and fy."""
     m = manifest.select("source", "jurisdiction", "fy", "start_page", "stop_page")

@@ -17,6 +17,7 @@ class ReportInputs:
                  jurisdictions: list[str] | None = None):
         t = Tables(spark, tables_dir)
         self.cells = t.report_cells()
+        self.cells_raw = t.report_cells_raw()
         self.manifest = t.report_manifest()
         if jurisdictions is not None:
             self.manifest = self.manifest.filter(F.col("jurisdiction").isin(*jurisdictions))
@@ -25,7 +26,9 @@ class ReportInputs:
     def scan(self) -> DataFrame:
         """In-range report rows; kept for reuse only inside a ``with`` block."""
         if self._scan is None:
-            self._scan = reports.report_page_scan(self.cells, self.manifest)
+            # Leave out pages outside the reports' ranges before repeated rows are removed.
+            listed = reports.in_page_range(self.cells_raw, self.manifest).distinct()
+            self._scan = reports.report_page_scan(listed, self.manifest)
         return self._scan
 
     def __enter__(self) -> ReportInputs:
@@ -175,7 +178,7 @@ def export_panel_csv(panel: DataFrame, path: str) -> DataFrame:
     from panelwright.sources.sinks import read_csv, write_csv
     out = panel.select(*PANEL_EXPORT_COLUMNS)
     write_csv(out, path, order_by=["fy"])
-    return read_csv(panel.sparkSession, path, out.schema)
+    return read_csv(panel.sparkSession, path, out.schema).orderBy("fy")
 
 
 def panel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
