@@ -10,10 +10,11 @@ similarity (sum of smaller weights over sum of larger ones).
 
 Signatures are cut into bands; documents that agree in a whole band share a bucket.
 A bucket is sorted by the signature's next coordinates, which puts the most similar
-documents side by side, and each is compared with its neighbours only, never with all
-others.  Every band sorts anew, so documents of one class meet many times over.
-Every link is checked on the shingles themselves, and linked documents form classes.
-Equal texts are one node from the start, so copies cost nothing beyond their own row.
+documents side by side, and each is first compared with its neighbours only.  Every band
+sorts anew, so most documents of one class find each other this way.  Where a bucket then
+still holds several classes, the documents outside its largest one are compared with all of
+the bucket, in blocks, so that no link between classes is lost.  Every link is checked on
+the shingles themselves.  Equal texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 4 coordinates miss a pair of similarity 0.8 once in 37,000 times.
 BANDS, ROWS = 20, 4
-#: Documents before and after it in a sorted bucket that a document is compared with.
+#: Documents before and after it in a sorted bucket that a document is compared with at first.
 NEIGHBOURS = 6
+#: Shingle bytes of a bucket that one task compares at a time.
+BLOCK_BYTES = 32 << 20
 
 
 def _uniform(h: np.ndarray, salt: int) -> np.ndarray:
@@ -167,25 +170,98 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that stand next to each other in a bucket.
 
     Rows are sorted over the whole cluster, so a crowded bucket spreads over many tasks.
+    The first and last node of each task are paired with themselves: their neighbours may
+    be in another task, so they have to be looked at again.
     """
 
     def run(batches):
         before = [np.zeros(0, np.int64)] * 2
         for batch in batches:
             bucket, node = (np.concatenate([old, batch.column(c).to_numpy()]) for old, c in zip(before, ("bucket", "node")))
+            new = np.diff(bucket, prepend=~bucket[:1]).astype(bool) | np.diff(node, prepend=~node[:1]).astype(bool)
+            bucket, node = bucket[new], node[new]  # copies stand next to each other
+            if not len(before[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(node[:1])] * 2, names=["a", "b"])
             before = [bucket[-NEIGHBOURS:], node[-NEIGHBOURS:]]
             for step in range(1, NEIGHBOURS + 1):
                 x, y = node[:-step], node[step:]
                 use = (bucket[:-step] == bucket[step:]) & (x != y)
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)[use]), pa.array(np.maximum(x, y)[use])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(before[1][-1:])] * 2, names=["a", "b"])
 
     order = ["bucket", "next", "node"]
     return buckets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Rows (bucket, node, class, bytes) of crowded buckets placed in blocks that one task can hold.
+
+    All pairs of a bucket's classes have a document outside its largest class.  These are
+    ``asked``: each meets every document of the bucket in one of the blocks (part, of).
+    """
+    sizes = rows.groupBy("bucket", "class").agg(F.sum("bytes").alias("bytes"))
+    sizes = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("bytes", "class")).alias("largest"),
+                                        F.sum("bytes").alias("all"), F.max("bytes").alias("most"))
+    count = lambda size: F.greatest(F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+    placed = rows.join(sizes, "bucket").select(
+        "bucket", "node", "class", (F.col("class") != F.col("largest")).alias("asked"),
+        count(F.col("all") - F.col("most")).alias("parts"), count(F.col("all")).alias("ofs"))
+    part, of = F.pmod(F.xxhash64("node", F.lit(1)), "parts"), F.pmod(F.xxhash64("node", F.lit(2)), "ofs")
+    line = lambda n, cell: F.transform(F.sequence(F.lit(0), F.col(n) - 1), cell)
+    cell = lambda i, j: F.struct(i.cast("int").alias("part"), j.cast("int").alias("of"))
+    cells = line("parts", lambda i: cell(i, of))
+    cells = F.when(F.col("asked"), F.array_union(cells, line("ofs", lambda j: cell(part, j)))).otherwise(cells)
+    return (placed.withColumn("own", part).withColumn("cell", F.explode(cells))
+            .select("bucket", "cell.part", "cell.of", "node", "class",
+                    (F.col("asked") & (F.col("own") == F.col("cell.part"))).alias("asked")))
+
+
+def _links_between_classes(blocks: DataFrame, at_least: float) -> DataFrame:
+    """Pairs (a, b) of classes of which documents in one block are similar enough."""
+
+    def run(table: pa.Table) -> pa.Table:
+        of, asked = table.column("class").to_numpy(), table.column("asked").to_numpy()
+        items = table.column("items").to_pylist()
+        size = np.fromiter(map(len, items), np.int64, len(items)) // 4
+        end = np.cumsum(size)
+        start = end - size
+        item = np.unique(np.frombuffer(b"".join(items), np.uint32), return_inverse=True)[1]
+        marked = np.zeros(item.max() + 1, bool)
+        found = [np.zeros((0, 2), np.int64)]
+        for x in np.flatnonzero(asked):
+            own = item[start[x]:end[x]]
+            marked[own] = True
+            common = np.add.reduceat(marked[item], start, dtype=np.int64)
+            marked[own] = False
+            near = np.unique(of[(common >= at_least * (size[x] + size - common)) & (of != of[x])])
+            found.append(np.stack([np.minimum(near, of[x]), np.maximum(near, of[x])], axis=1))
+        a, b = np.unique(np.concatenate(found), axis=0).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    return blocks.groupBy("bucket", "part", "of").applyInArrow(run, "a long, b long")
+
+
+def _merged(classes: DataFrame, bands: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """``classes`` after following the links between documents that share a bucket but no class."""
+    rows = (bands.select("bucket", "node").join(classes.hint("merge"), "node", "left")
+            .select("bucket", "node", F.coalesce("component", "node").alias("class")))
+    rows = stored(rows, "classed_bands")
+    several = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    crowded = rows.join(several.select("bucket").hint("merge"), "bucket", "left_semi").distinct()
+    sized = contents.select("node", F.octet_length("items").cast("long").alias("bytes"))
+    blocks = _blocks(stored(crowded.join(sized, "node"), "crowded_buckets"))
+    links = _links_between_classes(blocks.join(contents, "node"), similarity)
+    joined = stored(connected_components(links, "a", "b"), "joined_classes")
+    moved = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    alone = joined.join(classes, "node", "left_anti")
+    return (classes.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+            .union(alone.select("node", "component")))
+
+
 def duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Classes (node, component) of near-duplicates among rows (node, text); equal nodes have equal texts."""
-    pairs = stored(_candidates(stored(_buckets(texts, bands, rows), "bands")), "pairs")
+    buckets = stored(_buckets(texts, bands, rows), "bands")
+    pairs = stored(_candidates(buckets), "pairs")
     # The wanted nodes grow with the corpus: join them by sorting at every size, never by broadcast.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
     unique = texts.groupBy("node").agg(F.first("text").alias("text"))
@@ -193,7 +269,7 @@ def duplicate_links(texts: DataFrame, similarity: float = SIMILARITY, bands: int
     links = _similar(
         pairs.join(contents.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
         .join(contents.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b"), similarity)
-    return connected_components(links, "a", "b")
+    return _merged(stored(connected_components(links, "a", "b"), "classes"), buckets, contents, similarity)
 
 
 def near_duplicate_classes(docs: DataFrame, keep: list[str] | None = None, similarity: float = SIMILARITY) -> DataFrame:

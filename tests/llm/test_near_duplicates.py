@@ -78,3 +78,21 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says():
 
 def test_band_keys_differ_between_bands():
     assert len(np.unique(band_keys(np.ones((1, 8), np.uint64), 4))) == 4
+
+
+def test_crowded_bucket_keeps_every_link(spark, monkeypatch):
+    """One template with edits around the limit, compared without help from sorted neighbours and in many blocks."""
+    from panelwright.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 4000)
+    rng = random.Random(11)
+    template = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(160):
+        words = list(template)
+        for at in rng.sample(range(120), rng.choice([2, 3, 4, 5])):
+            words[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(words), None))
+    expected = expected_classes(rows)
+    assert 1 < len({c for _, c in expected}) < len(rows)
+    assert run(spark, rows) == expected
