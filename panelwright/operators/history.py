@@ -47,14 +47,20 @@ def delivery_rows(rows: DataFrame, manifest: DataFrame, rules: DataFrame) -> Dat
     return enrolment.system_rows(staged, rules)
 
 
-def snapshot_times(typed: DataFrame) -> DataFrame:
+def deliveries_of(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(jurisdiction, source, loaded_at) of every delivery, also of those without usable rows."""
+    return (workbooks.bind_manifest(rows.select("source", "loaded_at").distinct(), manifest)
+            .select("jurisdiction", "source", "loaded_at"))
+
+
+def snapshot_times(deliveries: DataFrame) -> DataFrame:
     """(jurisdiction, as_of, idx): delivery times of each jurisdiction, numbered in order."""
-    return (typed.select("jurisdiction", F.col("loaded_at").alias(SNAPSHOT)).distinct()
+    return (deliveries.select("jurisdiction", F.col("loaded_at").alias(SNAPSHOT)).distinct()
             .withColumn("idx", F.dense_rank().over(
                 Window.partitionBy("jurisdiction").orderBy(SNAPSHOT))))
 
 
-def current_spans(typed: DataFrame, times: DataFrame) -> DataFrame:
+def current_spans(deliveries: DataFrame, times: DataFrame) -> DataFrame:
     """(source, loaded_at, as_of): the snapshot times at which each delivery is current.
 
     A delivery is current from its own snapshot up to the one before its
@@ -66,9 +72,8 @@ def current_spans(typed: DataFrame, times: DataFrame) -> DataFrame:
     never every delivery against every snapshot of its jurisdiction.
     """
     by_time = Window.partitionBy("jurisdiction").orderBy("loaded_at")
-    deliveries = (typed.select("jurisdiction", "source", "loaded_at").distinct()
-                  .withColumn("first_idx", F.dense_rank().over(by_time)))
-    spans = deliveries.select(
+    numbered = deliveries.withColumn("first_idx", F.dense_rank().over(by_time))
+    spans = numbered.select(
         "jurisdiction", "source", "loaded_at", "first_idx",
         F.lead("first_idx").over(Window.partitionBy("source").orderBy("loaded_at"))
         .alias("next_idx"),
@@ -81,10 +86,10 @@ def current_spans(typed: DataFrame, times: DataFrame) -> DataFrame:
             .select("source", "loaded_at", SNAPSHOT))
 
 
-def snapshot_sums(typed: DataFrame, times: DataFrame, rules: DataFrame,
+def snapshot_sums(typed: DataFrame, deliveries: DataFrame, times: DataFrame, rules: DataFrame,
                   adm_ledger: DataFrame) -> DataFrame:
     """(jurisdiction, county_id, school_year, as_of, adm): county sums at every snapshot."""
-    spans = current_spans(typed, times)
+    spans = current_spans(deliveries, times)
     with_id = typed.filter(F.col("id").isNotNull())
     idless = typed.filter(F.col("id").isNull())
 
@@ -109,8 +114,9 @@ def snapshot_sums(typed: DataFrame, times: DataFrame, rules: DataFrame,
 def county_adm_revision_history(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
                                 adm_ledger: DataFrame) -> DataFrame:
     typed = delivery_rows(rows, manifest, rules)
-    times = snapshot_times(typed)
-    sums = snapshot_sums(typed, times, rules, adm_ledger)
+    deliveries = deliveries_of(rows, manifest)
+    times = snapshot_times(deliveries)
+    sums = snapshot_sums(typed, deliveries, times, rules, adm_ledger)
     w = Window.partitionBy(*KEY).orderBy(SNAPSHOT)
     s = (sums.join(times, ["jurisdiction", SNAPSHOT])
          .withColumn("prev_adm", F.lag("adm").over(w))

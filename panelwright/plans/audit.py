@@ -1,10 +1,10 @@
 """The full audit run: panel, yearly fits, recomputed ADM and reconciliation.
 
 Jurisdictions are processed in chunks.  Each chunk's results are written to
-``<out>/<table>`` partitioned by jurisdiction with dynamic partition
-overwrite, so only the chosen jurisdictions' partitions are replaced.  A log
-of finished jurisdictions (``<out>/_log``) lets a stopped run resume after
-the last finished chunk without redoing it.
+``<out>/<table>`` partitioned by jurisdiction, replacing the chosen
+jurisdictions' rows only.  A log of finished jurisdictions and the state of
+their inputs (``<out>/_log``) lets a stopped run resume after the last finished
+chunk; a jurisdiction whose inputs have changed since is audited again.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import reconcile, regression, reports
 from panelwright.plans.reconcile import ReconcileInputs
-from panelwright.session import work_folder
-from panelwright.sources.sinks import write_table
+from panelwright.session import checkpoint_root, work_folder
 from panelwright.sources.tables import Tables
-from panelwright.streaming.tables import path_exists
+from panelwright.streaming.tables import path_exists, read_jurisdictions, replace_jurisdictions
 
 # Result tables of the run and the summary column counting each one's rows.
 AUDIT_TABLES = {
@@ -41,11 +40,34 @@ def all_jurisdictions(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r[0] for r in js.collect())
 
 
-def _finished(spark: SparkSession, out_dir: str) -> set[str]:
+def input_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(jurisdiction, state): a hash of all input rows of each jurisdiction, in any order."""
+    t = Tables(spark, tables_dir)
+
+    def hashed(df: DataFrame, key: str) -> DataFrame:
+        row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("rows"))
+
+    parts = [hashed(df, "jurisdiction") for df in
+             (t.report_manifest(), t.workbook_manifest(), t.system_rules(), t.adm_ledger())]
+    for rows, manifest in ((t.report_cells_raw(), t.report_manifest()), (t.workbook_rows(), t.workbook_manifest())):
+        owners = manifest.select("source", "jurisdiction").distinct()
+        parts.append(hashed(rows, "source").join(owners, "source").select("jurisdiction", "n", "rows"))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.union(part)
+    return (every.groupBy("jurisdiction").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+            .select("jurisdiction", F.xxhash64("n", "rows").alias("state")))
+
+
+def _finished(spark: SparkSession, out_dir: str, states: DataFrame) -> set[str]:
+    """Jurisdictions whose last audit saw the inputs as they are now."""
     log = f"{out_dir}/_log"
     if not path_exists(spark, log):
         return set()
-    return {r[0] for r in spark.read.parquet(log).select("jurisdiction").distinct().collect()}
+    last = (spark.read.schema("jurisdiction string, state bigint, finished_at timestamp").parquet(log)
+            .groupBy("jurisdiction").agg(F.max_by("state", "finished_at").alias("state")))
+    return {r[0] for r in last.join(states, ["jurisdiction", "state"]).select("jurisdiction").collect()}
 
 
 def _chunk_tables(r: ReconcileInputs) -> dict[str, DataFrame]:
@@ -67,17 +89,19 @@ def run_full_audit(spark: SparkSession, tables_dir: str, out_dir: str,
                    jurisdictions: Sequence[str] | None = None,
                    chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Run (or resume) the audit for the chosen jurisdictions; return the run summary."""
+    checkpoint_root(spark)
     chosen = sorted(set(jurisdictions)) if jurisdictions is not None else \
         all_jurisdictions(spark, tables_dir)
-    done = _finished(spark, out_dir)
+    states = input_states(spark, tables_dir).checkpoint()
+    done = _finished(spark, out_dir, states)
     todo = [j for j in chosen if j not in done]
     for i in range(0, len(todo), chunk_size):
         chunk = todo[i:i + chunk_size]
-        inputs = ReconcileInputs(spark, tables_dir, chunk)
-        for name, df in _chunk_tables(inputs).items():
-            write_table(df, f"{out_dir}/{name}", ["jurisdiction"], replace_partitions=True)
-        inputs.release()
-        (spark.createDataFrame([(j,) for j in chunk], "jurisdiction string")
+        audited = spark.createDataFrame([(j,) for j in chunk], "jurisdiction string")
+        with ReconcileInputs(spark, tables_dir, chunk) as inputs:
+            for name, df in _chunk_tables(inputs).items():
+                replace_jurisdictions(spark, f"{out_dir}/{name}", df, audited)
+        (audited.join(states, "jurisdiction", "left")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(f"{out_dir}/_log"))
     summary = spark.createDataFrame([(j,) for j in chosen], "jurisdiction string")
@@ -86,7 +110,7 @@ def run_full_audit(spark: SparkSession, tables_dir: str, out_dir: str,
         if not path_exists(spark, path):
             summary = summary.withColumn(column, F.lit(0).cast("bigint"))
             continue
-        counts = (spark.read.parquet(path).groupBy("jurisdiction")
+        counts = (read_jurisdictions(spark, path, "jurisdiction string").groupBy("jurisdiction")
                   .agg(F.count(F.lit(1)).alias(column)))
         summary = (summary.join(counts, "jurisdiction", "left")
                    .withColumn(column, F.coalesce(F.col(column), F.lit(0)).cast("bigint")))

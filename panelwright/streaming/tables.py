@@ -71,6 +71,29 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
     return n_seen
 
 
+def replace_jurisdictions(spark: SparkSession, table_path: str, rows: DataFrame,
+                          touched: DataFrame) -> None:
+    """Replace all rows of the ``touched`` jurisdictions, also of those left without any.
+
+    A partition without new rows stays on disk, so rows carry the ``version`` of the
+    replacement that wrote them and the log keeps each jurisdiction's latest version.
+    """
+    version = F.lit(time.time_ns()).cast("bigint")
+    write_table(rows.withColumn("version", version), table_path, ["jurisdiction"],
+                replace_partitions=True)
+    (touched.select("jurisdiction").distinct().withColumn("version", version)
+     .write.mode("append").parquet(log_path(table_path)))
+
+
+def read_jurisdictions(spark: SparkSession, table_path: str, schema) -> DataFrame:
+    """Rows of each jurisdiction's latest version; ``schema`` is that of the rows."""
+    versioned = spark.createDataFrame([], schema).withColumn("version", F.lit(0).cast("bigint")).schema
+    latest = (spark.read.schema("jurisdiction string, version bigint").parquet(log_path(table_path))
+              .groupBy("jurisdiction").agg(F.max("version").alias("version")))
+    return (spark.read.schema(versioned).parquet(table_path)
+            .join(latest, ["jurisdiction", "version"], "left_semi").drop("version"))
+
+
 def read_current_rows(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 

@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import county, enrolment, ledger, workbooks
-from panelwright.sources.sinks import write_table
 from panelwright.sources.tables import WORKBOOK_ROWS, Tables, table_path
-from panelwright.streaming.tables import merge_deliveries, path_exists
+from panelwright.streaming.tables import merge_deliveries, path_exists, read_jurisdictions, replace_jurisdictions
+
+PANEL_SCHEMA = ("jurisdiction string, school_year int, source string, row_no int, id string, "
+                "name string, county_id string, "
+                + ", ".join(f"{c} double" for c in workbooks.COUNT_COLUMNS))
+COUNTY_SCHEMA = "jurisdiction string, county_id string, school_year int, adm_calculated double, fy int"
 
 
 class WorkbookStreamJob:
@@ -67,14 +71,13 @@ class WorkbookStreamJob:
                    .join(touched, "jurisdiction", "left_semi").drop("jurisdiction"))
         staged = workbooks.staged_rows(current, self.tables.workbook_manifest())
         panel = enrolment.enrolment_panel_from_staged(staged, rules).checkpoint()
-        write_table(panel, self.panel_path, ["jurisdiction"], replace_partitions=True)
+        replace_jurisdictions(self.spark, self.panel_path, panel, touched)
         systems = enrolment.system_pairs(enrolment.system_rows(staged, rules))
         crosswalk = enrolment.county_crosswalk(systems, rules)
         adjusted = ledger.apply_adjustments(enrolment.reassign_counties(panel, rules),
                                             self.tables.adm_ledger())
         means = county.trailing_mean(county.sum_by_county_year(adjusted))
-        write_table(county.county_adm_3yr(means, crosswalk), self.county_path, ["jurisdiction"],
-                    replace_partitions=True)
+        replace_jurisdictions(self.spark, self.county_path, county.county_adm_3yr(means, crosswalk), touched)
 
     def run(self) -> None:
         """Consume everything available, then stop (restartable from its checkpoint)."""
@@ -92,14 +95,15 @@ class WorkbookStreamJob:
         query.awaitTermination()
 
     def panel(self) -> DataFrame:
-        cols = [*enrolment.PANEL_COLUMNS]
-        if not path_exists(self.spark, self.panel_path):
-            return self.spark.createDataFrame([], workbooks_panel_schema(self.spark))
-        return self.spark.read.parquet(self.panel_path).select(*cols)
+        return self._read(self.panel_path, PANEL_SCHEMA).select(*enrolment.PANEL_COLUMNS)
 
     def county_adm(self) -> DataFrame:
-        return self.spark.read.parquet(self.county_path).select(
-            "jurisdiction", "county_id", "school_year", "adm_calculated", "fy")
+        return self._read(self.county_path, COUNTY_SCHEMA)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return read_jurisdictions(self.spark, path, schema)
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -110,9 +114,3 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.getFileStatus(p).isDirectory():
         return path, None
     return str(p.getParent().toString()), p.getName()
-
-
-def workbooks_panel_schema(spark: SparkSession):
-    counts = ", ".join(f"{c} double" for c in workbooks.COUNT_COLUMNS)
-    return ("jurisdiction string, school_year int, source string, row_no int, id string, "
-            f"name string, county_id string, {counts}")

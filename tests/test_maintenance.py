@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelwright.operators import county, enrolment, history, identity, ledger, workbooks
@@ -143,3 +144,38 @@ def test_history_table_appends_and_closes_versions(spark, revised):
                     cols)
     assert again == got
     assert spark.read.parquet(f"{path}/_log").count() == n_log
+
+
+def emptied(spark, folder, tables_dir):
+    """The tables with a later delivery, made up for the test, that leaves each workbook only a heading row."""
+    for name in ("workbook_manifest", "system_rules", "adm_ledger", "report_manifest", "report_cells"):
+        try:
+            Tables(spark, tables_dir).read(name).write.parquet(f"{folder}/{name}.parquet")
+        except AnalysisException:
+            continue  # the worked example has no reports
+    rows = Tables(spark, tables_dir).workbook_rows()
+    last = rows.agg(F.max("loaded_at")).first()[0]
+    later = (rows.groupBy("source").agg(F.first("cells").alias("cells"))
+             .withColumn("row_no", F.lit(1).cast(rows.schema["row_no"].dataType))
+             .withColumn("loaded_at", F.lit(last) + F.expr("interval 1 day")))
+    return rows, later.select(*rows.columns), last
+
+
+def test_stream_and_history_follow_a_delivery_without_usable_rows(spark, revised):
+    folder = fresh(spark)
+    rows, later, last = emptied(spark, folder, revised)
+    rows.write.parquet(f"{folder}/workbook_rows.parquet")
+    job = WorkbookStreamJob(spark, folder, fresh(spark))
+    job.run()
+    assert job.panel().count() > 0 and job.county_adm().count() > 0
+    later.write.mode("append").parquet(f"{folder}/workbook_rows.parquet")
+    job.run()
+    assert enrolment_plans.enrolment_panel(spark, folder).count() == 0
+    assert job.panel().count() == 0 and job.county_adm().count() == 0
+
+    t = Tables(spark, folder)
+    again = rows.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 1000 days"))
+    every = t.workbook_rows().unionByName(again)
+    versions = history.county_adm_revision_history(every, t.workbook_manifest(), t.system_rules(), t.adm_ledger())
+    # Nothing was known in between, so every total that returns starts a new version.
+    assert versions.filter(F.col("valid_from") > F.lit(last)).count() > 0
