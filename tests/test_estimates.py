@@ -12,6 +12,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.operators import regression
 from panelwright.plans import enrolment, reports
@@ -208,6 +209,24 @@ def test_full_audit_counts_and_resume(spark, data_root, tmp_path):
             assert summary[j][column] == counts.get(j, 0), (j, column)
 
 
+def test_audit_sees_which_jurisdictions_changed(spark, data_root, tmp_path):
+    from panelwright.plans import audit
+    from panelwright.sources.tables import Tables
+
+    old, new = f"{data_root}/sf0.001", str(tmp_path / "changed")
+    names = ["report_manifest", "workbook_manifest", "system_rules", "adm_ledger", "report_cells", "workbook_rows"]
+    chosen = audit.all_jurisdictions(spark, old)[0]
+    for name in names:
+        df = Tables(spark, old).read(name)
+        if name == "workbook_rows":   # one workbook row is delivered again, made up for the test
+            of = Tables(spark, old).workbook_manifest().filter(F.col("jurisdiction") == chosen).select("source")
+            extra = df.join(of, "source", "left_semi").limit(1)
+            df = df.unionByName(extra)
+        df.write.parquet(f"{new}/{name}.parquet")
+    before, after = (dict(audit.input_states(spark, f).collect()) for f in (old, new))
+    assert {j for j in before if before[j] != after[j]} == {chosen}
+
+
 def test_statewide_weighted_check_matches_pandas(spark, data_root):
     from panelwright.operators import reports as R
 
