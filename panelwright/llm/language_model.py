@@ -1,15 +1,16 @@
 """Cross-entropy difference scores from a target and a background language model.
 
-Both models are bigram models with the same vocabulary, the same smoothing and, by
-scaling, the same amount of training text: one learned from documents known to be
-good, the other from all documents.  A document's score is its loss per word under
-the target model less that under the background model: the lower, the more it
+Both models are bigram models with the same vocabulary (all words of the corpus), the same
+smoothing and, by scaling, the same amount of training text: one learned from all documents
+known to be good, the other from all documents.  A document's score is its loss per word
+under the target model less that under the background model: the lower, the more it
 reads like the good documents rather than like the average.
 
-The vocabulary is a fixed number of word classes given by a hash, and bigrams are
-counted in a fixed number of cells, so the models have the same size for any corpus
-while the counts cover all of it.  No document is scored with its own counts: they are
-taken off before its probabilities are computed.
+The models grow with the corpus, so no machine holds them whole.  Documents are dealt to
+blocks of bounded size.  A block counts its words and word pairs, the counts are added up
+over all blocks, and each block gets back the totals of the words and pairs it has.
+No document is scored with its own counts: they are taken off first.  A word or pair that
+occurs once in the corpus then counts nothing, so its total is not sent back.
 """
 
 from __future__ import annotations
@@ -20,68 +21,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.llm.words import find_words, mix, pair_hash, slices
+from panelwright.llm.storage import stored
+from panelwright.llm.words import find_words, pair_hash, slices
 
-CLASSES = 1 << 16
-CELLS = 1 << 20
 SMOOTHING = 100.0
-#: Most documents the target model is learned from.
-MAX_TARGETS = 20_000
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 16 << 20
 
 
-def word_cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word class, bigram cell and text of every word; a text's first word follows no word."""
+def ngram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key of every word (odd), of the pair it ends (even), and its text; a text's first word follows no word."""
     words = find_words(texts)
-    kind = mix(words.hashes) & np.uint64(CLASSES - 1)
-    before = np.roll(kind, 1)
-    before[words.offsets[:-1][words.counts > 0]] = CLASSES
-    return kind.astype(np.int64), (pair_hash(before, kind) & np.uint64(CELLS - 1)).astype(np.int64), words.owner
-
-
-def chosen_targets(labels: DataFrame, max_rows: int = MAX_TARGETS) -> DataFrame:
-    """doc_ids labelled as good, at most ``max_rows`` chosen by hash."""
-    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-
-
-def count_words(texts: DataFrame) -> np.ndarray:
-    """Counts over rows (text, is_target): row 0 of all texts, row 1 of targets; classes, then cells."""
-
-    def run(batches):
-        total = np.zeros((2, CLASSES + CELLS), np.int64)
-        for batch, values in slices(batches):
-            kind, cell, owner = word_cells(values)
-            target = np.asarray(batch.column("is_target").to_pylist(), bool)[owner]
-            for row, use in enumerate((slice(None), target)):
-                total[row, :CLASSES] += np.bincount(kind[use], minlength=CLASSES)
-                total[row, CLASSES:] += np.bincount(cell[use], minlength=CELLS)
-        at = np.flatnonzero(total[0])
-        for part in np.array_split(at, max(1, len(at) // 100_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[0, part]), pa.array(total[1, part])],
-                                             names=["at", "everywhere", "target"])
-
-    summed = (texts.mapInArrow(run, "at long, everywhere long, target long").groupBy("at")
-              .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))).toArrow()
-    counts = np.zeros((2, CLASSES + CELLS), np.float64)
-    at = summed["at"].to_numpy()
-    counts[0, at], counts[1, at] = summed["everywhere"].to_numpy(), summed["target"].to_numpy()
-    return counts
-
-
-def losses(kind: np.ndarray, cell: np.ndarray, owner: np.ndarray, counts: np.ndarray, own: np.ndarray, scale: float) -> np.ndarray:
-    """Negative log probability of each word; texts with ``own`` set have their counts taken off."""
-
-    def without(values: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
-        key = owner * size + values
-        _, inverse, times = np.unique(key, return_inverse=True, return_counts=True)
-        return (table[values] - np.where(own[owner], times[inverse], 0)) * scale
-
-    n_own = np.where(own, np.bincount(owner, minlength=len(own)), 0)[owner]
-    single = without(kind, counts[:CLASSES], CLASSES)
-    pair = without(cell, counts[CLASSES:], CELLS)
-    total = (counts[:CLASSES].sum() - n_own) * scale
-    word = (single + 1) / (total + CLASSES)
-    first = np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)]
+    before = np.roll(words.hashes, 1)
+    before[words.offsets[:-1][words.counts > 0]] = 0
+    return words.hashes | np.uint64(1), pair_hash(before, words.hashes) & ~np.uint64(1), words.owner
+
+
+def _block_counts(texts: DataFrame) -> DataFrame:
+    """How often each block has each key, in all its documents and in the good ones."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys, good = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+        for batch, values in slices(rows.to_batches(), "__text"):
+            word, pair, owner = ngram_keys(values)
+            keys += [word, pair]
+            good += [batch.column("__good").to_numpy(zero_copy_only=False)[owner]] * 2
+        key, at = np.unique(np.concatenate(keys), return_inverse=True)
+        return pa.table({"block": pa.array(np.full(len(key), rows.column("__block")[0].as_py())), "key": pa.array(key.view(np.int64)),
+                         "everywhere": pa.array(np.bincount(at, minlength=len(key))),
+                         "target": pa.array(np.bincount(at[np.concatenate(good)], minlength=len(key)))})
+
+    return texts.groupBy("__block").applyInArrow(run, "block long, key long, everywhere long, target long")
+
+
+def losses(single: np.ndarray, pair: np.ndarray, first: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Negative log probability of each word from the counts of it, of its pair and of all words."""
+    word = (single + 1) / (total + vocabulary)
     before = np.where(first, 0, np.roll(single, 1))
     pair = np.minimum(np.where(first, 0, pair), before)
     return -np.log((pair + SMOOTHING * word) / (before + SMOOTHING))
@@ -90,34 +65,53 @@ def losses(kind: np.ndarray, cell: np.ndarray, owner: np.ndarray, counts: np.nda
 def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default doc_id), ``n_words``, ``target_loss``, ``background_loss`` and ``score``.
 
-    Losses are means over the words of the whole text, in nats.  A text without words,
-    or null, has null losses and score.
+    Good documents are those that ``labels`` gives quality 1.  Losses are means over the
+    words of the whole text, in nats.  A text without words, or null, has null losses and
+    score.  Without any good document the target model knows no word and finds all equally likely.
     """
     keep = keep or ["doc_id"]
-    targets = F.broadcast(chosen_targets(labels).withColumnRenamed("doc_id", "__target"))
-    texts = (docs.select(*keep, docs["doc_id"].alias("__id"), docs["text"].cast("string").alias("text_"))
-             .join(targets, F.col("__id") == F.col("__target"), "left")
-             .select(*keep, F.col("__target").isNotNull().alias("is_target"), F.col("text_").alias("__text")))
-    counts = count_words(texts.select("is_target", F.col("__text").alias("text")))
-    n_all, n_target = counts[:, :CLASSES].sum(axis=1)
-    shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-    scale = float(n_target / n_all) if n_target else 1.0
-
-    def run(batches):
-        background, target = shared.value.astype(np.float64)
-        for batch, values in slices(batches, "__text"):
-            kind, cell, owner = word_cells(values)
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
+    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("__target")).distinct()
+    # The doc_id and the text deal the rows, so that neither many copies nor null ids meet in one block.
+    texts = (docs.select(*keep, docs["doc_id"].alias("__id"), text.alias("__text"))
+             .join(good, F.col("__id") == F.col("__target"), "left")
+             .select(*keep, F.col("__target").isNotNull().alias("__good"), "__text",
+                     F.pmod(F.xxhash64("__id", "__text"), F.lit(blocks)).alias("__block")))
+    counts = stored(_block_counts(texts), "ngram_counts")
+    totals = counts.groupBy("key").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
+    vocabulary, n_all, n_target = (totals.filter("key & 1 = 1")
+                                   .agg(F.count("*"), F.sum("everywhere"), F.sum("target")).first())
+    scale = n_target / n_all if n_target else 1.0
+    known = counts.select("block", "key").join(totals.filter("everywhere > 1"), "key")
+
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        keys = known.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys = np.append(keys[order], np.uint64(0))
+        everywhere, target = (np.append(known.column(c).to_numpy()[order], 0) for c in ("everywhere", "target"))
+        out = []
+        for batch, values in slices(rows.to_batches(), "__text"):
+            word, pair, owner = ngram_keys(values)
             n = np.bincount(owner, minlength=len(values))
-            is_target = np.asarray(batch.column("is_target").to_pylist(), bool)
+            first = np.diff(owner, prepend=-1) != 0
+            found = []
+            for key in (word, pair):
+                at = np.searchsorted(keys[:-1], key)
+                at[keys[at] != key] = len(keys) - 1
+                _, inverse, times = np.unique(pair_hash(key, owner.astype(np.uint64)), return_inverse=True, return_counts=True)
+                found.append((at, times[inverse]))
+            is_good = batch.column("__good").to_numpy(zero_copy_only=False)
             means = []
-            for model, own, by in ((target, is_target, 1.0), (background, np.ones(len(values), bool), scale)):
-                total = np.bincount(owner, losses(kind, cell, owner, model, own, by), len(values))
-                means.append(total / np.maximum(n, 1))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(n, pa.int64()),
-                 *(pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1]))],
-                names=[*keep, "n_words", "target_loss", "background_loss", "score"])
+            for table, size, own, by in ((target, n_target, is_good, 1.0), (everywhere, n_all, np.ones(len(n), bool), scale)):
+                single, double = (np.maximum(table[at] - times * own[owner], 0) * by for at, times in found)
+                left = ((size or 0) - n * own)[owner] * by
+                means.append(np.bincount(owner, losses(single, double, first, left, vocabulary), len(n)) / np.maximum(n, 1))
+            out.append(pa.table([*(batch.column(c) for c in keep), pa.array(n, pa.int64()),
+                                 *(pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1]))],
+                                names=[*keep, "n_words", "target_loss", "background_loss", "score"]))
+        return pa.concat_tables(out)
 
     schema = T.StructType([*(texts.schema[c] for c in keep), T.StructField("n_words", T.LongType()),
                            *(T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score"))])
-    return texts.mapInArrow(run, schema)
+    return texts.groupBy("__block").cogroup(known.groupBy("block")).applyInArrow(run, schema)
