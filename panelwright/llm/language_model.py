@@ -1,32 +1,32 @@
 """Cross-entropy difference scores from a target and a background language model.
 
 Both models are bigram models with the same vocabulary (all words of the corpus), the same
-smoothing and, by scaling, the same amount of training text: one learned from all documents
+smoothing (room for unseen words as large as the target text) and, by scaling, the same amount of training text: one learned from all documents
 known to be good, the other from all documents.  A document's score is its loss per word
 under the target model less that under the background model: the lower, the more it
 reads like the good documents rather than like the average.
 
 The models grow with the corpus, so no machine holds them whole.  Documents are dealt to
-blocks of bounded size.  A block counts its words and word pairs, the counts are added up
-over all blocks, and each block gets back the totals of the words and pairs it has.
-No document is scored with its own counts: they are taken off first.  A word or pair that
-occurs once in the corpus then counts nothing, so its total is not sent back.
+blocks of bounded size, and the keys of words and word pairs to ranges whose number grows with
+the blocks.  A block sends each range the keys it has with their counts; the range adds
+them up over all blocks and answers with the totals in the same order, so no key is sent back.
+No document is scored with its own counts: they are taken off first.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwright.llm.storage import stored
-from panelwright.llm.words import find_words, pair_hash, slices
+from panelwright.llm.words import WORD_PATTERN, find_words, pair_hash, slices
 
 SMOOTHING = 100.0
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def ngram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,26 +37,86 @@ def ngram_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.hashes | np.uint64(1), pair_hash(before, words.hashes) & ~np.uint64(1), words.owner
 
 
-def _block_counts(texts: DataFrame) -> DataFrame:
-    """How often each block has each key, in all its documents and in the good ones."""
+class Block:
+    """All words of a block's documents, then all their pairs, and the order that sorts them by key.
 
-    def run(rows: pa.Table) -> pa.Table:
-        keys, good = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-        for batch, values in slices(rows.to_batches(), "__text"):
+    Rows without a text only name good documents.
+    """
+
+    def __init__(self, rows: pa.Table):
+        names_good = pc.is_null(rows.column("__text"))
+        good = rows.filter(names_good).column("__id").combine_chunks()
+        self.rows = rows = rows.filter(pc.invert(names_good))
+        self.good = np.array(pc.is_in(rows.column("__id"), value_set=good).to_pylist(), bool)
+        words, pairs, owners, at = [], [], [np.zeros(0, np.int64)], 0
+        for _, values in slices(rows.to_batches(), "__text"):
             word, pair, owner = ngram_keys(values)
-            keys += [word, pair]
-            good += [batch.column("__good").to_numpy(zero_copy_only=False)[owner]] * 2
-        key, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return pa.table({"block": pa.array(np.full(len(key), rows.column("__block")[0].as_py())), "key": pa.array(key.view(np.int64)),
-                         "everywhere": pa.array(np.bincount(at, minlength=len(key))),
-                         "target": pa.array(np.bincount(at[np.concatenate(good)], minlength=len(key)))})
+            words.append(word)
+            pairs.append(pair)
+            owners.append(owner + at)
+            at += len(values)
+        self.owner = np.concatenate(owners)
+        key = np.concatenate([np.zeros(0, np.uint64), *words, *pairs])
+        self.order = np.argsort(key, kind="stable")  # a key's documents stay in order
+        key = key[self.order]
+        self.new = np.diff(key, prepend=~key[:1]) != 0
+        self.keys = key[self.new]
+        self.sorted_owner = np.concatenate([self.owner, self.owner])[self.order]
+
+    def per_place(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values given in sorted order, as those of the words and those of the pairs."""
+        out = np.empty_like(values)
+        out[self.order] = values
+        return out[:len(self.owner)], out[len(self.owner):]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.astype(np.int64).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: list[bytes], sizes: list[int]) -> np.ndarray:
+    parts = [pa.decompress(x, n * 8, "zstd", asbytes=True) for x, n in zip(packed, sizes)]
+    return np.frombuffer(b"".join(parts), np.int64)
+
 
-    return texts.groupBy("__block").applyInArrow(run, "block long, key long, everywhere long, target long")
+def _block_counts(texts: DataFrame, ranges: int) -> DataFrame:
+    """Per block and range of keys: the keys, and how often all and the good documents have them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        block = Block(rows)
+        start = np.flatnonzero(block.new)
+        everywhere = np.diff(start, append=len(block.new))
+        good = block.good[block.sorted_owner]
+        target = np.add.reduceat(good, start, dtype=np.int64) if len(start) else everywhere
+        part, cut = np.unique((block.keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+        spans = [slice(a, b) for a, b in zip(cut, np.append(cut[1:], len(block.keys)))]
+        number = rows.column("__block")[0].as_py()
+        return pa.table({"block": pa.array([number] * len(part), pa.int64()), "part": pa.array(part.astype(np.int64)),
+                         "keys": pa.array([block.keys[x].tobytes() for x in spans], pa.binary()),
+                         "everywhere": pa.array([_pack(everywhere[x]) for x in spans], pa.binary()),
+                         "target": pa.array([_pack(target[x]) for x in spans], pa.binary())})
+
+    return texts.groupBy("__block").applyInArrow(run, "block long, part long, keys binary, everywhere binary, target binary")
 
 
-def losses(single: np.ndarray, pair: np.ndarray, first: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
+def _totals(counts: DataFrame) -> DataFrame:
+    """The counts of each block's keys over all blocks, in the order of the keys."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys = rows.column("keys").to_pylist()
+        sizes = [len(x) // 8 for x in keys]
+        _, at = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
+        edge = np.cumsum(sizes)[:-1]
+        sums = {c: np.bincount(at, _unpack(rows.column(c).to_pylist(), sizes)).astype(np.int64)[at] for c in ("everywhere", "target")}
+        return pa.table({"block": rows.column("block"), "part": rows.column("part"), "size": pa.array(sizes, pa.int64()),
+                         **{c: pa.array([_pack(x) for x in np.split(total, edge)], pa.binary()) for c, total in sums.items()}})
+
+    return counts.groupBy("part").applyInArrow(run, "block long, part long, size long, everywhere binary, target binary")
+
+
+def losses(single: np.ndarray, pair: np.ndarray, first: np.ndarray, total: np.ndarray, unseen: int) -> np.ndarray:
     """Negative log probability of each word from the counts of it, of its pair and of all words."""
-    word = (single + 1) / (total + vocabulary)
+    word = (single + 1) / (total + unseen)
     before = np.where(first, 0, np.roll(single, 1))
     pair = np.minimum(np.where(first, 0, pair), before)
     return -np.log((pair + SMOOTHING * word) / (before + SMOOTHING))
@@ -71,47 +131,41 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     """
     keep = keep or ["doc_id"]
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    blocks = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES + 1
-    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("__target")).distinct()
-    # The doc_id and the text deal the rows, so that neither many copies nor null ids meet in one block.
-    texts = (docs.select(*keep, docs["doc_id"].alias("__id"), text.alias("__text"))
-             .join(good, F.col("__id") == F.col("__target"), "left")
-             .select(*keep, F.col("__target").isNotNull().alias("__good"), "__text",
-                     F.pmod(F.xxhash64("__id", "__text"), F.lit(blocks)).alias("__block")))
-    counts = stored(_block_counts(texts), "ngram_counts")
-    totals = counts.groupBy("key").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
-    vocabulary, n_all, n_target = (totals.filter("key & 1 = 1")
-                                   .agg(F.count("*"), F.sum("everywhere"), F.sum("target")).first())
+    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("string").alias("__id")).distinct()
+    sizes = docs.select(docs["doc_id"].cast("string").alias("__id"), F.octet_length(text).alias("bytes"),
+                        F.regexp_count(text, F.lit(WORD_PATTERN)).alias("words"))
+    n_bytes, n_all, n_target = (sizes.join(good.withColumn("good", F.lit(1)), "__id", "left")
+                                .agg(F.sum("bytes"), F.sum("words"), F.sum(F.col("words") * F.col("good"))).first())
+    n_all, n_target = n_all or 0, n_target or 0
     scale = n_target / n_all if n_target else 1.0
-    known = counts.select("block", "key").join(totals.filter("everywhere > 1"), "key")
-
-    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
-        keys = known.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys = np.append(keys[order], np.uint64(0))
-        everywhere, target = (np.append(known.column(c).to_numpy()[order], 0) for c in ("everywhere", "target"))
-        out = []
-        for batch, values in slices(rows.to_batches(), "__text"):
-            word, pair, owner = ngram_keys(values)
-            n = np.bincount(owner, minlength=len(values))
-            first = np.diff(owner, prepend=-1) != 0
-            found = []
-            for key in (word, pair):
-                at = np.searchsorted(keys[:-1], key)
-                at[keys[at] != key] = len(keys) - 1
-                _, inverse, times = np.unique(pair_hash(key, owner.astype(np.uint64)), return_inverse=True, return_counts=True)
-                found.append((at, times[inverse]))
-            is_good = batch.column("__good").to_numpy(zero_copy_only=False)
-            means = []
-            for table, size, own, by in ((target, n_target, is_good, 1.0), (everywhere, n_all, np.ones(len(n), bool), scale)):
-                single, double = (np.maximum(table[at] - times * own[owner], 0) * by for at, times in found)
-                left = ((size or 0) - n * own)[owner] * by
-                means.append(np.bincount(owner, losses(single, double, first, left, vocabulary), len(n)) / np.maximum(n, 1))
-            out.append(pa.table([*(batch.column(c) for c in keep), pa.array(n, pa.int64()),
-                                 *(pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1]))],
-                                names=[*keep, "n_words", "target_loss", "background_loss", "score"]))
-        return pa.concat_tables(out)
+    unseen = n_target or max(n_all, 1)
+    blocks = (n_bytes or 0) // BLOCK_BYTES + 1
+    # Documents without an id are dealt by their text, so that they do not all meet in one block.
+    block = F.pmod(F.xxhash64("__id", F.when(F.col("__id").isNull(), F.col("__text"))), F.lit(blocks))
+    texts = docs.select(*keep, docs["doc_id"].cast("string").alias("__id"), text.alias("__text"))
+    texts = (texts.unionByName(good.withColumn("__text", F.lit(None).cast("string")), allowMissingColumns=True)
+             .withColumn("__block", block))
+
+    def run(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        block, totals = Block(rows), totals.sort_by("part")
+        sizes, owner = totals.column("size").to_pylist(), block.owner
+        n = np.bincount(owner, minlength=len(block.rows))
+        first = np.diff(owner, prepend=-1) != 0
+        place = np.cumsum(block.new) - 1
+        run_start = np.flatnonzero(block.new | (np.diff(block.sorted_owner, prepend=-1) != 0))
+        times = np.diff(run_start, append=len(place))
+        times = np.repeat(times, times)  # of each key in its document
+        means = []
+        for model, size, own, by in (("target", n_target, block.good, 1.0), ("everywhere", n_all, np.ones(len(n), bool), scale)):
+            left = _unpack(totals.column(model).to_pylist(), sizes)[place] - times * own[block.sorted_owner]
+            single, pair = block.per_place(left * by)
+            loss = losses(single, pair, first, (size - n * own)[owner] * by, unseen)
+            means.append(np.bincount(owner, loss, len(n)) / np.maximum(n, 1))
+        return pa.table([*(block.rows.column(c) for c in keep), pa.array(n, pa.int64()),
+                         *(pa.array(x, pa.float64(), mask=n == 0) for x in (*means, means[0] - means[1]))],
+                        names=[*keep, "n_words", "target_loss", "background_loss", "score"])
 
     schema = T.StructType([*(texts.schema[c] for c in keep), T.StructField("n_words", T.LongType()),
                            *(T.StructField(c, T.DoubleType()) for c in ("target_loss", "background_loss", "score"))])
-    return texts.groupBy("__block").cogroup(known.groupBy("block")).applyInArrow(run, schema)
+    totals = _totals(_block_counts(texts, blocks))
+    return texts.groupBy("__block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)

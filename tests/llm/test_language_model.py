@@ -24,7 +24,7 @@ def plain_scores(rows, good):
             total = (sum(words.values()) - known * len(text)) * by
             sums = 0
             for before, word in zip([None, *text], text):
-                p = (left(words, word, own[0]) + 1) / (total + len(everything[0]))
+                p = (left(words, word, own[0]) + 1) / (total + sum(target[0].values()))
                 if before is not None:
                     seen = left(words, before, own[0])
                     p = (min(left(pairs, (before, word), own[1]), seen) + SMOOTHING * p) / (seen + SMOOTHING)
