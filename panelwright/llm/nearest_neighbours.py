@@ -1,16 +1,21 @@
 """Approximate nearest neighbours by inner product over balanced posting lists.
 
 Vectors are grouped around centroids of about equal load.  A vector near the border
-between groups is put in the lists of several centroids, so a search needs few
-lists.  The centroids are small enough for memory and are searched through a graph of
-near neighbours; a query reads the lists whose centroids are not much farther than the
-nearest one.  Spark joins queries and vectors by list, and scores are computed on
-the original vectors in double precision.
+between groups is put in the lists of several centroids, so a search needs fewer
+lists.  The centroids are small enough for memory; a vector finds its lists through a
+graph of near centroids.  Spark joins queries and vectors by list, and scores are
+computed on the original vectors in double precision.
+
+How many lists a query must read depends on how the vectors lie: few if they are
+clustered, most of them if they spread evenly in many dimensions.  So the true
+neighbours of some queries are found first, and every query reads as many lists as
+hold ``RECALL`` of those.  Where that is a large share of all lists, queries are
+compared with the whole table instead, which is exact and moves fewer rows.
 
 Adding one coordinate that brings all vectors to the same length makes the largest
 inner product the smallest distance.  Of equal vectors only the first few ids can be among
-the nearest, so only those are indexed, and equal queries are searched once.  Lists
-are cut into blocks, so a crowded region is spread over many tasks.
+the nearest, so only those are indexed, and equal queries are searched once.  The vectors
+and the queries of a list are cut into blocks, so a crowded region is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -30,10 +35,11 @@ LIST_SIZE = 200       # vectors for which a further centroid is made
 MAX_CENTROIDS = 8192  # what the fit and the graph hold in memory
 REPLICAS = 4          # most lists of one vector
 REPLICA_RATIO = 1.15  # a vector joins lists up to this many times its nearest distance
-PROBES = 24           # most lists a query reads
-MIN_PROBES = 8
-PROBE_RATIO = 1.3     # a query reads lists up to this many times its nearest distance
-BLOCK = 2000          # vectors of one list compared in one task
+CHECKED = 200         # queries whose true neighbours tell how many lists to read
+RECALL = 0.95         # share of these neighbours that the lists must hold
+WHOLE_SHARE = 0.25    # from this share of the lists on, the whole table is compared
+BLOCK = 20_000        # vectors of one list, and queries, compared in one task
+LISTED = "list long, key long, vector array<double>"
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -125,40 +131,106 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _lists(vectors: DataFrame, graph, width: int, reach: float, queries: bool) -> DataFrame:
-    """Rows (list, key, vector): the posting lists a vector is in, or those a query reads."""
+def _postings(vectors: DataFrame, graph, width: int, reach: float) -> DataFrame:
+    """Rows (list, key, vector): the posting lists each vector is in."""
 
     def run(batches):
         index = graph.value
         for whole in batches:
             for batch in (whole.slice(i, 2048) for i in range(0, len(whole), 2048)):
                 x = _matrix(batch.column("vector"), width)
-                last = 0 if queries else np.sqrt(np.maximum(reach**2 - (x**2).sum(1), 0))
-                point = np.hstack([x, np.broadcast_to(last, len(x))[:, None]])
-                if queries:  # same direction, length of the indexed vectors
-                    point *= reach / np.linalg.norm(point, axis=1)[:, None]
-                found, cost = index.search(point, PROBES if queries else 2 * REPLICAS)
-                use = cost <= cost[:, :1] * (PROBE_RATIO if queries else REPLICA_RATIO)
-                if queries:
-                    use[:, :MIN_PROBES] = True
-                else:  # leave out a list whose centroid is nearer to a chosen one than to the vector
-                    use[:, 0] = True
-                    for j in range(1, found.shape[1]):
-                        apart = np.linalg.norm(index.centroids[found[:, :j]] - index.centroids[found[:, j]][:, None], axis=2)
-                        use[:, j] &= ~((apart < cost[:, j:j + 1]) & use[:, :j]).any(1) & (use[:, :j].sum(1) < REPLICAS)
+                found, cost = index.search(_lengthened(x, reach), 2 * REPLICAS)
+                use = cost <= cost[:, :1] * REPLICA_RATIO
+                use[:, 0] = True
+                for j in range(1, found.shape[1]):  # leave out a list whose centroid is nearer to a chosen one than to the vector
+                    apart = np.linalg.norm(index.centroids[found[:, :j]] - index.centroids[found[:, j]][:, None], axis=2)
+                    use[:, j] &= ~((apart < cost[:, j:j + 1]) & use[:, :j]).any(1) & (use[:, :j].sum(1) < REPLICAS)
                 row, at = np.nonzero(use)
-                yield pa.RecordBatch.from_arrays([pa.array(found[row, at], pa.int64()), batch.column("key").take(pa.array(row)),
-                                                  batch.column("vector").take(pa.array(row))], names=["list", "key", "vector"])
+                yield _listed(batch, row, found[row, at])
+
+    return vectors.select("key", "vector").mapInArrow(run, LISTED)
+
+
+def _listed(batch: pa.RecordBatch, row: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(lists, pa.int64()), batch.column("key").take(pa.array(row)),
+                                       batch.column("vector").take(pa.array(row))], names=["list", "key", "vector"])
+
 
-    return vectors.select("key", "vector").mapInArrow(run, "list long, key long, vector array<double>")
+def _lengthened(x: np.ndarray, reach: float) -> np.ndarray:
+    """Vectors with the coordinate that brings them all to length ``reach``."""
+    return np.hstack([x, np.sqrt(np.maximum(reach**2 - (x**2).sum(1), 0))[:, None]])
 
 
-def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """All inner products, summed in the order of the coordinates, so equal vectors score equally."""
-    out = np.zeros((len(queries), len(vectors)))
+def _query_distances(x: np.ndarray, centroids: np.ndarray, reach: float) -> np.ndarray:
+    """Distances of queries, brought to the length of the indexed vectors, to all centroids."""
+    return distances(np.hstack([x * (reach / np.linalg.norm(x, axis=1))[:, None], np.zeros((len(x), 1))]), centroids)
+
+
+def _probes(queries: DataFrame, graph, width: int, reach: float, count: int) -> DataFrame:
+    """Rows (list, key, vector): the ``count`` posting lists nearest to each query."""
+    step = min(512, max(1, 65_536 // count))
+
+    def run(batches):
+        centroids = graph.value.centroids
+        for whole in batches:
+            for batch in (whole.slice(i, step) for i in range(0, len(whole), step)):
+                cost = _query_distances(_matrix(batch.column("vector"), width), centroids, reach)
+                nearest = np.argpartition(cost, count - 1, axis=1)[:, :count]
+                yield _listed(batch, np.repeat(np.arange(len(batch)), count), nearest.reshape(-1))
+
+    return queries.select("key", "vector").mapInArrow(run, LISTED)
+
+
+def lists_to_read(postings: DataFrame, queries: DataFrame, centroids: np.ndarray, width: int, reach: float, count: int) -> int:
+    """How many of the nearest lists hold ``RECALL`` of the true neighbours of some queries."""
+    some = queries.select("key", "vector").orderBy(F.xxhash64("key")).limit(CHECKED).toArrow().combine_chunks()
+    if not len(some):
+        return 1
+    asking, y = some.column("key").to_numpy(), _matrix(some.column("vector").combine_chunks(), width)
+    order = np.argsort(_query_distances(y, centroids, reach), axis=1, kind="stable")
+    place = np.empty(order.shape, np.int32)  # of each list in the order in which a query reads them
+    np.put_along_axis(place, order, np.arange(len(centroids), dtype=np.int32)[None], 1)
+    most = (count + 1) * REPLICAS            # a vector may be in several lists
+
+    def run(batches):
+        best = [np.zeros((len(y), 0)), np.zeros((len(y), 0), np.int64), np.zeros((len(y), 0), np.int32)]
+        for batch in batches:
+            score = y @ _matrix(batch.column("vector"), width).T
+            new = [score, np.broadcast_to(batch.column("key").to_numpy(), score.shape), place[:, batch.column("list").to_numpy()]]
+            best = [np.hstack(x) for x in zip(best, new)]
+            if best[0].shape[1] > most:
+                top = np.argpartition(-best[0], most - 1, axis=1)[:, :most]
+                best = [np.take_along_axis(x, top, 1) for x in best]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asking, best[0].shape[1])), *(pa.array(x.reshape(-1)) for x in best)],
+                                         names=["query", "score", "key", "place"])
+
+    found = (postings.select("list", "key", "vector").mapInArrow(run, "query long, score double, key long, place int")
+             .filter("key != query").groupBy("query", "key").agg(F.max("score").alias("score"), F.min("place").alias("place")))
+    nearest = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
+    places = sorted(r.place for r in found.withColumn("r", nearest).filter(F.col("r") <= count).select("place").collect())
+    return places[math.ceil(RECALL * len(places)) - 1] + 1 if places else 1
+
+
+def best_products(queries: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and inner product of the ``most`` best vectors of each query, ties in the vectors' order.
+
+    A matrix product finds the candidates.  Its rounding depends on the shape of the
+    matrices, so they are scored again, summed in the order of the coordinates.
+    """
+    rough = queries @ vectors.T
+    if len(vectors) > most:
+        least = np.partition(rough, len(vectors) - most, axis=1)[:, len(vectors) - most]
+        slack = 4 * queries.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        row, at = np.nonzero(rough >= (least - slack)[:, None])
+    else:
+        row, at = (x.reshape(-1) for x in np.indices(rough.shape))
+    score = np.zeros(len(row))
     for a, b in zip(queries.T, vectors.T):
-        out += a[:, None] * b
-    return out
+        score += a[row] * b[at]
+    order = np.lexsort((at, -score, row))
+    row, at, score = row[order], at[order], score[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < most
+    return row[best], at[best], score[best]
 
 
 def _best_of_block(width: int, most: int):
@@ -171,11 +243,10 @@ def _best_of_block(width: int, most: int):
             key, query = vectors.column("key").to_numpy(), queries.column("key").to_numpy()
             y = _matrix(queries.column("vector").combine_chunks(), width)
             for part in range(0, len(query), 256):
-                score = inner_products(y[part:part + 256], x)
-                best = np.argsort(-score, axis=1, kind="stable")[:, :most]
-                found[0].append(np.repeat(query[part:part + 256], best.shape[1]))
-                found[1].append(key[best].reshape(-1))
-                found[2].append(np.take_along_axis(score, best, 1).reshape(-1))
+                row, at, score = best_products(y[part:part + 256], x, most)
+                found[0].append(query[part + row])
+                found[1].append(key[at])
+                found[2].append(score)
         return pa.table([np.concatenate(x) for x in found], names=names)
 
     return run
@@ -208,16 +279,28 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, vec_id: st
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = distinct.orderBy(F.xxhash64("key")).limit(SAMPLE).toArrow().combine_chunks()
     x = _matrix(sample.column("vector").combine_chunks(), width)
-    x = np.hstack([x, np.sqrt(np.maximum(reach**2 - (x**2).sum(1), 0))[:, None]])
-    graph = spark.sparkContext.broadcast(CentroidGraph.build(balanced_centroids(x, min(MAX_CENTROIDS, math.ceil(n / LIST_SIZE)))))
-
-    postings = stored(_lists(distinct, graph, width, reach, False), "postings")
-    asked = usable.filter("asks").groupBy("vector").agg(F.min("id").alias("key"))
-    probes = _lists(asked, graph, width, reach, True)
-    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocked = postings.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")).drop("blocks")
-    probes = (probes.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
-    hits = (probes.groupBy("list", "block").cogroup(blocked.groupBy("list", "block"))
+    centroids = balanced_centroids(_lengthened(x, reach), min(MAX_CENTROIDS, math.ceil(n / LIST_SIZE)))
+    graph = spark.sparkContext.broadcast(CentroidGraph.build(centroids))
+
+    postings = stored(_postings(distinct, graph, width, reach), "postings")
+    asked = stored(usable.filter("asks").groupBy("vector").agg(F.min("id").alias("key")), "queries")
+    read = lists_to_read(postings, asked, centroids, width, reach, count)
+    blocks = lambda rows: F.ceil(rows / BLOCK).cast("int")
+    if read >= WHOLE_SHARE * len(centroids):
+        sizes = {"list": F.lit(0), "blocks": blocks(F.lit(distinct.count())), "parts": blocks(F.lit(asked.count()))}
+        postings, probes = distinct.withColumns(sizes), asked.withColumns(sizes)
+    else:
+        probes = stored(_probes(asked, graph, width, reach, read), "probes")
+        sizes = (postings.groupBy("list").agg(blocks(F.count("*")).alias("blocks"))
+                 .join(probes.groupBy("list").agg(blocks(F.count("*")).alias("parts")), "list"))
+        postings, probes = postings.join(sizes, "list"), probes.join(sizes, "list")
+    # Each block of a list's vectors meets each part of its queries.
+    one = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    cell = ["list", "block", "part"]
+    postings = postings.select("list", "key", "vector", one("blocks").alias("block"), each("parts").alias("part"))
+    probes = probes.select("list", "key", "vector", each("blocks").alias("block"), one("parts").alias("part"))
+    hits = (probes.groupBy(cell).cogroup(postings.groupBy(cell))
             .applyInArrow(_best_of_block(width, count + 1), "query long, key long, score double")).distinct()
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     hits = hits.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= count + 1).drop("r")

@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from panelwright.llm.nearest_neighbours import nearest_neighbours
@@ -50,3 +52,18 @@ def test_recall_over_many_lists(spark):
         assert len(got[20 * n]) == 20
         hits.append(len(best & {i for i, _ in got[20 * n]}) / 20)
     assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("width", [20, 64])
+def test_recall_without_clusters_in_hundreds_of_lists(spark, width):
+    """Directions spread evenly, made up for the test: neighbours lie in many of the 250 lists."""
+    x = np.random.default_rng(9).normal(size=(50_000, width))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))})
+    found = nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 250 == 0).toPandas()
+    score = x[::250] @ x.T
+    score[np.arange(len(score)), np.arange(0, len(x), 250)] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    got = found.groupby("query_id")["vec_id"].agg(set)
+    assert (found.groupby("query_id").size() == 20).all() and len(got) == len(best)
+    assert np.mean([len(got[250 * n] & set(row.tolist())) / 20 for n, row in enumerate(best)]) >= 0.9
