@@ -15,7 +15,7 @@ from panelwright.llm.quality_rules import BASE_FAILED, apply_quality_rules
 from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import mixed_documents
-from panelwright.llm.storage import stored
+from panelwright.llm.storage import numbered_as_written, stored
 from panelwright.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Where each piece of a document goes in the training sequences."""
-    return pack_documents(docs)
+    """Where each piece of a document goes in the training sequences, which follow the stored order of the mix."""
+    return pack_documents(numbered_as_written(docs, "turn"), order="turn")
 
 
 STAGES = [

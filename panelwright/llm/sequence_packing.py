@@ -8,7 +8,8 @@ clusters in it, which may not come twice, and of its sources, each at most
 rest is packed like any other document.
 
 Rows are dealt to groups of about ``GROUP_ROWS`` by a hash and packed group by group,
-so the work spreads at any size; a group leaves a few bins partly empty.
+so the work spreads at any size; a group leaves a few bins partly empty.  If the documents
+have an order of training, groups are consecutive stretches of it and bins are numbered along it.
 """
 
 from __future__ import annotations
@@ -70,20 +71,22 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, p
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
-                   cluster: str | None = None) -> DataFrame:
+                   cluster: str | None = None, order: str | None = None) -> DataFrame:
     """One row per piece of a document: where it comes from and where it goes.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start_word``, ``n_words``, ``bin_id`` and
     ``place`` in the bin.  Sizes are words.  ``cluster`` names a column of duplicate
-    classes; by default equal texts are duplicates of each other.  A document without
-    words has one row with a null bin.  Equal rows count as different documents.
+    classes; by default equal texts are duplicates of each other.  ``order`` names a column that
+    numbers the documents from 0 in the order of training; sequences are then trained on by
+    ``bin_id``.  A document without words has one row with a null bin.  Equal rows count
+    as different documents.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         (F.xxhash64(text) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
-        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"))
-    groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
+        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        (F.lit(0) if order is None else F.col(order)).cast("long").alias("turn"))
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.assign(rest=group["size"] % capacity, full=group["size"] // capacity)
@@ -99,10 +102,22 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
                                  "bin_id": start + max(bins, default=-1) + 1 + np.arange(len(nth)), "place": 0}))
         none = group[group["size"] == 0]
         out.append(pd.DataFrame({"doc_id": none["doc_id"], "piece": 0, "start_word": 0, "n_words": 0, "bin_id": None, "place": None}))
+        if order is not None:  # number the bins by the mean turn of their documents
+            turns = np.concatenate([some["turn"], group["turn"].repeat(times)])
+            used = np.concatenate([x["bin_id"] for x in out[:2]]).astype(np.int64) - start
+            mean = np.bincount(used, turns - group["turn"].min()) / np.bincount(used)
+            number = np.empty(len(mean), np.int64)
+            number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
+            for x, bins in zip(out, np.split(number[used], [len(some)])):
+                x["bin_id"] = start + bins
         packed = pd.concat([x.astype("Int64") for x in out], ignore_index=True)
         return packed
 
-    # The doc_id and the text's hash deal the rows, so that neither many copies nor null ids meet in one group.
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "size"), F.lit(groups)))
+    if order is not None:
+        dealt = rows.withColumn("group", F.floor(F.col("turn") / GROUP_ROWS))
+    else:
+        groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
+        # The doc_id and the text's hash deal the rows, so that neither many copies nor null ids meet in one group.
+        dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "size"), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(
         pack, "doc_id long, piece long, start_word long, n_words long, bin_id long, place long")

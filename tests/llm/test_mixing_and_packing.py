@@ -81,6 +81,15 @@ def test_packing_is_whole_tight_and_free_of_conflicts(spark):
     assert n <= 1.1 * sum(len(r[1].split()) for r in rows.values()) / 200 + 1
 
 
+def test_packing_in_order_of_training(spark, monkeypatch):
+    monkeypatch.setattr("panelwright.llm.sequence_packing.GROUP_ROWS", 100)
+    docs, rows = documents(spark)
+    packed = pack_documents(docs, 200, 8, order="doc_id").collect()
+    check_packing(packed, rows, 200, 8)
+    bins = [[r.bin_id for r in packed if r.doc_id // 100 == k] for k in range(4)]
+    assert all(max(a) < min(b) for a, b in zip(bins, bins[1:]))
+
+
 def test_packing_odd_documents(spark):
     packed = pack_documents(frame(spark)).collect()
     assert sum(r.n_words for r in packed) == sum(len((r[1] or "").encode().split()) for r in odd_documents())
