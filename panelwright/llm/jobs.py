@@ -85,8 +85,9 @@ def document_domain_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, tables: str) -> DataFrame:
-    """Training sequences of 2,048 words filled with all documents."""
-    return pack_documents(read_table(spark, tables, "documents"))
+    """Training sequences of 2,048 words filled with all documents, near-duplicates in different ones."""
+    classed = near_duplicate_classes(read_table(spark, tables, "documents"), ["doc_id", "text", "source"])
+    return pack_documents(classed, cluster="class_key")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

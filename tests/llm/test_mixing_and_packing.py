@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from panelwright.llm.jobs import document_packing
 from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import mixed_documents, plan_mix, schedule_pieces, target_sizes
 from tests.llm.samples import frame, odd_documents
@@ -95,3 +96,11 @@ def test_packing_odd_documents(spark):
     assert sum(r.n_words for r in packed) == sum(len((r[1] or "").encode().split()) for r in odd_documents())
     assert sum(r.bin_id is None for r in packed) == 4
     assert pack_documents(frame(spark, [])).count() == 0
+
+
+def test_near_copies_are_in_different_sequences(spark, tables_dir):
+    """Texts made up for the test, with one word changed."""
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words[:-1] + [f"end{i}"]), None, f"s{i}", None, None, None, None) for i in range(3)]
+    frame(spark, rows).write.parquet(f"{tables_dir}/documents.parquet")
+    assert len({r.bin_id for r in document_packing(spark, tables_dir).collect()}) == 3
