@@ -18,12 +18,16 @@ from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import plan_mix
 from panelwright.llm.text_statistics import RATIOS
 from panelwright.llm.token_counts import count_tokens
+from panelwright.llm.token_files import write_token_files
 from panelwright.llm.web_archive import page_records, register_warc
 from panelwright.session import work_folder
 from panelwright.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+ID_TOKENIZER = "byte_bpe_50k.json"
+#: Follows each document in the token files.
+END_ID = 2
 LIKELY_GOOD = 0.3
 
 
@@ -67,6 +71,16 @@ def document_token_counts(spark: SparkSession, tables: str, tokenizers: str | No
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_token_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as packed files, and list the documents as read back."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], ID_TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    folder = work_folder(spark, "token_files")
+    write_token_files(read_table(spark, tables, "documents"), definition, END_ID, folder)
+    docs = spark.read.format("token_ids").load(folder)
+    return docs.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def document_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class of near-duplicates, named by its smallest doc_id."""
     return near_duplicate_classes(read_table(spark, tables, "documents")).select("doc_id", "class_id")

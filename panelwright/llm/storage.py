@@ -5,12 +5,18 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.session import work_folder
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a folder's address names, and the folder's path in it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` as Parquet under the checkpoint folder and read it back.
 
