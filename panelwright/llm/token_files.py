@@ -30,7 +30,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 
 from panelwright.llm.packed_integers import BLOCK, pack, unpack
 from panelwright.llm.storage import file_system
-from panelwright.llm.tokenized_texts import TextEncoder
+from panelwright.llm.tokenized_texts import shared_encoder
 
 SCHEMA = "doc_id long, start long, ids binary"
 MAGIC = b"TOKENS01"
@@ -39,7 +39,7 @@ TAIL = struct.Struct("<qq8s")
 #: Ids packed or unpacked at a time.
 AT_ONCE = 1024 * BLOCK
 #: Bytes of text encoded at a time.
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 6 << 20
 
 
 @dataclass
@@ -201,7 +201,7 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        encoder = TextEncoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().cumsum()
             at = 0

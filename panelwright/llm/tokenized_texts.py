@@ -8,6 +8,7 @@ array operations, and only pieces that the worker has not met yet reach the toke
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Ids that a worker keeps; it starts anew beyond that.
-CACHED_IDS = 24_000_000
+#: Pieces that a worker keeps, at about 200 bytes each; it starts anew beyond that.
+CACHED_PIECES = 1_200_000
 #: Pieces handed to the tokenizer at a time.
 ENCODED_AT_ONCE = 10_000
 
@@ -90,7 +91,7 @@ class TextEncoder:
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if self.used > CACHED_IDS:
+        if len(self.known) > CACHED_PIECES:
             self._forget()
         place = np.array([self.known.get(x, -1) for x in distinct], np.int64)
         new = np.flatnonzero(place < 0)
@@ -103,3 +104,9 @@ class TextEncoder:
         ids = self.ids[np.repeat(begin - before[:-1], count) + np.arange(before[-1])]
         first = np.searchsorted(starts, bounds)
         return ids, np.diff(before[first])
+
+
+@lru_cache(1)
+def shared_encoder(definition: str) -> TextEncoder:
+    """The encoder that all tasks of a worker process use one after the other."""
+    return TextEncoder(definition)
