@@ -16,10 +16,12 @@ from panelwright.llm.quality_rules import BASE_FAILED, apply_quality_rules
 from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import plan_mix
+from panelwright.llm.storage import stored
 from panelwright.llm.text_statistics import RATIOS
 from panelwright.llm.token_counts import count_tokens
 from panelwright.llm.token_files import write_token_files
 from panelwright.llm.web_archive import page_records, register_warc
+from panelwright.llm.words import word_count
 from panelwright.session import work_folder
 from panelwright.sources.tables import read_table
 
@@ -46,11 +48,11 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     page_records(read_table(spark, tables, "pages")).write.format("warc").mode("append").save(folder)
     records = spark.read.format("warc").load(folder)
     number = lambda c: F.regexp_extract(c, r"(\d+|-\d+)$", 1).try_cast("long")
-    stored = F.col("record_type") == "response"
+    whole = F.col("record_type") == "response"
     return records.select(
         number("record_id").alias("page_id"),
-        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
-        F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(whole, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
 
 
@@ -100,8 +102,9 @@ def document_domain_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, tables: str) -> DataFrame:
     """Training sequences of 2,048 words filled with all documents, near-duplicates in different ones."""
-    classed = near_duplicate_classes(read_table(spark, tables, "documents"), ["doc_id", "text", "source"])
-    return pack_documents(classed, cluster="class_key")
+    docs = read_table(spark, tables, "documents").withColumn("size", word_count(F.col("text")))
+    classed = stored(near_duplicate_classes(docs, ["doc_id", "source", "size"]), "classed_documents")
+    return pack_documents(classed, cluster="class_key", size="size")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.words import WORD_PATTERN
+from panelwright.llm.words import word_count
 
 CAPACITY = 2048
 PER_SOURCE = 4
@@ -71,21 +71,22 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, p
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE,
-                   cluster: str | None = None, order: str | None = None) -> DataFrame:
+                   cluster: str | None = None, order: str | None = None, size: str | None = None) -> DataFrame:
     """One row per piece of a document: where it comes from and where it goes.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start_word``, ``n_words``, ``bin_id`` and
-    ``place`` in the bin.  Sizes are words.  ``cluster`` names a column of duplicate
+    ``place`` in the bin.  Sizes are words; ``size`` names a column that has them, in which case
+    ``text`` is only read if there is no ``cluster``.  ``cluster`` names a column of duplicate
     classes; by default equal texts are duplicates of each other.  ``order`` names a column that
     numbers the documents from 0 in the order of training; sequences are then trained on by
     ``bin_id``.  A document without words has one row with a null bin.  Equal rows count
     as different documents.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = lambda: F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-        (F.xxhash64(text) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
-        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
+        (F.xxhash64(text()) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
+        (word_count(text()) if size is None else F.col(size)).cast("long").alias("size"),
         (F.lit(0) if order is None else F.col(order)).cast("long").alias("turn"))
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

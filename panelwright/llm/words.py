@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 SPACES = b" \t\n\x0b\x0c\r"
 #: The same words as a pattern for Spark's regular expressions.
@@ -114,6 +117,22 @@ def find_words(texts: list[bytes]) -> Words:
     return Words(data, begin, end, _hash_spans(data, begin, end), np.searchsorted(begin, starts), starts)
 
 
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """The number of words of each text, as a column; a null text has none."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(texts) or bounds[0] == bounds[-1]:
+        return pa.array(np.zeros(len(texts), np.int64))
+    visible = ~_IS_SPACE[np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]]
+    begins = visible.copy()
+    begins[1:] &= ~visible[:-1]
+    at = bounds - bounds[0]
+    inner = at[:-1][at[:-1] < len(visible)]
+    begins[inner] = visible[inner]  # a text begins anew after the one before it
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(begins), at)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut record batches into runs of rows with about ``size`` bytes of text each."""

@@ -1,11 +1,14 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright.llm.jobs import document_packing
 from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import mixed_documents, plan_mix, schedule_pieces, target_sizes
+from panelwright.llm.words import WORD_PATTERN, word_count
 from tests.llm.samples import frame, odd_documents
 
 
@@ -104,3 +107,8 @@ def test_near_copies_are_in_different_sequences(spark, tables_dir):
     rows = [(i, " ".join(words[:-1] + [f"end{i}"]), None, f"s{i}", None, None, None, None) for i in range(3)]
     frame(spark, rows).write.parquet(f"{tables_dir}/documents.parquet")
     assert len({r.bin_id for r in document_packing(spark, tables_dir).collect()}) == 3
+
+
+def test_words_are_counted_within_each_text(spark):
+    rows = frame(spark).select("text", word_count(F.col("text")).alias("n")).collect()
+    assert [r.n for r in rows] == [len(re.findall(WORD_PATTERN, r.text or "")) for r in rows]
