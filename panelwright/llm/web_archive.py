@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,21 +29,21 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     IsNotNull, StringStartsWith, WriterCommitMessage)
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from panelwright.llm.storage import file_system
+
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
           "refers_to string, payload_length long, payload binary")
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
            "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To"}
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PIECE = 1 << 16
+#: Bytes within which a record's own header ends.
+LONGEST_HEADER = 1 << 24
 
 
 def _line(value: str) -> str:
-    """A header value on one line."""
-    return value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
-
-
-def _value(line: str) -> str:
-    return line.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    """A header value on one line; nothing else in it changes."""
+    return value.replace("\r", "%0D").replace("\n", "%0A")
 
 
 def record_bytes(row: dict) -> bytes:
@@ -81,11 +81,13 @@ class _Member:
         self.ready += out
         return bool(data or out)
 
-    def until(self, mark: bytes) -> bytes:
-        while mark not in self.ready and self.more():
-            pass
-        found, at, self.ready = self.ready.partition(mark)
-        return found if at else b""
+    def until(self, mark: bytes, within: int = LONGEST_HEADER) -> bytes | None:
+        """The bytes before ``mark``, which are taken; nothing is taken if it is not within so many bytes."""
+        while (at := self.ready.find(mark, 0, within)) < 0:
+            if len(self.ready) >= within or not self.more():
+                return None
+        found, self.ready = self.ready[:at], self.ready[at + len(mark):]
+        return found
 
     def take(self, n: int) -> bytes:
         parts, have = [self.ready], len(self.ready)
@@ -118,12 +120,13 @@ class _Plain:
     def __init__(self, file):
         self.file, self.start, self.size = file, file.tell(), 0
 
-    def until(self, mark: bytes) -> bytes:
+    def until(self, mark: bytes, within: int = LONGEST_HEADER) -> bytes | None:
         data, start = b"", self.file.tell()
         while mark not in data:
-            piece = self.file.read(4096)
+            piece = self.file.read(min(4096, within - len(data)))
             if not piece:
-                return b""
+                self.file.seek(start)
+                return None
             data += piece
         found = data.partition(mark)[0]
         self.file.seek(start + len(found) + len(mark))
@@ -163,17 +166,21 @@ def _fields(lines: bytes) -> dict[str, str]:
 def read_records(file, wanted, with_payload: bool) -> Iterator[dict]:
     """Rows of an open archive whose header columns satisfy ``wanted``."""
     while (record := _open_record(file)) is not None:
-        head = _fields(record.until(b"\r\n\r\n"))
+        lines = record.until(b"\r\n\r\n")
+        if lines is None:
+            raise EOFError("archive ends inside a record's header")
+        head = _fields(lines)
         size = int(head.get("content-length", 0))
         if isinstance(record, _Plain):
             record.size = file.tell() - record.start + size + 4
-        row = {column: _value(head[name.lower()]) if name.lower() in head else None for column, name in HEADERS.items()}
+        row = {column: head.get(name.lower()) for column, name in HEADERS.items()}
         if wanted(row):
             row["payload_length"] = size
             if head.get("content-type", "").startswith("application/http"):
-                http = record.until(b"\r\n\r\n")
-                size -= len(http) + 4
-                row["payload_length"] = int(_fields(http).get("content-length", size))
+                http = record.until(b"\r\n\r\n", size)
+                if http is not None:  # without an empty line, the whole block is the payload
+                    size -= len(http) + 4
+                    row["payload_length"] = int(_fields(http).get("content-length", size))
             if with_payload:
                 row["payload"] = record.take(size)
             yield row
@@ -206,16 +213,16 @@ class WarcReader(DataSourceReader):
         return True
 
     def partitions(self):
-        system, path = fs.FileSystem.from_uri(self.path)
+        system, path = file_system(self.path)
         info = system.get_file_info(path)
-        found = [info] if info.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
+        found = [info] if info.is_file else system.get_file_info(FileSelector(path, recursive=True))
         hidden = lambda x: x.path[len(path):].lstrip("/").startswith(("_", "."))
         return [_File(x.path) for x in found if x.is_file and x.size and not hidden(x)] or [_File("")]
 
     def read(self, partition):
         if not partition.path:
             return
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = file_system(self.path)
         names, target = self.schema.names, to_arrow_schema(self.schema)
         rows, size = [], 0
         with system.open_input_file(partition.path) as raw, io.BufferedReader(raw, PIECE) as file:
@@ -241,7 +248,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator):
-        system, path = fs.FileSystem.from_uri(self.path)
+        system, path = file_system(self.path)
         system.create_dir(f"{path}/_attempts", recursive=True)
         name = f"{path}/_attempts/{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(name, compression=None) as out:
@@ -251,7 +258,7 @@ class WarcWriter(DataSourceArrowWriter):
         return _Written(name)
 
     def commit(self, messages):
-        system, _ = fs.FileSystem.from_uri(self.path)
+        system, _ = file_system(self.path)
         for message in messages:
             if message is not None:
                 system.move(message.path, message.path.replace("/_attempts/", "/"))
