@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from panelwright.plans import archives, audit, enrolment, maintenance, reconcile, reports
+from panelwright.plans import archives, audit, enrolment, maintenance, reconcile, release, reports
 from panelwright.session import build_session
 
-JOB_MODULES = [enrolment, reports, reconcile, archives, maintenance, audit]
+JOB_MODULES = [enrolment, reports, reconcile, archives, maintenance, audit, release]
 
 
 def jobs() -> dict:

@@ -207,12 +207,18 @@ def county_name_conflicts(crosswalk: DataFrame) -> DataFrame:
             .filter(F.col("n_rows") >= 2))
 
 
-def dropped_workbook_rows(staged: DataFrame) -> DataFrame:
-    """Data rows the panel leaves out, with the reason."""
-    named = named_rows(staged)
+def dropped_workbook_rows(staged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Data rows the panel leaves out, with the first reason that applies.
+
+    ``staged`` has the rows of all listed workbooks, also of years that list several.
+    """
+    several = (manifest.groupBy("jurisdiction", "school_year").agg(F.count(F.lit(1)).alias("n_listed"))
+               .filter("n_listed > 1"))
     reason = (F.when(F.col("name").isNull(), "no_name")
-              .when(dropped_name(F.col("name")), "pattern"))
-    return (named.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+              .when(dropped_name(F.col("name")), "pattern")
+              .when(F.col("n_listed").isNotNull(), "several_workbooks"))
+    return (named_rows(staged).join(several, ["jurisdiction", "school_year"], "left")
+            .withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("jurisdiction", "school_year", "source", "row_no", "name", "reason",
                     F.col("adm_tot").alias("adm_tot_raw")))
 

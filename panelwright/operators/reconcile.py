@@ -8,7 +8,7 @@ equi-joins on small per-county keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.text import round_half_even, signed_ratio
@@ -70,6 +70,34 @@ def unmatched_published_counties(panel: DataFrame, crosswalk: DataFrame,
                     "reason"))
 
 
+def _comparable(label) -> Column:
+    """A county name without differences in case, spacing or a word "county"."""
+    spaced = F.trim(F.regexp_replace(F.lower(label), r"(?U)\s+", " "))
+    return F.regexp_replace(spaced, "^(.*?) county", "$1")
+
+
+def county_label_suggestions(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """For each label without a county, the crosswalk counties at the smallest edit distance.
+
+    A jurisdiction has at most a hundred county codes, so its counties travel as one array to its
+    unmatched labels, and only the closest ones become rows.  A jurisdiction without a
+    crosswalk gives one row per label with nulls.
+    """
+    names = crosswalk.select("jurisdiction", "county", "county_id").distinct()
+    labels = (panel.select("jurisdiction", F.col("county").alias("label"), F.lower("county").alias("county"))
+              .join(names.select("jurisdiction", "county").distinct(), ["jurisdiction", "county"], "left_anti")
+              .groupBy("jurisdiction", "label").agg(F.count(F.lit(1)).alias("n_rows")))
+    known = names.groupBy("jurisdiction").agg(F.collect_list(
+        F.struct("county", "county_id", _comparable(F.col("county")).alias("name"))).alias("counties"))
+    label = _comparable(F.col("label"))
+    judged = F.transform("counties", lambda c: F.struct(
+        F.levenshtein(label, c["name"]).alias("distance"), c["county"].alias("county"), c["county_id"].alias("county_id")))
+    best = labels.join(known, "jurisdiction", "left").withColumn("judged", judged)
+    closest = F.filter("judged", lambda c: c["distance"] == F.array_min(F.transform("judged", lambda x: x["distance"])))
+    return (best.select("jurisdiction", "label", "n_rows", F.explode_outer(closest).alias("found"))
+            .select("jurisdiction", "label", "n_rows", "found.county", "found.county_id", "found.distance"))
+
+
 def reconciliation_summary_by_year(reconciliation: DataFrame) -> DataFrame:
     pct = F.col("pct_diff")
     finite = pct.isNotNull() & ~F.isnan(pct) & (F.abs(pct) != F.lit(float("inf")))

@@ -25,7 +25,8 @@ class EnrolmentInputs:
         self.rows = t.workbook_rows()
         self.manifest = t.workbook_manifest()
         self.rules = t.system_rules()
-        self._t = t
+        # Read once, so that all results of one run come from the same files.
+        self._ledger = t.adm_ledger()
         self._system_rows: DataFrame | None = None
         self.jurisdictions = jurisdictions
         if jurisdictions is not None:
@@ -34,7 +35,7 @@ class EnrolmentInputs:
             self.rows = self.rows.join(self.manifest.select("source"), "source", "left_semi")
 
     def ledger(self) -> DataFrame:
-        led = self._t.adm_ledger()
+        led = self._ledger
         if self.jurisdictions is not None:
             led = led.filter(F.col("jurisdiction").isin(*self.jurisdictions))
         return led
@@ -203,7 +204,9 @@ def workbook_year_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropped_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows the panel drops, with the reason."""
-    return enrolment.dropped_workbook_rows(EnrolmentInputs(spark, tables_dir).staged())
+    e = EnrolmentInputs(spark, tables_dir)
+    return enrolment.dropped_workbook_rows(
+        workbooks.staged_rows(e.rows, e.manifest, skip_ambiguous=False), e.manifest)
 
 
 def workbook_value_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.operators import reconcile
+from panelwright.operators import capacity_models, reconcile
 from panelwright.plans.enrolment import EnrolmentInputs
 from panelwright.plans.reports import ReportInputs
 
@@ -60,3 +60,15 @@ def reconciliation_summary_by_year(spark: SparkSession, tables_dir: str) -> Data
     """Agreement between published and recomputed ADM per report."""
     return reconcile.reconciliation_summary_by_year(
         ReconcileInputs(spark, tables_dir).reconciliation())
+
+
+def county_label_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crosswalk counties closest to each published label that matches none."""
+    r = ReconcileInputs(spark, tables_dir)
+    return reconcile.county_label_suggestions(r.reports.panel(), r.enrolment.crosswalk())
+
+
+def restated_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of modelled capacity as published and with recomputed membership."""
+    r = ReconcileInputs(spark, tables_dir)
+    return capacity_models.restated_capacity(r.reports.panel(), r.enrolment.crosswalk(), r.enrolment.county_adm())

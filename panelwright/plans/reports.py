@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators import regression, reports
+from panelwright.operators import capacity_models, regression, reports
 from panelwright.sources.tables import Tables
 
 
@@ -169,6 +169,20 @@ def regression_input_completeness(spark: SparkSession, tables_dir: str) -> DataF
     return regression.input_completeness(ReportInputs(spark, tables_dir).panel())
 
 
+def capacity_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly changes in modelled capacity, split into new data and new formula."""
+    return capacity_models.capacity_change_drivers(ReportInputs(spark, tables_dir).panel())
+
+
+def formula_change_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F test of each yearly formula against the one of the year before."""
+    return capacity_models.formula_change_test(ReportInputs(spark, tables_dir).panel())
+
+
+def pooled_capacity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One formula over all jurisdictions and years, with levels per county and per yearly report."""
+    return capacity_models.pooled_capacity_model(ReportInputs(spark, tables_dir).panel())
+
 
 PANEL_EXPORT_COLUMNS = ["jurisdiction", "county", *reports.MEASURES, "fy"]
 

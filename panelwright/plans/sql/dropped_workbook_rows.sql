@@ -1,68 +1,24 @@
 -- Reference SQL (DuckDB) for dropped_workbook_rows: the same result stated as one query.
-WITH -- Enrolment panel chain over workbook_rows, workbook_manifest, system_rules (DuckDB).
-latest AS (
+WITH latest AS (
     SELECT source, max(loaded_at) AS loaded_at FROM workbook_rows GROUP BY source
 ),
-current_rows AS (
-    SELECT DISTINCT ON (w.source, w.row_no) w.source, w.row_no, w.cells
-    FROM workbook_rows w JOIN latest l ON w.source = l.source AND w.loaded_at = l.loaded_at
-),
-single_source AS (
-    SELECT source, jurisdiction, school_year FROM workbook_manifest
-    WHERE (jurisdiction, school_year) IN (
-        SELECT jurisdiction, school_year FROM workbook_manifest
-        GROUP BY jurisdiction, school_year HAVING count(*) = 1)
-),
-staged AS (
-    SELECT m.jurisdiction, m.school_year, r.source, r.row_no, len(r.cells) AS width, r.cells
-    FROM current_rows r JOIN single_source m ON r.source = m.source
-    WHERE r.row_no >= 5 AND len(r.cells) IN (16, 17)
+listed AS (
+    SELECT source, jurisdiction, school_year,
+        count(*) OVER (PARTITION BY jurisdiction, school_year) AS n_sources
+    FROM workbook_manifest
 ),
 named AS (
-    SELECT jurisdiction, school_year, source, row_no,
-        CASE WHEN width = 17 THEN nullif(regexp_replace(cells[1], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') END AS raw_id,
-        lower(nullif(regexp_replace(cells[width - 15], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '')) AS name,
-        nullif(regexp_replace(cells[width - 14 + 0], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_k, nullif(regexp_replace(cells[width - 14 + 1], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_1st, nullif(regexp_replace(cells[width - 14 + 2], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_2nd, nullif(regexp_replace(cells[width - 14 + 3], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_3rd, nullif(regexp_replace(cells[width - 14 + 4], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_4th, nullif(regexp_replace(cells[width - 14 + 5], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_5th, nullif(regexp_replace(cells[width - 14 + 6], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_6th, nullif(regexp_replace(cells[width - 14 + 7], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_7th, nullif(regexp_replace(cells[width - 14 + 8], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_8th, nullif(regexp_replace(cells[width - 14 + 9], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_9th, nullif(regexp_replace(cells[width - 14 + 10], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_10th, nullif(regexp_replace(cells[width - 14 + 11], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_11th, nullif(regexp_replace(cells[width - 14 + 12], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_12th, nullif(regexp_replace(cells[width - 14 + 13], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_special, nullif(regexp_replace(cells[width - 14 + 14], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_tot
-    FROM staged
-),
-forced AS (
-    SELECT jurisdiction, match AS name, min(target) AS forced_id
-    FROM system_rules WHERE kind = 'id_for_name' GROUP BY jurisdiction, match
-),
-base AS (
-    SELECT n.jurisdiction, n.school_year, n.source, n.row_no,
-        coalesce(f.forced_id,
-                 CASE WHEN length(n.raw_id) < 3 THEN lpad(n.raw_id, 3, '0') ELSE n.raw_id END) AS id,
-        n.name,
-        CASE WHEN regexp_full_match(n.adm_k, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_k AS DOUBLE) END AS adm_k, CASE WHEN regexp_full_match(n.adm_1st, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_1st AS DOUBLE) END AS adm_1st, CASE WHEN regexp_full_match(n.adm_2nd, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_2nd AS DOUBLE) END AS adm_2nd, CASE WHEN regexp_full_match(n.adm_3rd, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_3rd AS DOUBLE) END AS adm_3rd, CASE WHEN regexp_full_match(n.adm_4th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_4th AS DOUBLE) END AS adm_4th, CASE WHEN regexp_full_match(n.adm_5th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_5th AS DOUBLE) END AS adm_5th, CASE WHEN regexp_full_match(n.adm_6th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_6th AS DOUBLE) END AS adm_6th, CASE WHEN regexp_full_match(n.adm_7th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_7th AS DOUBLE) END AS adm_7th, CASE WHEN regexp_full_match(n.adm_8th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_8th AS DOUBLE) END AS adm_8th, CASE WHEN regexp_full_match(n.adm_9th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_9th AS DOUBLE) END AS adm_9th, CASE WHEN regexp_full_match(n.adm_10th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_10th AS DOUBLE) END AS adm_10th, CASE WHEN regexp_full_match(n.adm_11th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_11th AS DOUBLE) END AS adm_11th, CASE WHEN regexp_full_match(n.adm_12th, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_12th AS DOUBLE) END AS adm_12th, CASE WHEN regexp_full_match(n.adm_special, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_special AS DOUBLE) END AS adm_special, CASE WHEN regexp_full_match(n.adm_tot, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(n.adm_tot AS DOUBLE) END AS adm_tot
-    FROM named n LEFT JOIN forced f ON n.jurisdiction = f.jurisdiction AND n.name = f.name
-    WHERE n.name IS NOT NULL AND NOT contains(n.name, 'grand total')
-      AND NOT contains(n.name, 'special school district')
-      AND NOT contains(n.name, 'average daily membership')
-),
-systems AS (
-    SELECT jurisdiction, name, id, count(DISTINCT school_year) AS n_years
-    FROM base WHERE id IS NOT NULL GROUP BY jurisdiction, name, id
-),
-panel AS (
-    SELECT jurisdiction, school_year, source, row_no, id, name, substr(id, 1, 2) AS county_id,
-        adm_k, adm_1st, adm_2nd, adm_3rd, adm_4th, adm_5th, adm_6th, adm_7th, adm_8th, adm_9th, adm_10th, adm_11th, adm_12th, adm_special, adm_tot
-    FROM base WHERE id IS NOT NULL
-    UNION ALL
-    SELECT b.jurisdiction, b.school_year, b.source, b.row_no, s.id, b.name,
-        substr(s.id, 1, 2) AS county_id, b.adm_k, b.adm_1st, b.adm_2nd, b.adm_3rd, b.adm_4th, b.adm_5th, b.adm_6th, b.adm_7th, b.adm_8th, b.adm_9th, b.adm_10th, b.adm_11th, b.adm_12th, b.adm_special, b.adm_tot
-    FROM base b LEFT JOIN systems s ON b.jurisdiction = s.jurisdiction AND b.name = s.name
-    WHERE b.id IS NULL
-),
-crosswalk AS (
-    SELECT jurisdiction, regexp_replace(name, ' county', '') AS county,
-        substr(id, 1, 2) AS county_id
-    FROM (SELECT jurisdiction, name, id FROM systems WHERE id LIKE '%0'
-          UNION ALL
-          SELECT jurisdiction, match, target FROM system_rules WHERE kind = 'crosswalk_row')
+    SELECT DISTINCT m.jurisdiction, m.school_year, w.source, w.row_no, m.n_sources,
+        lower(nullif(regexp_replace(w.cells[len(w.cells) - 15], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '')) AS name,
+        nullif(regexp_replace(w.cells[len(w.cells)], '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g'), '') AS adm_tot_raw
+    FROM workbook_rows w JOIN latest USING (source, loaded_at) JOIN listed m USING (source)
+    WHERE w.row_no >= 5 AND len(w.cells) IN (16, 17)
+),
+judged AS (
+    SELECT *, CASE WHEN name IS NULL THEN 'no_name'
+        WHEN contains(name, 'grand total') OR contains(name, 'special school district')
+            OR contains(name, 'average daily membership') THEN 'pattern'
+        WHEN n_sources > 1 THEN 'several_workbooks' END AS reason
+    FROM named
 )
-SELECT jurisdiction, school_year, source, row_no, name,
-    CASE WHEN name IS NULL THEN 'no_name' ELSE 'pattern' END AS reason, adm_tot AS adm_tot_raw
-FROM named
-WHERE name IS NULL OR contains(name, 'grand total') OR contains(name, 'special school district')
-   OR contains(name, 'average daily membership')
+SELECT jurisdiction, school_year, source, row_no, name, reason, adm_tot_raw FROM judged WHERE reason IS NOT NULL

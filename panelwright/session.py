@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/panelwright/{job}/{uuid.uuid4().hex}"
+
+
+def state_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """The folder in which ``job`` keeps its tables for the input folder ``inputs``, in every run.
+
+    It lies under ``spark.checkpoint.dir``, or under the context's checkpoint folder if only that is set.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/panelwright/{job}/{hashlib.sha256(inputs.rstrip('/').encode()).hexdigest()[:16]}"
