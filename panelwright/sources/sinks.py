@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelwright.session import work_folder
+
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (),
               null_value: str = "NA") -> None:
@@ -28,6 +30,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str,
             .csv(path))
 
 
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new work folder and read back, so that what uses it several times computes it once."""
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 replace_partitions: bool = False) -> None:
     """Write Parquet; with ``replace_partitions`` only the partitions present are replaced."""

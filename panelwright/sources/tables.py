@@ -17,6 +17,7 @@ REPORT_MANIFEST = "report_manifest"
 ADM_LEDGER = "adm_ledger"
 SYSTEM_RULES = "system_rules"
 EDU_ARCHIVES = "edu_archives"
+REPORT_FILES = "report_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,3 +66,5 @@ class Tables:
     def edu_archives(self) -> DataFrame:
         return self.read(EDU_ARCHIVES)
 
+    def report_files(self) -> DataFrame:
+        return self.read(REPORT_FILES)
