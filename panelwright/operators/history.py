@@ -86,6 +86,14 @@ def current_spans(deliveries: DataFrame, times: DataFrame) -> DataFrame:
             .select("source", "loaded_at", SNAPSHOT))
 
 
+def snapshot_pairs(typed: DataFrame, spans: DataFrame) -> DataFrame:
+    """(jurisdiction, as_of, name, id): the systems printed with an id in the deliveries current at each snapshot."""
+    return (typed.filter(F.col("id").isNotNull())
+            .select("jurisdiction", "source", "loaded_at", "name", "id").distinct()
+            .join(spans, ["source", "loaded_at"])
+            .select("jurisdiction", SNAPSHOT, "name", "id").distinct())
+
+
 def snapshot_sums(typed: DataFrame, deliveries: DataFrame, times: DataFrame, rules: DataFrame,
                   adm_ledger: DataFrame) -> DataFrame:
     """(jurisdiction, county_id, school_year, as_of, adm): county sums at every snapshot."""
@@ -101,9 +109,7 @@ def snapshot_sums(typed: DataFrame, deliveries: DataFrame, times: DataFrame, rul
 
     per_delivery = county_totals(with_id, ["source", "loaded_at"]) \
         .join(spans, ["source", "loaded_at"]).select(*KEY, SNAPSHOT, "part")
-    pairs = (with_id.select("jurisdiction", "source", "loaded_at", "name", "id").distinct()
-             .join(spans, ["source", "loaded_at"])
-             .select("jurisdiction", SNAPSHOT, "name", "id").distinct())
+    pairs = snapshot_pairs(typed, spans)
     filled = (idless.drop("id").join(spans, ["source", "loaded_at"])
               .join(pairs, ["jurisdiction", SNAPSHOT, "name"]))
     backfilled = county_totals(filled, [SNAPSHOT])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.operators import capacity_models, reconcile
+from panelwright.operators import capacity_models, discrepancies, enrolment, reconcile
+from panelwright.operators.county import sum_by_county_year
 from panelwright.plans.enrolment import EnrolmentInputs
 from panelwright.plans.reports import ReportInputs
+from panelwright.sources.sinks import kept
 
 
 class ReconcileInputs:
@@ -72,3 +74,21 @@ def restated_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares of modelled capacity as published and with recomputed membership."""
     r = ReconcileInputs(spark, tables_dir)
     return capacity_models.restated_capacity(r.reports.panel(), r.enrolment.crosswalk(), r.enrolment.county_adm())
+
+
+def report_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state of the workbook deliveries that each published report rests on."""
+    r = ReconcileInputs(spark, tables_dir)
+    e = r.enrolment
+    return discrepancies.report_vintage(r.reports.panel(), *discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger()))
+
+
+def discrepancy_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possible causes of each difference between published and recomputed membership."""
+    r = ReconcileInputs(spark, tables_dir)
+    e = r.enrolment
+    # The system rows and the differences feed several parts of the answer.
+    adjusted, cases = kept(e.adjusted(), "adjusted_rows"), kept(r.reconciliation(), "reconciliation")
+    means, _ = discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger())
+    backfilled = enrolment.backfill_report(e.system_rows(), enrolment.system_pairs(e.system_rows()))
+    return discrepancies.discrepancy_causes(cases, means, sum_by_county_year(adjusted), adjusted, backfilled, e.ledger())
