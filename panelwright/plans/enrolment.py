@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.text import code_prefix
 
 from panelwright.operators import county, enrolment, ledger, workbooks
+from panelwright.sources.sinks import kept
 from panelwright.sources.tables import Tables
 
 
@@ -49,6 +50,10 @@ class EnrolmentInputs:
             self._system_rows = enrolment.system_rows(self.staged(), self.rules)
         return self._system_rows
 
+    def store(self) -> None:
+        """Write the rows shared by all results once, which also keeps the results' plans short."""
+        self._system_rows = kept(self.system_rows(), "system_rows")
+
     def __enter__(self) -> EnrolmentInputs:
         """Keep the rows shared by several outputs until the block ends."""
         self.system_rows().persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,6 +17,11 @@ class ReconcileInputs:
         self.enrolment = EnrolmentInputs(spark, tables_dir, jurisdictions)
         self.reports = ReportInputs(spark, tables_dir, jurisdictions)
 
+    def store(self) -> None:
+        """Write what all results share once."""
+        self.enrolment.store()
+        self.reports.store()
+
     def __enter__(self) -> ReconcileInputs:
         self.enrolment.__enter__()
         self.reports.__enter__()
@@ -87,8 +92,9 @@ def discrepancy_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possible causes of each difference between published and recomputed membership."""
     r = ReconcileInputs(spark, tables_dir)
     e = r.enrolment
-    # The system rows and the differences feed several parts of the answer.
+    r.store()
+    # These feed several parts of the answer.
     adjusted, cases = kept(e.adjusted(), "adjusted_rows"), kept(r.reconciliation(), "reconciliation")
-    means, _ = discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger())
+    means = kept(discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger())[0], "membership_over_time")
     backfilled = enrolment.backfill_report(e.system_rows(), enrolment.system_pairs(e.system_rows()))
     return discrepancies.discrepancy_causes(cases, means, sum_by_county_year(adjusted), adjusted, backfilled, e.ledger())

@@ -59,8 +59,9 @@ def current_release(spark: SparkSession, root: str) -> str | None:
 
 def publish_audit(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Publish all audit tables under ``root`` and list them with their rows and jurisdictions."""
-    with ReconcileInputs(spark, tables_dir) as inputs:
-        publish_release(root, audit_tables(inputs))
+    inputs = ReconcileInputs(spark, tables_dir)
+    inputs.store()
+    publish_release(root, audit_tables(inputs))
     folder = current_release(spark, root)
     counts = [spark.read.parquet(f"{folder}/{name}").agg(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct("jurisdiction").alias("n_jurisdictions"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import capacity_models, regression, reports
+from panelwright.sources.sinks import kept
 from panelwright.sources.tables import Tables
 
 
@@ -31,6 +32,10 @@ class ReportInputs:
             self._scan = reports.report_page_scan(listed, self.manifest)
         return self._scan
 
+    def store(self) -> None:
+        """Write the scan shared by all results once."""
+        self._scan = kept(self.scan(), "report_scan")
+
     def __enter__(self) -> ReportInputs:
         """Keep the scan shared by several outputs until the block ends."""
         self.scan().persist(StorageLevel.MEMORY_AND_DISK)
