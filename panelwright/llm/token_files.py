@@ -37,9 +37,9 @@ MAGIC = b"TOKENS01"
 #: The end of a file: lengths of the blocks' and the documents' part of the index, and MAGIC.
 TAIL = struct.Struct("<qq8s")
 #: Ids packed or unpacked at a time.
-AT_ONCE = 1024 * BLOCK
+AT_ONCE = 256 * BLOCK
 #: Bytes of text encoded at a time.
-TEXT_AT_ONCE = 6 << 20
+TEXT_AT_ONCE = 4 << 20
 
 
 @dataclass

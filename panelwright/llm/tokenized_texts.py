@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces that a worker keeps, at about 200 bytes each; it starts anew beyond that.
-CACHED_PIECES = 1_200_000
+CACHED_PIECES = 350_000
 #: Pieces handed to the tokenizer at a time.
 ENCODED_AT_ONCE = 10_000
 
