@@ -1,8 +1,7 @@
 """The full audit run: panel, yearly fits, recomputed ADM and reconciliation.
 
 Jurisdictions are processed in chunks.  Each chunk's results are written to
-``<out>/<table>`` partitioned by jurisdiction, replacing the chosen
-jurisdictions' rows only.  A log of finished jurisdictions and the state of
+``<out>/<table>``, replacing the chosen jurisdictions' rows only.  A log of finished jurisdictions and the state of
 their inputs (``<out>/_log``) lets a stopped run resume after the last finished
 chunk; a jurisdiction whose inputs have changed since is audited again.
 """
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import reconcile, regression, reports
 from panelwright.plans.reconcile import ReconcileInputs
-from panelwright.session import checkpoint_root, work_folder
+from panelwright.session import checkpoint_root, state_folder
 from panelwright.sources.tables import Tables
-from panelwright.streaming.tables import path_exists, read_jurisdictions, replace_jurisdictions
+from panelwright.streaming.tables import current_rows, path_exists, replace_jurisdictions
 
 # Result tables of the run and the summary column counting each one's rows.
 AUDIT_TABLES = {
@@ -100,23 +99,19 @@ def run_full_audit(spark: SparkSession, tables_dir: str, out_dir: str,
         audited = spark.createDataFrame([(j,) for j in chunk], "jurisdiction string")
         with ReconcileInputs(spark, tables_dir, chunk) as inputs:
             for name, df in _chunk_tables(inputs).items():
-                replace_jurisdictions(spark, f"{out_dir}/{name}", df, audited)
+                replace_jurisdictions(f"{out_dir}/{name}", df, audited)
         (audited.join(states, "jurisdiction", "left")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(f"{out_dir}/_log"))
     summary = spark.createDataFrame([(j,) for j in chosen], "jurisdiction string")
     for name, column in AUDIT_TABLES.items():
-        path = f"{out_dir}/{name}"
-        if not path_exists(spark, path):
-            summary = summary.withColumn(column, F.lit(0).cast("bigint"))
-            continue
-        counts = (read_jurisdictions(spark, path, "jurisdiction string").groupBy("jurisdiction")
-                  .agg(F.count(F.lit(1)).alias(column)))
+        counts = (current_rows(spark, f"{out_dir}/{name}", "jurisdiction string", "jurisdiction")
+                  .groupBy("jurisdiction").agg(F.count(F.lit(1)).alias(column)))
         summary = (summary.join(counts, "jurisdiction", "left")
                    .withColumn(column, F.coalesce(F.col(column), F.lit(0)).cast("bigint")))
     return summary.select("jurisdiction", *AUDIT_TABLES.values())
 
 
 def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit every jurisdiction of the manifests into a fresh folder; per-jurisdiction summary."""
-    return run_full_audit(spark, tables_dir, work_folder(spark, "full_audit_run"))
+    """Audit every jurisdiction of the manifests whose inputs changed since its last audit; per-jurisdiction summary."""
+    return run_full_audit(spark, tables_dir, state_folder(spark, "full_audit_run", tables_dir))

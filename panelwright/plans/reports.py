@@ -201,9 +201,9 @@ def export_panel_csv(panel: DataFrame, path: str) -> DataFrame:
 
 
 def panel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel written as CSV under the session's checkpoint folder; returns the rows."""
-    from panelwright.session import work_folder
-    path = work_folder(spark, "panel_csv_export")
+    """The panel written as CSV under the session's checkpoint folder, replacing the last export; returns the rows."""
+    from panelwright.session import state_folder
+    path = state_folder(spark, "panel_csv_export", tables_dir)
     return export_panel_csv(ReportInputs(spark, tables_dir).panel(), path)
 
 

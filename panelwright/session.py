@@ -63,3 +63,15 @@ def state_folder(spark: SparkSession, job: str, inputs: str) -> str:
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
     return f"{root.rstrip('/')}/panelwright/{job}/{hashlib.sha256(inputs.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Names what the input folder holds, for jobs that apply each stored delivery once.
+
+    Files added to a table's folder are further deliveries of the same input.  A table that is a
+    single file can only be replaced, which makes the input a new one.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    single = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files if f.isFile())
+    return hashlib.sha256("\n".join(single).encode()).hexdigest()[:16]

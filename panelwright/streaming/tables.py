@@ -1,29 +1,34 @@
-"""Persistent tables kept current by merging batches of deliveries.
-
-Without a transactional table format, a merge rewrites only the partitions a
-batch touches: the touched partitions are read, combined with the batch,
-materialised with a reliable checkpoint (so the write no longer reads the
-files it replaces) and written back with dynamic partition overwrite.  A small
-log under ``<table>/_log`` (ignored by Parquet readers because of its leading
-underscore) records what has been applied.  Every merge is idempotent:
-re-applying a batch, as a restarted job may, leaves the table unchanged.
+"""Stored tables whose rows are replaced by key, safely.
+
+Each change writes the new rows of some keys (workbooks, reports, jurisdictions) beside what
+the table holds and never touches a written file.  A table's folder has three parts:
+
+* ``rows/version=V``: the rows that change V wrote;
+* ``keys/version=V``: the keys whose rows it replaced, also those left without any, with what
+  is known about each (such as the load time of a workbook's delivery);
+* ``versions``: the changes that are complete, one small file each.
+
+A reader takes each key's rows of its latest complete change.  A run stopped half-way therefore
+loses nothing and shows nothing, and its repetition starts from the state before.  The cost of a
+change grows with the rows it brings, not with the table.  One job at a time may change a table.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from panelwright.operators.reports import ROW_KEY
 from panelwright.operators.workbooks import latest_deliveries
-from panelwright.session import checkpoint_root
 from panelwright.sources.sinks import write_table
 
 ROW_COLUMNS = ["source", "row_no", "cells", "loaded_at"]
-# Hash buckets of the current-rows table when no natural partition is given.
-SOURCE_BUCKETS = 32
+# What a table of deliveries knows about each workbook: the delivery held, its rows and their hash.
+DELIVERY_KEYS = "source string, loaded_at timestamp, n_rows bigint, content decimal(38,0)"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,103 +37,83 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def log_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_log"
+def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], StructType([*schema.fields]).add("version", LongType()))
+    return (spark.read.schema(StructType([*schema.fields]).add("version", LongType())).parquet(path)
+            .select(*schema.names, "version"))
 
 
-def source_bucket(n: int = SOURCE_BUCKETS):
-    return F.pmod(F.xxhash64("source"), F.lit(n)).cast("int")
+def replace_rows(table_path: str, rows: DataFrame, keys: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    """Replace all rows of ``keys`` (one row each) by ``rows``, which belong to these keys only."""
+    version = time.time_ns()
+    write_table(rows, f"{table_path}/rows/version={version}", partition_by)
+    write_table(keys, f"{table_path}/keys/version={version}")
+    # One file, which appears whole or not at all, makes the change visible.
+    (keys.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version")).coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/versions"))
 
 
-def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
-                     partition_col: str = "bucket") -> int:
-    """Merge workbook deliveries so each source keeps only its latest delivery.
-
-    ``batch`` holds workbook rows (``source, row_no, cells, loaded_at``) and
-    ``partition_col``.  Deliveries older than what the table holds lose to
-    it; rows of the delivery the table holds are added to it, so a delivery
-    split over several batches ends up whole, and replaying a batch changes
-    nothing.  The deliveries seen are appended to the log.  Returns the
-    number of (source, loaded_at) deliveries in the batch.
-    """
-    checkpoint_root(spark)
-    batch = batch.select(*ROW_COLUMNS, partition_col)
-    seen = batch.select("source", "loaded_at").distinct().checkpoint()
-    n_seen = seen.count()
-    if n_seen == 0:
-        return 0
-    incoming = latest_deliveries(batch)
-    if path_exists(spark, table_path):
-        touched = incoming.select(partition_col).distinct()
-        existing = (spark.read.schema(batch.schema).parquet(table_path)
-                    .select(*ROW_COLUMNS, partition_col)
-                    .join(touched, partition_col, "left_semi"))
-        incoming = latest_deliveries(existing.unionByName(incoming))
-    merged = incoming.checkpoint()
-    write_table(merged, table_path, [partition_col], replace_partitions=True)
-    (seen.withColumn("applied_at", F.current_timestamp())
-     .write.mode("append").parquet(log_path(table_path)))
-    return n_seen
-
-
-def replace_jurisdictions(spark: SparkSession, table_path: str, rows: DataFrame,
-                          touched: DataFrame) -> None:
-    """Replace all rows of the ``touched`` jurisdictions, also of those left without any.
-
-    A partition without new rows stays on disk, so rows carry the ``version`` of the
-    replacement that wrote them and the log keeps each jurisdiction's latest version.
-    """
-    version = F.lit(time.time_ns()).cast("bigint")
-    write_table(rows.withColumn("version", version), table_path, ["jurisdiction"],
-                replace_partitions=True)
-    (touched.select("jurisdiction").distinct().withColumn("version", version)
-     .write.mode("append").parquet(log_path(table_path)))
-
+def current_keys(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
+    """The table's keys, each as its latest complete change left it, with that ``version``.
 
-def read_jurisdictions(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Rows of each jurisdiction's latest version; ``schema`` is that of the rows."""
-    versioned = spark.createDataFrame([], schema).withColumn("version", F.lit(0).cast("bigint")).schema
-    latest = (spark.read.schema("jurisdiction string, version bigint").parquet(log_path(table_path))
-              .groupBy("jurisdiction").agg(F.max("version").alias("version")))
-    return (spark.read.schema(versioned).parquet(table_path)
-            .join(latest, ["jurisdiction", "version"], "left_semi").drop("version"))
+    ``schema`` starts with the key; further columns are what was stored about it.
+    """
+    if not path_exists(spark, f"{table_path}/versions"):
+        return _read(spark, f"{table_path}/versions", schema)
+    complete = spark.read.schema("version bigint").parquet(f"{table_path}/versions")
+    keys = _read(spark, f"{table_path}/keys", schema).join(complete, "version", "left_semi")
+    key, *known = [c for c in keys.columns if c != "version"]
+    latest = keys.groupBy(key).agg(F.max_by(F.struct(*known, "version"), "version").alias("latest"))
+    return latest.select(key, "latest.*")
 
 
-def read_current_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
+def current_rows(spark: SparkSession, table_path: str, schema: StructType | str, key: str) -> DataFrame:
+    """The table's rows; ``schema`` is theirs, ``key`` the column by which they are replaced."""
+    latest = current_keys(spark, table_path, f"{key} string").select(key, "version")
+    return _read(spark, f"{table_path}/rows", schema).join(latest, [key, "version"], "left_semi").drop("version")
 
 
-def merge_report_extracts(spark: SparkSession, table_path: str, panel_rows: DataFrame,
-                          processed: DataFrame, touched: DataFrame,
-                          version: int | None = None) -> None:
-    """Replace all panel rows of the processed report sources by their new rows.
+def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
+                     partition_by: Sequence[str] = ()) -> None:
+    """Merge workbook deliveries so that each source keeps only its latest delivery.
 
-    ``panel_rows`` are the new panel rows of the processed sources,
-    ``processed`` the processed sources (``source``), and ``touched`` the
-    (jurisdiction, fy) partitions they belong to.  Rows carry the ``version``
-    of the merge that wrote them; the log keeps each source's latest version,
-    so a source re-extracted with no rows at all also disappears on read.
-    """
-    checkpoint_root(spark)
-    version = version if version is not None else time.time_ns()
-    new = panel_rows.withColumn("version", F.lit(version).cast("bigint"))
-    if path_exists(spark, table_path):
-        existing = (spark.read.schema(new.schema).parquet(table_path).select(*new.columns)
-                    .join(touched, ["jurisdiction", "fy"], "left_semi")
-                    .join(processed, "source", "left_anti"))
-        new = existing.unionByName(new)
-    merged = new.dropDuplicates(ROW_KEY).checkpoint()
-    write_table(merged, table_path, ["jurisdiction", "fy"], replace_partitions=True)
-    (processed.select("source").distinct().withColumn("version", F.lit(version).cast("bigint"))
-     .write.mode("append").parquet(log_path(table_path)))
-
-
-def read_report_panel(spark: SparkSession, table_path: str, schema) -> DataFrame:
-    """Current panel rows: each source's rows of its latest logged version.
-
-    ``schema`` is the panel's schema with the ``version`` column.
+    ``batch`` holds workbook rows (``source, row_no, cells, loaded_at``) and the columns of
+    ``partition_by``.  Deliveries older than what the table holds, and those it holds already, are
+    ignored.  Further rows of the delivery it holds are added, so a delivery split over several
+    batches ends up whole.
     """
-    latest = (spark.read.parquet(log_path(table_path))
-              .groupBy("source").agg(F.max("version").alias("version")))
-    return (spark.read.schema(schema).parquet(table_path)
-            .join(latest, ["source", "version"], "left_semi").drop("version"))
+    incoming = latest_deliveries(batch.select(*ROW_COLUMNS, *partition_by))
+    content = F.sum(F.xxhash64("row_no", "cells").cast("decimal(38,0)")).cast("decimal(38,0)")
+    held = (current_keys(spark, table_path, DELIVERY_KEYS)
+            .select("source", F.struct("loaded_at", "n_rows", "content").alias("held")))
+    changed = (incoming.groupBy("source")
+               .agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("n_rows"), content.alias("content"))
+               .join(held, "source", "left")
+               .filter("held IS NULL OR loaded_at > held.loaded_at OR loaded_at = held.loaded_at "
+                       "AND NOT (n_rows <=> held.n_rows AND content <=> held.content)")
+               .withColumn("continued", F.coalesce(F.expr("loaded_at = held.loaded_at"), F.lit(False)))
+               .drop("held").checkpoint())
+    if changed.isEmpty():
+        return
+    rows = incoming.join(changed, "source", "left_semi")
+    continued = changed.filter("continued")
+    if not continued.isEmpty():
+        before = current_rows(spark, table_path, incoming.schema, "source").join(continued, "source", "left_semi")
+        rows = rows.unionByName(before).distinct()
+    # Rows and hash of a delivery that came in parts are left open: its parts may come again in other batches.
+    known = [F.when(~F.col("continued"), F.col(c)).alias(c) for c in ("n_rows", "content")]
+    replace_rows(table_path, rows, changed.select("source", "loaded_at", *known), partition_by)
+
+
+def replace_jurisdictions(table_path: str, rows: DataFrame, touched: DataFrame) -> None:
+    """Replace all rows of the ``touched`` jurisdictions, also of those left without any."""
+    replace_rows(table_path, rows, touched.select("jurisdiction").distinct(), ["jurisdiction"])
+
+
+def merge_report_extracts(table_path: str, panel_rows: DataFrame, processed: DataFrame) -> None:
+    """Replace all panel rows of the ``processed`` reports (``source``) by their new rows."""
+    replace_rows(table_path, panel_rows.dropDuplicates(ROW_KEY), processed.select("source").distinct(),
+                 ["jurisdiction", "fy"])

@@ -4,12 +4,12 @@
 merged into the current-rows table (latest delivery per workbook wins, see
 ``tables.merge_deliveries``), and the enrolment panel and the county
 three-year membership are recomputed for the jurisdictions the batch touched
-only, replacing their partitions.  A jurisdiction is the unit of
+only, replacing their rows.  A jurisdiction is the unit of
 recomputation because ids are backfilled across all its years.
 
 Exactly-once comes from the stream checkpoint plus idempotent merges: a
-micro-batch replayed after a failure re-applies the same deliveries, which
-changes nothing.  The result does not depend on how deliveries are split into
+micro-batch replayed after a failure finds its deliveries applied and
+recomputes the jurisdictions once more.  The result does not depend on how deliveries are split into
 micro-batches, nor on their order.
 """
 
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import county, enrolment, ledger, workbooks
+from panelwright.session import checkpoint_root
 from panelwright.sources.tables import WORKBOOK_ROWS, Tables, table_path
-from panelwright.streaming.tables import merge_deliveries, path_exists, read_jurisdictions, replace_jurisdictions
+from panelwright.streaming.tables import ROW_COLUMNS, current_rows, merge_deliveries, replace_jurisdictions
 
 PANEL_SCHEMA = ("jurisdiction string, school_year int, source string, row_no int, id string, "
                 "name string, county_id string, "
@@ -57,30 +58,32 @@ class WorkbookStreamJob:
         tagged = tagged.withColumn("jurisdiction", F.coalesce("jurisdiction", F.lit("_unlisted")))
         tagged.persist()
         try:
-            if merge_deliveries(self.spark, self.current_path, tagged, "jurisdiction") == 0:
-                return
+            merge_deliveries(self.spark, self.current_path, tagged, ["jurisdiction"])
             touched = (tagged.select("jurisdiction").distinct()
-                       .filter(F.col("jurisdiction") != "_unlisted"))
-            self._recompute(touched)
+                       .filter(F.col("jurisdiction") != "_unlisted").checkpoint())
+            if not touched.isEmpty():
+                self._recompute(touched)
         finally:
             tagged.unpersist()
 
     def _recompute(self, touched: DataFrame) -> None:
         rules = self.tables.system_rules()
-        current = (self.spark.read.parquet(self.current_path)
+        schema = self.tables.workbook_rows().select(*ROW_COLUMNS).schema.add("jurisdiction", "string")
+        current = (current_rows(self.spark, self.current_path, schema, "source")
                    .join(touched, "jurisdiction", "left_semi").drop("jurisdiction"))
         staged = workbooks.staged_rows(current, self.tables.workbook_manifest())
         panel = enrolment.enrolment_panel_from_staged(staged, rules).checkpoint()
-        replace_jurisdictions(self.spark, self.panel_path, panel, touched)
+        replace_jurisdictions(self.panel_path, panel, touched)
         systems = enrolment.system_pairs(enrolment.system_rows(staged, rules))
         crosswalk = enrolment.county_crosswalk(systems, rules)
         adjusted = ledger.apply_adjustments(enrolment.reassign_counties(panel, rules),
                                             self.tables.adm_ledger())
         means = county.trailing_mean(county.sum_by_county_year(adjusted))
-        replace_jurisdictions(self.spark, self.county_path, county.county_adm_3yr(means, crosswalk), touched)
+        replace_jurisdictions(self.county_path, county.county_adm_3yr(means, crosswalk), touched)
 
     def run(self) -> None:
         """Consume everything available, then stop (restartable from its checkpoint)."""
+        checkpoint_root(self.spark)
         schema = self.spark.read.parquet(self.source_path).schema
         reader = self.spark.readStream.schema(schema)
         if self.max_files is not None:
@@ -95,15 +98,11 @@ class WorkbookStreamJob:
         query.awaitTermination()
 
     def panel(self) -> DataFrame:
-        return self._read(self.panel_path, PANEL_SCHEMA).select(*enrolment.PANEL_COLUMNS)
+        panel = current_rows(self.spark, self.panel_path, PANEL_SCHEMA, "jurisdiction")
+        return panel.select(*enrolment.PANEL_COLUMNS)
 
     def county_adm(self) -> DataFrame:
-        return self._read(self.county_path, COUNTY_SCHEMA)
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return read_jurisdictions(self.spark, path, schema)
+        return current_rows(self.spark, self.county_path, COUNTY_SCHEMA, "jurisdiction")
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -17,3 +17,10 @@ def test_run_job(spark, tables_dir, tmp_path):
     out = str(tmp_path / "county_adm")
     main(["county_adm_3yr", "--tables", tables_dir, "--out", out, "--partition-by", "jurisdiction"])
     assert spark.read.parquet(out).count() == 9
+
+
+def test_run_job_that_writes_its_own_tables(spark, tables_dir, tmp_path):
+    worked_example(spark, tables_dir)
+    out = str(tmp_path / "written")
+    main(["write_county_adm_3yr", "--tables", tables_dir, "--out", out])
+    assert spark.read.parquet(f"{out}/county_adm_3yr").count() == 9

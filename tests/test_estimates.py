@@ -176,21 +176,24 @@ def test_fit_stats_match_numpy(spark, data_root, folder):
 
 def test_full_audit_counts_and_resume(spark, data_root, tmp_path):
     from panelwright.plans import audit, reconcile
+    from panelwright.streaming.tables import current_rows
+
+    def stored(name):
+        return current_rows(spark, f"{out}/{name}", "jurisdiction string", "jurisdiction")
 
     path = f"{data_root}/sf0.001"
     out = str(tmp_path / "audit")
     everyone = audit.all_jurisdictions(spark, path)
     first, second = everyone[:1], everyone[:2]
     audit.run_full_audit(spark, path, out, first).collect()
-    written = {name: spark.read.parquet(f"{out}/{name}").count()
-               for name in audit.AUDIT_TABLES}
+    written = {name: stored(name).count() for name in audit.AUDIT_TABLES}
     summary = {r.jurisdiction: r for r in audit.run_full_audit(spark, path, out, second).collect()}
     assert set(summary) == set(second)
     # The first jurisdiction was finished before, so the second run skipped it.
     log = spark.read.parquet(f"{out}/_log").groupBy("jurisdiction").count().collect()
     assert {r.jurisdiction: r["count"] for r in log} == {j: 1 for j in second}
     for name in audit.AUDIT_TABLES:
-        now = spark.read.parquet(f"{out}/{name}")
+        now = stored(name)
         assert now.filter(now.jurisdiction == first[0]).count() == written[name]
 
     def per_jurisdiction(df):

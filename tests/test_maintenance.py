@@ -1,6 +1,7 @@
 """Upserts, streaming intake and revision history agree with batch recomputation."""
 
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -38,8 +39,54 @@ def test_workbook_upsert_keeps_latest_delivery(spark, revised):
     cols = ["source", "row_no", "loaded_at"]
     assert rows_of(got, cols) == rows_of(want, cols)
     # applying everything again, in one batch, changes nothing
+    n_changes = spark.read.parquet(f"{path}/versions").count()
     again = maintenance.upsert_workbook_rows(spark, rows, path, batches=1)
     assert rows_of(again, cols) == rows_of(want, cols)
+    assert spark.read.parquet(f"{path}/versions").count() == n_changes
+
+
+DELIVERY = "source string, row_no int, cells array<string>, loaded_at timestamp"
+
+
+def delivery(spark, source, day, row_nos):
+    """Rows of one delivery, made up for the test."""
+    return spark.createDataFrame([(source, n, [f"{day}-{n}"], datetime(2020, 1, day)) for n in row_nos], DELIVERY)
+
+
+def held(spark, path):
+    return sorted((r.source, r.row_no, r.cells[0]) for r in T.current_rows(spark, path, DELIVERY, "source").collect())
+
+
+def test_deliveries_in_parts_late_and_shorter(spark):
+    path = fresh(spark)
+    T.merge_deliveries(spark, path, delivery(spark, "a", 2, [1, 2]).union(delivery(spark, "b", 1, [1])))
+    T.merge_deliveries(spark, path, delivery(spark, "a", 2, [2, 3]))         # the rest of the same delivery
+    T.merge_deliveries(spark, path, delivery(spark, "a", 1, [1, 2, 3, 4]))   # older than what is held
+    assert held(spark, path) == [("a", 1, "2-1"), ("a", 2, "2-2"), ("a", 3, "2-3"), ("b", 1, "1-1")]
+    T.merge_deliveries(spark, path, delivery(spark, "a", 3, [1]))
+    assert held(spark, path) == [("a", 1, "3-1"), ("b", 1, "1-1")]
+
+
+def test_a_stopped_change_loses_nothing_and_shows_nothing(spark):
+    path = fresh(spark)
+    T.merge_deliveries(spark, path, delivery(spark, "a", 1, [1, 2]))
+    before = held(spark, path)
+    new = delivery(spark, "a", 2, [1])
+    failing = new.select("source", F.expr("raise_error('made up for the test')").cast("timestamp").alias("loaded_at"))
+    with pytest.raises(Exception, match="made up for the test"):
+        T.replace_rows(path, new, failing)   # stops after its rows are written
+    assert spark.read.schema(DELIVERY).parquet(f"{path}/rows").count() == 3
+    assert held(spark, path) == before
+    T.merge_deliveries(spark, path, new)
+    assert held(spark, path) == [("a", 1, "2-1")]
+
+
+def test_registered_jobs_resume_in_their_folder(spark, revised):
+    first = rows_of(maintenance.workbook_upsert(spark, revised), ["source", "row_no", "loaded_at"])
+    folder = maintenance._folder(spark, "workbook_upsert", revised)
+    n_changes = spark.read.parquet(f"{folder}/versions").count()
+    assert rows_of(maintenance.workbook_upsert(spark, revised), ["source", "row_no", "loaded_at"]) == first
+    assert spark.read.parquet(f"{folder}/versions").count() == n_changes
 
 
 def test_panel_upsert_replaces_reports(spark, revised):
@@ -138,12 +185,12 @@ def test_history_table_appends_and_closes_versions(spark, revised):
     closed_later = ({r[:4] for r in early if r[4] is None}
                     & {r[:4] for r in got if r[4] is not None})
     assert early and closed_later
-    # Nothing new: the table and its log stay as they are.
-    n_log = spark.read.parquet(f"{path}/_log").count()
+    # Nothing new: the table and its list of changes stay as they are.
+    n_changes = spark.read.parquet(f"{path}/versions").count()
     again = rows_of(maintenance.update_revision_history(spark, rows, manifest, rules, led, path),
                     cols)
     assert again == got
-    assert spark.read.parquet(f"{path}/_log").count() == n_log
+    assert spark.read.parquet(f"{path}/versions").count() == n_changes
 
 
 def emptied(spark, folder, tables_dir):
