@@ -24,6 +24,7 @@ from panelwright.functions.text import (code_prefix, contains_any, pad_code,
                                         parse_plain_number, remove_first)
 from panelwright.operators.workbooks import (COUNT_COLUMNS, GRADE_COLUMNS,
                                              name_cells_by_layout, staged_rows)
+from panelwright.sources.sinks import kept
 
 # Substrings (after lower-casing) that mark rows which are not school systems:
 # totals, the special school district rows and repeated title rows.
@@ -107,20 +108,12 @@ def system_pairs(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def backfill_ids(rows: DataFrame, systems: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give id-less rows every id their name has; unmatched rows keep a null id.
 
-    One left join whose condition also requires a null id: rows with an id
-    find no partner and pass through once, id-less rows get one row per
-    candidate id.  The rows are read once, not split into two branches.
+    Only id-less rows are joined, so a name that most rows share moves no row that has
+    its id.  ``rows`` are read twice: pass a stored table.
     """
     keys = ["jurisdiction", *scope, "name"]
-    pairs = systems.select(*[F.col(k).alias(f"_p_{k}") for k in keys],
-                           F.col("id").alias("_p_id"))
-    cond = F.col("id").isNull()
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"_p_{k}"))
-    cols = [c for c in rows.columns]
-    return (rows.join(pairs, cond, "left")
-            .select(*[F.coalesce("id", "_p_id").alias("id") if c == "id" else F.col(c)
-                      for c in cols]))
+    found = rows.filter(F.col("id").isNull()).drop("id").join(systems.select(*keys, "id"), keys, "left")
+    return rows.filter(F.col("id").isNotNull()).unionByName(found)
 
 
 def backfill_report(rows: DataFrame, systems: DataFrame) -> DataFrame:
@@ -142,7 +135,7 @@ PANEL_COLUMNS = ["jurisdiction", "school_year", "source", "row_no", "id", "name"
 def enrolment_panel_from_staged(staged: DataFrame, rules: DataFrame,
                                 scope: Sequence[str] = ()) -> DataFrame:
     """Typed, backfilled system rows from staged sheet rows."""
-    rows = system_rows(staged, rules)
+    rows = kept(system_rows(staged, rules), "system_rows")
     panel = backfill_ids(rows, system_pairs(rows, scope), scope)
     return panel.withColumn("county_id", code_prefix(F.col("id"))).select(
         *PANEL_COLUMNS[:4], *scope, *PANEL_COLUMNS[4:])

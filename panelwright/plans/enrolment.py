@@ -72,6 +72,8 @@ class EnrolmentInputs:
         return enrolment.distinct_systems(self.system_rows())
 
     def panel(self) -> DataFrame:
+        if self._system_rows is None:
+            self.store()
         rows = self.system_rows()
         panel = enrolment.backfill_ids(rows, enrolment.system_pairs(rows))
         return panel.withColumn("county_id", code_prefix(F.col("id"))).select(
@@ -158,9 +160,10 @@ def adm_by_grade_county_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unresolved_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """System rows that cannot reach a county total, with the reason."""
     e = EnrolmentInputs(spark, tables_dir)
+    reassigned = e.reassigned()
     known = e.crosswalk().select("jurisdiction", "county_id").distinct() \
         .withColumn("known", F.lit(True))
-    return (e.reassigned().join(known, ["jurisdiction", "county_id"], "left")
+    return (reassigned.join(known, ["jurisdiction", "county_id"], "left")
             .withColumn("reason", F.when(F.col("id").isNull(), "no_id")
                         .when(F.col("known").isNull(), "county_not_in_crosswalk"))
             .filter(F.col("reason").isNotNull())

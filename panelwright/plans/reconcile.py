@@ -38,7 +38,8 @@ class ReconcileInputs:
         return reconcile.published_county_ids(self.reports.panel(), self.enrolment.crosswalk())
 
     def reconciliation(self) -> DataFrame:
-        return reconcile.adm_reconciliation(self.published(), self.enrolment.county_adm())
+        county_adm = self.enrolment.county_adm()  # stores the rows that the crosswalk reads too
+        return reconcile.adm_reconciliation(self.published(), county_adm)
 
 
 def published_county_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
