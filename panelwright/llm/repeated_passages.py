@@ -175,13 +175,14 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, win
     known = docs.filter(docs["doc_id"].isNotNull()).select(
         F.xxhash64(text).alias("node"), docs["doc_id"].cast("long").alias("id"), text.alias("text"))
     marks = stored(_landmark_rows(known.select("node", "text"), window), "symbols")
-    shared = (marks.groupBy("name").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-              .filter("a != b").select("name"))
+    # Both sides of a join on a symbol or window come from stored tables, so that Spark can split one that most texts have.
+    shared = stored(marks.groupBy("name").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                    .filter("a != b").select("name"), "shared_symbols")
     by_text = marks.join(shared, "name").groupBy("node").agg(F.collect_set("name").alias("shared"))
     unique = known.groupBy("node").agg(F.min("id").alias("first_id"), F.first("text").alias("text"))
     windows = stored(_open_windows(unique.join(by_text, "node", "left"), window), "windows")
-    earliest = (windows.groupBy("hash").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
-                .filter("earliest < latest"))
+    earliest = stored(windows.groupBy("hash").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
+                      .filter("earliest < latest").drop("latest"), "shared_windows")
     places = (windows.join(earliest, "hash").filter("first_id > earliest")
               .groupBy("node").agg(F.collect_list("place").alias("__places")))
     firsts = known.groupBy("node").agg(F.min("id").alias("__first")).join(places, "node", "left")

@@ -29,7 +29,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     IsNotNull, StringStartsWith, WriterCommitMessage)
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from panelwright.llm.storage import file_system
+from panelwright.llm.storage import file_system, stored
 
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, payload_digest string, "
           "refers_to string, payload_length long, payload binary")
@@ -301,8 +301,9 @@ def page_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     html = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "utf-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "payload_length": F.octet_length("payload").cast("long")})
-    firsts = (rows.filter(F.col("payload_length") >= least_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    # Stored, so that Spark can split the join of a page found in a large part of the crawl.
+    firsts = stored(rows.filter(F.col("payload_length") >= least_bytes).groupBy("digest")
+                    .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated_payloads")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(c.cast("string"), F.lit("")))
     again = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     return rows.join(firsts, "digest", "left").select(
