@@ -111,5 +111,5 @@ def update_revision_history(spark: SparkSession, rows: DataFrame, manifest: Data
                        t_manifest, rules.join(chosen, "jurisdiction", "left_semi"),
                        adm_ledger.join(chosen, "jurisdiction", "left_semi"))
     if not touched.isEmpty():
-        T.replace_rows(table_path, versions, touched, ["jurisdiction"])
+        T.replace_rows(table_path, versions, touched)
     return T.current_rows(spark, table_path, versions.schema, "jurisdiction")

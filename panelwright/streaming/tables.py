@@ -11,12 +11,14 @@ the table holds and never touches a written file.  A table's folder has three pa
 A reader takes each key's rows of its latest complete change.  A run stopped half-way therefore
 loses nothing and shows nothing, and its repetition starts from the state before.  The cost of a
 change grows with the rows it brings, not with the table.  One job at a time may change a table.
+
+Rows of one key lie together in few files, whose statistics let readers skip the others.  There is
+no folder per key: writing and listing those takes longer than the rows once there are thousands.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +48,15 @@ def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame
             .select(*schema.names, "version"))
 
 
-def replace_rows(table_path: str, rows: DataFrame, keys: DataFrame, partition_by: Sequence[str] = ()) -> None:
-    """Replace all rows of ``keys`` (one row each) by ``rows``, which belong to these keys only."""
+def replace_rows(table_path: str, rows: DataFrame, keys: DataFrame, cluster_by: str | None = None) -> None:
+    """Replace all rows of ``keys`` (one row each) by ``rows``, which belong to these keys only.
+
+    Files hold the rows by ``cluster_by`` (default: the first column of ``keys``).
+    """
     version = time.time_ns()
-    write_table(rows, f"{table_path}/rows/version={version}", partition_by)
+    cluster_by = cluster_by or keys.columns[0]
+    clustered = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
+    write_table(clustered, f"{table_path}/rows/version={version}")
     write_table(keys, f"{table_path}/keys/version={version}")
     # One file, which appears whole or not at all, makes the change visible.
     (keys.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version")).coalesce(1)
@@ -77,15 +84,15 @@ def current_rows(spark: SparkSession, table_path: str, schema: StructType | str,
 
 
 def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
-                     partition_by: Sequence[str] = ()) -> None:
+                     cluster_by: str | None = None) -> None:
     """Merge workbook deliveries so that each source keeps only its latest delivery.
 
-    ``batch`` holds workbook rows (``source, row_no, cells, loaded_at``) and the columns of
-    ``partition_by``.  Deliveries older than what the table holds, and those it holds already, are
+    ``batch`` holds workbook rows (``source, row_no, cells, loaded_at``) and the column
+    ``cluster_by``, if given, by which files hold them.  Deliveries older than what the table holds, and those it holds already, are
     ignored.  Further rows of the delivery it holds are added, so a delivery split over several
     batches ends up whole.
     """
-    incoming = latest_deliveries(batch.select(*ROW_COLUMNS, *partition_by))
+    incoming = latest_deliveries(batch.select(*ROW_COLUMNS, *([cluster_by] if cluster_by else [])))
     content = F.sum(F.xxhash64("row_no", "cells").cast("decimal(38,0)")).cast("decimal(38,0)")
     held = (current_keys(spark, table_path, DELIVERY_KEYS)
             .select("source", F.struct("loaded_at", "n_rows", "content").alias("held")))
@@ -105,15 +112,14 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
         rows = rows.unionByName(before).distinct()
     # Rows and hash of a delivery that came in parts are left open: its parts may come again in other batches.
     known = [F.when(~F.col("continued"), F.col(c)).alias(c) for c in ("n_rows", "content")]
-    replace_rows(table_path, rows, changed.select("source", "loaded_at", *known), partition_by)
+    replace_rows(table_path, rows, changed.select("source", "loaded_at", *known), cluster_by)
 
 
 def replace_jurisdictions(table_path: str, rows: DataFrame, touched: DataFrame) -> None:
     """Replace all rows of the ``touched`` jurisdictions, also of those left without any."""
-    replace_rows(table_path, rows, touched.select("jurisdiction").distinct(), ["jurisdiction"])
+    replace_rows(table_path, rows, touched.select("jurisdiction").distinct())
 
 
 def merge_report_extracts(table_path: str, panel_rows: DataFrame, processed: DataFrame) -> None:
     """Replace all panel rows of the ``processed`` reports (``source``) by their new rows."""
-    replace_rows(table_path, panel_rows.dropDuplicates(ROW_KEY), processed.select("source").distinct(),
-                 ["jurisdiction", "fy"])
+    replace_rows(table_path, panel_rows.dropDuplicates(ROW_KEY), processed.select("source").distinct())

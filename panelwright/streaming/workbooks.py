@@ -58,7 +58,7 @@ class WorkbookStreamJob:
         tagged = tagged.withColumn("jurisdiction", F.coalesce("jurisdiction", F.lit("_unlisted")))
         tagged.persist()
         try:
-            merge_deliveries(self.spark, self.current_path, tagged, ["jurisdiction"])
+            merge_deliveries(self.spark, self.current_path, tagged, "jurisdiction")
             touched = (tagged.select("jurisdiction").distinct()
                        .filter(F.col("jurisdiction") != "_unlisted").checkpoint())
             if not touched.isEmpty():

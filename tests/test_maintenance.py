@@ -81,6 +81,16 @@ def test_a_stopped_change_loses_nothing_and_shows_nothing(spark):
     assert held(spark, path) == [("a", 1, "2-1")]
 
 
+def test_stored_tables_do_not_grow_a_folder_per_key(spark):
+    path, keys = fresh(spark), spark.range(500).select(F.concat(F.lit("J"), "id").alias("jurisdiction"))
+    T.replace_jurisdictions(path, keys.withColumn("n", F.lit(1)), keys)
+    T.replace_jurisdictions(path, keys.limit(0).withColumn("n", F.lit(1)), keys.filter("jurisdiction = 'J7'"))
+    files = spark.read.parquet(f"{path}/rows").select(F.input_file_name()).distinct().count()
+    assert files <= 16
+    left = T.current_rows(spark, path, "jurisdiction string, n int", "jurisdiction")
+    assert left.count() == 499 and left.filter("jurisdiction = 'J7'").isEmpty()
+
+
 def test_registered_jobs_resume_in_their_folder(spark, revised):
     first = rows_of(maintenance.workbook_upsert(spark, revised), ["source", "row_no", "loaded_at"])
     folder = maintenance._folder(spark, "workbook_upsert", revised)
