@@ -1,6 +1,7 @@
 """The full audit run: panel, yearly fits, recomputed ADM and reconciliation.
 
-Jurisdictions are processed in chunks.  Each chunk's results are written to
+What all results share is computed and stored once for all jurisdictions to be audited.
+Jurisdictions are then processed in chunks.  Each chunk's results are written to
 ``<out>/<table>``, replacing the chosen jurisdictions' rows only.  A log of finished jurisdictions and the state of
 their inputs (``<out>/_log``) lets a stopped run resume after the last finished
 chunk; a jurisdiction whose inputs have changed since is audited again.
@@ -9,6 +10,7 @@ chunk; a jurisdiction whose inputs have changed since is audited again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from panelwright.operators import reconcile, regression, reports
 from panelwright.plans.reconcile import ReconcileInputs
 from panelwright.session import checkpoint_root, state_folder
+from panelwright.sources.sinks import kept
 from panelwright.sources.tables import Tables
 from panelwright.streaming.tables import current_rows, path_exists, replace_jurisdictions
 
@@ -28,8 +31,10 @@ AUDIT_TABLES = {
     "discrepancies": "discrepancies",
     "quarantine": "quarantined",
 }
-# Jurisdictions per chunk: bounds the driver-side loop to a few Spark jobs per chunk.
+# Jurisdictions per chunk, and the most chunks of a run: with more jurisdictions chunks are larger,
+# as each one reads the stored rows again.
 CHUNK_SIZE = 200
+MAX_CHUNKS = 8
 
 
 def all_jurisdictions(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -71,13 +76,14 @@ def _finished(spark: SparkSession, out_dir: str, states: DataFrame) -> set[str]:
 
 def _chunk_tables(r: ReconcileInputs) -> dict[str, DataFrame]:
     scan = r.reports.scan()
-    panel = reports.fiscal_capacity_panel(scan)
-    comparison = reconcile.adm_reconciliation(
-        reconcile.published_county_ids(panel, r.enrolment.crosswalk()), r.enrolment.county_adm())
+    panel = kept(reports.fiscal_capacity_panel(scan), "audit_panel")
+    county_adm = kept(r.enrolment.county_adm(), "audit_county_adm")
+    comparison = kept(reconcile.adm_reconciliation(
+        reconcile.published_county_ids(panel, r.enrolment.crosswalk()), county_adm), "audit_comparison")
     return {
         "panel": panel,
         "fit_stats": regression.fit_stats(regression.fit_groups(panel)),
-        "county_adm": r.enrolment.county_adm(),
+        "county_adm": county_adm,
         "comparison": comparison,
         "discrepancies": reconcile.adm_discrepancies(comparison),
         "quarantine": reports.report_row_quarantine(scan),
@@ -94,22 +100,28 @@ def run_full_audit(spark: SparkSession, tables_dir: str, out_dir: str,
     states = input_states(spark, tables_dir).checkpoint()
     done = _finished(spark, out_dir, states)
     todo = [j for j in chosen if j not in done]
+    chunk_size = max(chunk_size, -(-len(todo) // MAX_CHUNKS))
+
+    def named(some: list[str]) -> DataFrame:
+        return spark.createDataFrame([(j,) for j in some], "jurisdiction string")
+
+    if todo:
+        inputs = ReconcileInputs(spark, tables_dir, F.broadcast(named(todo)))
+        inputs.store()
     for i in range(0, len(todo), chunk_size):
-        chunk = todo[i:i + chunk_size]
-        audited = spark.createDataFrame([(j,) for j in chunk], "jurisdiction string")
-        with ReconcileInputs(spark, tables_dir, chunk) as inputs:
-            for name, df in _chunk_tables(inputs).items():
-                replace_jurisdictions(f"{out_dir}/{name}", df, audited)
+        audited = named(todo[i:i + chunk_size])
+        for name, df in _chunk_tables(inputs.part(F.broadcast(audited))).items():
+            replace_jurisdictions(f"{out_dir}/{name}", df, audited)
         (audited.join(states, "jurisdiction", "left")
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(f"{out_dir}/_log"))
-    summary = spark.createDataFrame([(j,) for j in chosen], "jurisdiction string")
-    for name, column in AUDIT_TABLES.items():
-        counts = (current_rows(spark, f"{out_dir}/{name}", "jurisdiction string", "jurisdiction")
-                  .groupBy("jurisdiction").agg(F.count(F.lit(1)).alias(column)))
-        summary = (summary.join(counts, "jurisdiction", "left")
-                   .withColumn(column, F.coalesce(F.col(column), F.lit(0)).cast("bigint")))
-    return summary.select("jurisdiction", *AUDIT_TABLES.values())
+    written = reduce(DataFrame.unionByName, (
+        current_rows(spark, f"{out_dir}/{name}", "jurisdiction string", "jurisdiction")
+        .groupBy("jurisdiction").agg(F.count(F.lit(1)).alias("n")).withColumn("column", F.lit(column))
+        for name, column in AUDIT_TABLES.items()))
+    return (named(chosen).join(written, "jurisdiction", "left").groupBy("jurisdiction")
+            .agg(*[F.coalesce(F.sum(F.when(F.col("column") == c, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
+                   for c in AUDIT_TABLES.values()]))
 
 
 def full_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:

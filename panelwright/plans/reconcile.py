@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.operators import capacity_models, discrepancies, enrolment, reconcile
@@ -12,11 +14,16 @@ from panelwright.sources.sinks import kept
 
 
 class ReconcileInputs:
-    def __init__(self, spark: SparkSession, tables_dir: str,
-                 jurisdictions: list[str] | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, jurisdictions: DataFrame | None = None):
         self.enrolment = EnrolmentInputs(spark, tables_dir, jurisdictions)
         self.reports = ReportInputs(spark, tables_dir, jurisdictions)
 
+    def part(self, jurisdictions: DataFrame) -> ReconcileInputs:
+        """These inputs for some of their jurisdictions, from what is stored for all."""
+        chosen = copy.copy(self)
+        chosen.enrolment, chosen.reports = self.enrolment.part(jurisdictions), self.reports.part(jurisdictions)
+        return chosen
+
     def store(self) -> None:
         """Write what all results share once."""
         self.enrolment.store()

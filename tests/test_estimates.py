@@ -212,6 +212,19 @@ def test_full_audit_counts_and_resume(spark, data_root, tmp_path):
             assert summary[j][column] == counts.get(j, 0), (j, column)
 
 
+def test_audit_reads_its_inputs_once_for_all_chunks(spark, data_root, tmp_path, monkeypatch):
+    from panelwright.plans import audit
+
+    path, made = f"{data_root}/sf0.01", []
+    inputs = audit.ReconcileInputs
+    monkeypatch.setattr(audit, "ReconcileInputs", lambda *args: made.append(args) or inputs(*args))
+    chosen = audit.all_jurisdictions(spark, path)[:3]
+    parts = audit.run_full_audit(spark, path, str(tmp_path / "parts"), chosen, chunk_size=2).collect()
+    assert len(made) == 1
+    whole = audit.run_full_audit(spark, path, str(tmp_path / "whole"), chosen).collect()
+    assert sorted(parts) == sorted(whole) and sum(r.compared for r in whole) > 0
+
+
 def test_audit_sees_which_jurisdictions_changed(spark, data_root, tmp_path):
     from panelwright.plans import audit
     from panelwright.sources.tables import Tables
