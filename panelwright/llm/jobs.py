@@ -15,8 +15,8 @@ from panelwright.llm.quality_classifier import fit_additive_model, score_quality
 from panelwright.llm.quality_rules import BASE_FAILED, apply_quality_rules
 from panelwright.llm.repeated_passages import remove_repeated_passages
 from panelwright.llm.sequence_packing import pack_documents
-from panelwright.llm.source_mixing import plan_mix
-from panelwright.llm.storage import stored
+from panelwright.llm.source_mixing import in_training_order, plan_mix
+from panelwright.llm.storage import numbered_as_written, stored
 from panelwright.llm.text_statistics import RATIOS
 from panelwright.llm.token_counts import count_tokens
 from panelwright.llm.token_files import write_token_files
@@ -108,11 +108,17 @@ def document_packing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Words taken of every document by the weighted mix, and its first position in training."""
-    plan = plan_mix(read_table(spark, tables, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target",
-                       F.aggregate("draws.words", F.lit(0).cast("long"), lambda a, x: a + x).alias("taken"),
-                       F.try_element_at("draws.position", F.lit(1)).alias("position"))
+    """Words of every document in the weighted mix, its first position in training and its places in the mix's order.
+
+    The mix is written in training order; ``places`` counts its rows from 0.
+    """
+    plan = numbered_as_written(stored(plan_mix(read_table(spark, tables, "documents")), "mix_plan"), "row")
+    mix = numbered_as_written(stored(in_training_order(plan, ["doc_id", "row"]), "source_mix"), "place")
+    used = mix.groupBy("row").agg(F.sum("words").alias("words"), F.min("position").alias("position"),
+                                  F.array_sort(F.collect_list("place")).alias("places"))
+    return plan.join(used, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("words", F.lit(0).cast("long")).alias("taken"), "position",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"))
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -96,11 +96,19 @@ def plan_mix(docs: DataFrame, keep: list[str] | None = None, weights: Sequence[f
     return placed.select("kept.*", "size", "source_size", "target", F.expr(draws).alias("draws"))
 
 
+def in_training_order(plan: DataFrame, keep: list[str]) -> DataFrame:
+    """The mix that ``plan`` (of ``plan_mix``) describes: a row per use of a document, sorted by position in training.
+
+    Has the columns ``keep`` of the plan, ``words`` and ``position``.  Uses at one position come in the order of ``keep``.
+    """
+    drawn = plan.select(*keep, F.inline("draws"))
+    return drawn.repartitionByRange("position").sortWithinPartitions("position", *keep)
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of the mix with the columns of ``docs``, sorted by position in training.
 
     A document used twice is there twice; one taken in part is there whole.
     """
     drawn = plan_mix(docs.withColumn("__row", F.struct(*docs.columns)), ["__row"], **options)
-    return (drawn.select("__row", F.explode("draws.position").alias("__position"))
-            .repartitionByRange("__position").sortWithinPartitions("__position").select("__row.*"))
+    return in_training_order(drawn, ["__row"]).select("__row.*")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from panelwright.llm.jobs import document_packing
+from panelwright.llm.jobs import document_mix, document_packing
 from panelwright.llm.sequence_packing import pack_documents
 from panelwright.llm.source_mixing import mixed_documents, plan_mix, schedule_pieces, target_sizes
 from panelwright.llm.words import WORD_PATTERN, word_count
@@ -50,6 +50,17 @@ def test_positions_follow_the_schedule(spark):
     assert [round(p[0], 9) for p in schedule_pieces(((0, 1), (0.5, 1), (1, 1)))] == [0, 0.5]
 
 
+def test_the_job_writes_the_mix_in_training_order(spark, tables_dir):
+    docs, _ = documents(spark)
+    docs.write.parquet(f"{tables_dir}/documents.parquet")
+    found = {r.doc_id: r for r in document_mix(spark, tables_dir).collect()}
+    plan = {r.doc_id: r.draws for r in plan_mix(docs).collect()}
+    assert {i: r.taken for i, r in found.items()} == {i: sum(d.words for d in draws) for i, draws in plan.items()}
+    order = sorted((d.position, i) for i, draws in plan.items() for d in draws)
+    placed = {place: i for i, r in found.items() for place in r.places}
+    assert [placed[k] for k in range(len(order))] == [i for _, i in order]
+
+
 def test_mix_returns_whole_rows(spark):
     docs = frame(spark)
     mixed = mixed_documents(docs)
