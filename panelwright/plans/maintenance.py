@@ -48,19 +48,23 @@ def workbook_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_report_panel(spark: SparkSession, cells: DataFrame, manifest: DataFrame,
                         table_path: str, groups: int = REPLAY_BATCHES) -> DataFrame:
-    """Process report extracts group by group (one group twice) into the panel table."""
+    """Process report extracts group by group (one group twice) into the panel table.
+
+    ``cells`` may hold copies of rows.
+    """
+    checkpoint_root(spark)
+    extracts = reports.extract_contents(cells, manifest).checkpoint()
     group = F.pmod(F.xxhash64("source"), F.lit(groups))
     for g in [*range(groups), 0]:
-        part = cells.filter(group == g)
-        rows = reports.fiscal_capacity_panel(reports.report_page_scan(part, manifest))
-        T.merge_report_extracts(table_path, rows, part.select("source"))
+        rows = reports.fiscal_capacity_panel(reports.report_page_scan(cells.filter(group == g), manifest))
+        T.merge_report_extracts(table_path, rows, extracts.filter(group == g))
     return T.current_rows(spark, table_path, rows.schema, "source")
 
 
 def panel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The persistent county panel after (re)processing every report extract."""
     t = Tables(spark, tables_dir)
-    panel = upsert_report_panel(spark, t.report_cells(), t.report_manifest(),
+    panel = upsert_report_panel(spark, t.report_cells_raw(), t.report_manifest(),
                                 _folder(spark, "panel_upsert", tables_dir))
     return panel.select("jurisdiction", "county", *reports.MEASURES, "fy", *reports.ROW_KEY)
 

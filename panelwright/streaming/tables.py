@@ -31,6 +31,8 @@ from panelwright.sources.sinks import write_table
 ROW_COLUMNS = ["source", "row_no", "cells", "loaded_at"]
 # What a table of deliveries knows about each workbook: the delivery held, its rows and their hash.
 DELIVERY_KEYS = "source string, loaded_at timestamp, n_rows bigint, content decimal(38,0)"
+# What a table of report rows knows about each report.
+REPORT_KEYS = "source string, content bigint"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,15 +50,17 @@ def _read(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame
             .select(*schema.names, "version"))
 
 
-def replace_rows(table_path: str, rows: DataFrame, keys: DataFrame, cluster_by: str | None = None) -> None:
+def replace_rows(table_path: str, rows: DataFrame, keys: DataFrame, cluster_by: str | None = None,
+                 clustered: bool = False) -> None:
     """Replace all rows of ``keys`` (one row each) by ``rows``, which belong to these keys only.
 
-    Files hold the rows by ``cluster_by`` (default: the first column of ``keys``).
+    Files hold the rows by ``cluster_by`` (default: the first column of ``keys``); ``clustered`` rows
+    are already partitioned by it.
     """
     version = time.time_ns()
     cluster_by = cluster_by or keys.columns[0]
-    clustered = rows.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by)
-    write_table(clustered, f"{table_path}/rows/version={version}")
+    rows = rows if clustered else rows.hint("rebalance", cluster_by)
+    write_table(rows.sortWithinPartitions(cluster_by), f"{table_path}/rows/version={version}")
     write_table(keys, f"{table_path}/keys/version={version}")
     # One file, which appears whole or not at all, makes the change visible.
     (keys.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version")).coalesce(1)
@@ -121,5 +125,15 @@ def replace_jurisdictions(table_path: str, rows: DataFrame, touched: DataFrame)
 
 
 def merge_report_extracts(table_path: str, panel_rows: DataFrame, processed: DataFrame) -> None:
-    """Replace all panel rows of the ``processed`` reports (``source``) by their new rows."""
-    replace_rows(table_path, panel_rows.dropDuplicates(ROW_KEY), processed.select("source").distinct())
+    """Replace all panel rows of the ``processed`` reports by their new rows.
+
+    ``processed`` has one row per report: ``source`` and ``content``, a hash of what its rows are made
+    from.  Reports that the table holds with the same content stay as they are.
+    """
+    held = current_keys(processed.sparkSession, table_path, REPORT_KEYS)
+    changed = processed.join(held, ["source", "content"], "left_anti").select("source", "content").checkpoint()
+    if changed.isEmpty():
+        return
+    # Partitioned by report, copies of a row are together and so are the rows of a file.
+    rows = panel_rows.join(changed, "source", "left_semi").repartition("source").dropDuplicates(ROW_KEY)
+    replace_rows(table_path, rows, changed, clustered=True)

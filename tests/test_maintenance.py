@@ -108,6 +108,20 @@ def test_panel_upsert_replaces_reports(spark, revised):
     assert rows_of(got, cols) == rows_of(want, cols)
 
 
+def test_panel_upsert_writes_only_changed_reports(spark, revised):
+    t, path = Tables(spark, revised), fresh(spark)
+    manifest, cols = t.report_manifest(), ["source", "page", "row_no", "county", "adm", "fy"]
+    first = rows_of(maintenance.upsert_report_panel(spark, t.report_cells_raw(), manifest, path), cols)
+    n_changes = spark.read.parquet(f"{path}/versions").count()
+    copies = t.report_cells_raw().union(t.report_cells_raw())   # the same rows, each twice
+    assert rows_of(maintenance.upsert_report_panel(spark, t.report_cells_raw(), manifest, path), cols) == first
+    assert spark.read.parquet(f"{path}/versions").count() == n_changes == 1
+    assert rows_of(maintenance.upsert_report_panel(spark, copies, manifest, path), cols) == first
+    later = manifest.withColumn("fy", F.col("fy") + 1)          # a corrected manifest entry, made up for the test
+    again = rows_of(maintenance.upsert_report_panel(spark, t.report_cells_raw(), later, path), cols)
+    assert again == [(*r[:-1], r[-1] + 1) for r in first]
+
+
 def test_stream_equals_batch(spark, revised):
     job = WorkbookStreamJob(spark, revised, fresh(spark))
     job.run()
