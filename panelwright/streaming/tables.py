@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from panelwright.operators.reports import ROW_KEY
-from panelwright.operators.workbooks import latest_deliveries
 from panelwright.sources.sinks import write_table
 
 ROW_COLUMNS = ["source", "row_no", "cells", "loaded_at"]
@@ -96,12 +95,17 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
     ignored.  Further rows of the delivery it holds are added, so a delivery split over several
     batches ends up whole.
     """
-    incoming = latest_deliveries(batch.select(*ROW_COLUMNS, *([cluster_by] if cluster_by else [])))
-    content = F.sum(F.xxhash64("row_no", "cells").cast("decimal(38,0)")).cast("decimal(38,0)")
+    incoming = batch.select(*ROW_COLUMNS, *([cluster_by] if cluster_by else []))
+    # What changed is found from hashes of the rows, so that their cells are not exchanged for it.
+    content = F.sum(F.col("row").cast("decimal(38,0)")).cast("decimal(38,0)")
+    deliveries = (incoming.select("source", "loaded_at", F.xxhash64("row_no", "cells").alias("row"))
+                  .groupBy("source", "loaded_at", "row").agg(F.count("*").alias("copies"))
+                  .groupBy("source", "loaded_at")
+                  .agg(F.count("*").alias("n_rows"), content.alias("content"), F.max("copies").alias("copies")))
+    latest = F.max(F.struct("loaded_at", "n_rows", "content", "copies")).alias("latest")
     held = (current_keys(spark, table_path, DELIVERY_KEYS)
             .select("source", F.struct("loaded_at", "n_rows", "content").alias("held")))
-    changed = (incoming.groupBy("source")
-               .agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("n_rows"), content.alias("content"))
+    changed = (deliveries.groupBy("source").agg(latest).select("source", "latest.*")
                .join(held, "source", "left")
                .filter("held IS NULL OR loaded_at > held.loaded_at OR loaded_at = held.loaded_at "
                        "AND NOT (n_rows <=> held.n_rows AND content <=> held.content)")
@@ -109,7 +113,11 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch: DataFrame,
                .drop("held").checkpoint())
     if changed.isEmpty():
         return
-    rows = incoming.join(changed, "source", "left_semi")
+    delivery = ["source", "loaded_at"]
+    rows = incoming.join(changed.filter("copies = 1"), delivery, "left_semi")
+    repeated = changed.filter("copies > 1")
+    if not repeated.isEmpty():
+        rows = rows.unionByName(incoming.join(repeated, delivery, "left_semi").distinct())
     continued = changed.filter("continued")
     if not continued.isEmpty():
         before = current_rows(spark, table_path, incoming.schema, "source").join(continued, "source", "left_semi")

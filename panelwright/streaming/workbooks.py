@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import county, enrolment, ledger, workbooks
 from panelwright.session import checkpoint_root
+from panelwright.sources.sinks import kept
 from panelwright.sources.tables import WORKBOOK_ROWS, Tables, table_path
 from panelwright.streaming.tables import ROW_COLUMNS, current_rows, merge_deliveries, replace_jurisdictions
 
@@ -71,11 +72,11 @@ class WorkbookStreamJob:
         schema = self.tables.workbook_rows().select(*ROW_COLUMNS).schema.add("jurisdiction", "string")
         current = (current_rows(self.spark, self.current_path, schema, "source")
                    .join(touched, "jurisdiction", "left_semi").drop("jurisdiction"))
-        staged = workbooks.staged_rows(current, self.tables.workbook_manifest())
-        panel = enrolment.enrolment_panel_from_staged(staged, rules).checkpoint()
-        replace_jurisdictions(self.panel_path, panel, touched)
-        systems = enrolment.system_pairs(enrolment.system_rows(staged, rules))
-        crosswalk = enrolment.county_crosswalk(systems, rules)
+        # The table holds each workbook's latest delivery without copies, so its rows are typed as they are.
+        rows = kept(enrolment.system_rows(workbooks.data_rows(current, self.tables.workbook_manifest()), rules), "system_rows")
+        replace_jurisdictions(self.panel_path, enrolment.enrolment_panel_from_rows(rows), touched)
+        panel = self.panel().join(touched, "jurisdiction", "left_semi")
+        crosswalk = enrolment.county_crosswalk(enrolment.system_pairs(rows), rules)
         adjusted = ledger.apply_adjustments(enrolment.reassign_counties(panel, rules),
                                             self.tables.adm_ledger())
         means = county.trailing_mean(county.sum_by_county_year(adjusted))

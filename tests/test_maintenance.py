@@ -122,6 +122,14 @@ def test_panel_upsert_writes_only_changed_reports(spark, revised):
     assert again == [(*r[:-1], r[-1] + 1) for r in first]
 
 
+def test_stream_types_the_rows_of_a_batch_once(spark, revised, monkeypatch):
+    calls, typed = [], enrolment.system_rows
+    monkeypatch.setattr(enrolment, "system_rows", lambda *a: calls.append(a) or typed(*a))
+    job = WorkbookStreamJob(spark, revised, fresh(spark))
+    job.run()
+    assert len(calls) == 1 and job.panel().count() > 0 and job.county_adm().count() > 0
+
+
 def test_stream_equals_batch(spark, revised):
     job = WorkbookStreamJob(spark, revised, fresh(spark))
     job.run()
