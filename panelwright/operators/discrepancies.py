@@ -23,38 +23,41 @@ def agrees(published: Column, recomputed: Column) -> Column:
     return F.coalesce(F.abs(published - recomputed) <= ROUNDING, F.lit(False))
 
 
-def membership_over_time(rows: DataFrame, manifest: DataFrame, rules: DataFrame, adm_ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The trailing means and the county crosswalk after each delivery (column ``as_of``)."""
+def membership_over_time(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
+                         adm_ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The trailing means after each delivery (``idx``), the county crosswalk with the deliveries it holds for, and their times."""
     typed = history.delivery_rows(rows, manifest, rules)
     deliveries = history.deliveries_of(rows, manifest)
-    times = history.snapshot_times(deliveries)
-    means = trailing_mean(history.snapshot_sums(typed, deliveries, times, rules, adm_ledger), scope=[SNAPSHOT])
-    systems = history.snapshot_pairs(typed, history.current_spans(deliveries, times)).filter(F.col("id").endswith("0"))
+    times, spans = history.snapshot_times(deliveries), history.current_spans(deliveries)
+    pairs = history.pair_spans(typed, spans)
+    means = trailing_mean(history.snapshot_sums(typed, spans, pairs, rules, adm_ledger), scope=["idx"])
+    every = times.groupBy("jurisdiction").agg(F.min("idx").alias("first"), F.max("idx").alias("last"))
     extra = (rules.filter(F.col("kind") == CROSSWALK_ROW)
-             .select("jurisdiction", F.col("match").alias("name"), F.col("target").alias("id")).join(times.drop("idx"), "jurisdiction"))
-    crosswalk = systems.unionByName(extra).select(
-        "jurisdiction", SNAPSHOT, remove_first(F.col("name"), " county").alias("county"), code_prefix(F.col("id")).alias("county_id"))
-    return means.select(*COUNTY_KEY, SNAPSHOT, "fy", "adm_calculated"), crosswalk.distinct()
+             .select("jurisdiction", F.col("match").alias("name"), F.col("target").alias("id")).join(every, "jurisdiction"))
+    crosswalk = pairs.filter(F.col("id").endswith("0")).unionByName(extra).select(
+        "jurisdiction", remove_first(F.col("name"), " county").alias("county"), code_prefix(F.col("id")).alias("county_id"), "first", "last")
+    return means.select(*COUNTY_KEY, "idx", "fy", "adm_calculated"), crosswalk.distinct(), times
 
 
-def report_vintage(panel: DataFrame, means: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def report_vintage(panel: DataFrame, means: DataFrame, crosswalk: DataFrame, times: DataFrame) -> DataFrame:
     """For each report, the delivery after which most of its counties agree with the workbooks."""
     published = panel.select("jurisdiction", "fy", F.lower("county").alias("county"), "adm").distinct()
-    compared = published.join(crosswalk, ["jurisdiction", "county"]).join(means, [*COUNTY_KEY, SNAPSHOT, "fy"])
-    counties = (compared.groupBy("jurisdiction", "fy", SNAPSHOT, "county_id")
+    compared = (published.join(crosswalk, ["jurisdiction", "county"]).join(means, [*COUNTY_KEY, "fy"])
+                .filter(F.col("idx").between(F.col("first"), F.col("last"))))
+    counties = (compared.groupBy("jurisdiction", "fy", "idx", "county_id")
                 .agg(F.max(agrees(F.col("adm"), F.col("adm_calculated"))).alias("agrees")))
-    states = counties.groupBy("jurisdiction", "fy", SNAPSHOT).agg(
+    states = counties.groupBy("jurisdiction", "fy", "idx").agg(
         F.count_if("agrees").alias("n_agree"), F.count(F.lit(1)).alias("n_compared"))
-    last = crosswalk.groupBy("jurisdiction").agg(F.max(SNAPSHOT).alias("last"))
+    last = times.groupBy("jurisdiction").agg(F.max("idx").alias("last"))
     best = (states.join(last, "jurisdiction").groupBy("jurisdiction", "fy")
-            .agg(F.max("n_agree").alias("most"), F.collect_list(F.struct(SNAPSHOT, "n_agree", "n_compared")).alias("states"),
-                 F.max(F.when(F.col(SNAPSHOT) == F.col("last"), F.col("n_agree"))).alias("latest"))
+            .agg(F.max("n_agree").alias("most"), F.collect_list(F.struct("idx", "n_agree", "n_compared")).alias("states"),
+                 F.max(F.when(F.col("idx") == F.col("last"), F.col("n_agree"))).alias("latest"))
             .filter("most > 0"))
     first = F.array_min(F.filter("states", lambda s: s["n_agree"] == F.col("most")))
-    found = best.select("jurisdiction", "fy", first.alias("state"), "latest")
+    found = best.select("jurisdiction", "fy", first.alias("state"), "latest").withColumn("idx", F.col("state.idx")).join(times, ["jurisdiction", "idx"])
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
     return (panel.select("jurisdiction", "fy").distinct().join(found, ["jurisdiction", "fy"], "left")
-            .select("jurisdiction", "fy", F.col(f"state.{SNAPSHOT}").alias("vintage"), count("state.n_agree").alias("n_agree"),
+            .select("jurisdiction", "fy", F.col(SNAPSHOT).alias("vintage"), count("state.n_agree").alias("n_agree"),
                     count("state.n_compared").alias("n_compared"), count("latest").alias("n_agree_latest")))
 
 

@@ -191,6 +191,15 @@ def test_identity_components_match_union_find(spark):
         assert got[(j, n, i)] == want
 
 
+def test_printed_systems_take_a_row_per_span_not_per_snapshot(spark):
+    # Made-up deliveries: one system printed in snapshots 1-3, 2-4, 5-6 and 9, its workbooks overlapping.
+    spans = spark.createDataFrame([("a", 1, 1, 3), ("b", 2, 2, 4), ("a", 5, 5, 6), ("c", 9, 9, 9)],
+                                  "source string, loaded_at int, first int, last int")
+    typed = spans.selectExpr("'J' AS jurisdiction", "'clinton' AS name", "'011' AS id", "source", "loaded_at")
+    got = history.pair_spans(typed, spans)
+    assert rows_of(got, ["name", "id", "first", "last"]) == [("clinton", "011", 1, 6), ("clinton", "011", 9, 9)]
+
+
 def test_history_table_appends_and_closes_versions(spark, revised):
     t = Tables(spark, revised)
     rows, manifest, rules, led = t.workbook_rows(), t.workbook_manifest(), t.system_rules(), \
