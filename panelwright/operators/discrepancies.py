@@ -17,20 +17,22 @@ from panelwright.operators.enrolment import CROSSWALK_ROW
 #: Published membership is rounded, so values this close agree.
 ROUNDING = 0.501
 SNAPSHOT = history.SNAPSHOT
+#: What the search for causes needs of each system row.
+AMOUNT_COLUMNS = [*COUNTY_KEY, "school_year", "source", "row_no", "id", "adm_tot"]
 
 
 def agrees(published: Column, recomputed: Column) -> Column:
     return F.coalesce(F.abs(published - recomputed) <= ROUNDING, F.lit(False))
 
 
-def membership_over_time(rows: DataFrame, manifest: DataFrame, rules: DataFrame,
+def membership_over_time(typed: DataFrame, deliveries: DataFrame, rules: DataFrame,
                          adm_ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The trailing means after each delivery (``idx``), the county crosswalk with the deliveries it holds for, and their times."""
-    typed = history.delivery_rows(rows, manifest, rules)
-    deliveries = history.deliveries_of(rows, manifest)
-    times, spans = history.snapshot_times(deliveries), history.current_spans(deliveries)
-    pairs = history.pair_spans(typed, spans)
-    means = trailing_mean(history.snapshot_sums(typed, spans, pairs, rules, adm_ledger), scope=["idx"])
+    """The trailing means after each delivery (``idx``), the county crosswalk with the deliveries it holds for, and their times.
+
+    ``typed`` are the ``history.delivery_rows`` of all ``deliveries``.
+    """
+    times, pairs = history.snapshot_times(deliveries), history.pair_spans(typed)
+    means = trailing_mean(history.snapshot_sums(typed, pairs, rules, adm_ledger), scope=["idx"])
     every = times.groupBy("jurisdiction").agg(F.min("idx").alias("first"), F.max("idx").alias("last"))
     extra = (rules.filter(F.col("kind") == CROSSWALK_ROW)
              .select("jurisdiction", F.col("match").alias("name"), F.col("target").alias("id")).join(every, "jurisdiction"))
@@ -61,6 +63,11 @@ def report_vintage(panel: DataFrame, means: DataFrame, crosswalk: DataFrame, tim
                     count("state.n_compared").alias("n_compared"), count("latest").alias("n_agree_latest")))
 
 
+def differences(reconciliation: DataFrame) -> DataFrame:
+    """The compared rows whose difference rounding does not explain."""
+    return reconciliation.filter(F.abs(F.col("adm") - F.col("adm_calculated")) > ROUNDING)
+
+
 def discrepancy_causes(reconciliation: DataFrame, means_over_time: DataFrame, sums: DataFrame, adjusted: DataFrame,
                        backfilled: DataFrame, adm_ledger: DataFrame) -> DataFrame:
     """Possible causes of each difference that rounding does not explain.
@@ -70,9 +77,8 @@ def discrepancy_causes(reconciliation: DataFrame, means_over_time: DataFrame, su
     published and recomputed membership agree once it alone is left out.
     """
     key = ["jurisdiction", "county", "county_id", "fy", "adm"]
-    gap = F.abs(F.col("adm") - F.col("adm_calculated"))
     # The recomputed value is the same in repeated rows but for the order of summation.
-    cases = reconciliation.filter(gap > ROUNDING).groupBy(*key).agg(F.min("adm_calculated").alias("adm_calculated"))
+    cases = differences(reconciliation).groupBy(*key).agg(F.min("adm_calculated").alias("adm_calculated"))
     earlier = (cases.join(means_over_time.withColumnRenamed("adm_calculated", "then"), [*COUNTY_KEY, "fy"])
                .groupBy(*key).agg(F.max(agrees(F.col("adm"), F.col("then"))).alias("revised")))
 
@@ -80,11 +86,11 @@ def discrepancy_causes(reconciliation: DataFrame, means_over_time: DataFrame, su
     years = (trailing_mean(sums).select(*COUNTY_KEY, "fy", F.collect_list("school_year").over(window).alias("years"))
              .select(*COUNTY_KEY, "fy", F.explode("years").alias("school_year")))
     guessed = backfilled.filter("n_candidates > 1").select("source", "row_no", F.lit(True).alias("guessed")).distinct()
-    rows = adjusted.select(*COUNTY_KEY, "school_year", "source", "row_no", "id", "adm_tot").join(guessed, ["source", "row_no"], "left")
+    rows = adjusted.select(*AMOUNT_COLUMNS)
     spread = cases.join(years, [*COUNTY_KEY, "fy"])
     without = lambda amount: agrees(F.col("adm"), F.col("adm_calculated") - amount / WINDOW_ROWS)
     listed = lambda which, c: F.array_sort(F.collect_set(F.when(which, F.col(c))))
-    systems = spread.join(rows, [*COUNTY_KEY, "school_year"]).groupBy(*key).agg(
+    systems = spread.join(rows, [*COUNTY_KEY, "school_year"]).join(guessed, ["source", "row_no"], "left").groupBy(*key).agg(
         F.count_if(F.col("adm_tot").isNull()).alias("n_no_total"), F.count_if("guessed").alias("n_guessed"),
         listed(without(F.col("adm_tot")), "id").alias("suspect_ids"))
     reached = (adjusted.filter(F.col("adm_tot").isNotNull()).groupBy(*COUNTY_KEY, "school_year", "id").agg(F.count(F.lit(1)).alias("n_rows"))

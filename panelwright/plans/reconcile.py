@@ -7,7 +7,7 @@ import copy
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.operators import capacity_models, discrepancies, enrolment, reconcile
-from panelwright.operators.county import sum_by_county_year
+from panelwright.operators.county import county_adm_3yr, sum_by_county_year, trailing_mean
 from panelwright.plans.enrolment import EnrolmentInputs
 from panelwright.plans.reports import ReportInputs
 from panelwright.sources.sinks import kept
@@ -93,16 +93,22 @@ def report_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state of the workbook deliveries that each published report rests on."""
     r = ReconcileInputs(spark, tables_dir)
     e = r.enrolment
-    return discrepancies.report_vintage(r.reports.panel(), *discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger()))
+    typed, deliveries = e.deliveries()
+    return discrepancies.report_vintage(
+        r.reports.panel_with_copies(), *discrepancies.membership_over_time(typed, deliveries, e.rules, e.ledger()))
 
 
 def discrepancy_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possible causes of each difference between published and recomputed membership."""
     r = ReconcileInputs(spark, tables_dir)
     e = r.enrolment
-    r.store()
+    typed, deliveries = e.deliveries()
     # These feed several parts of the answer.
-    adjusted, cases = kept(e.adjusted(), "adjusted_rows"), kept(r.reconciliation(), "reconciliation")
-    means = kept(discrepancies.membership_over_time(e.rows, e.manifest, e.rules, e.ledger())[0], "membership_over_time")
+    adjusted = kept(e.adjusted().select(*discrepancies.AMOUNT_COLUMNS), "adjusted_rows")
+    sums = kept(sum_by_county_year(adjusted), "county_sums")
+    published = reconcile.published_county_ids(r.reports.panel_with_copies(), e.crosswalk())
+    compared = reconcile.adm_reconciliation(published, county_adm_3yr(trailing_mean(sums), e.crosswalk()))
+    cases = kept(discrepancies.differences(compared), "differences")
+    means = kept(discrepancies.membership_over_time(typed, deliveries, e.rules, e.ledger())[0], "membership_over_time")
     backfilled = enrolment.backfill_report(e.system_rows(), enrolment.system_pairs(e.system_rows()))
-    return discrepancies.discrepancy_causes(cases, means, sum_by_county_year(adjusted), adjusted, backfilled, e.ledger())
+    return discrepancies.discrepancy_causes(cases, means, sums, adjusted, backfilled, e.ledger())

@@ -1,5 +1,6 @@
 """Vintages and causes of differences against plain recomputation, one state of the deliveries at a time."""
 
+import glob
 import os
 from collections import defaultdict
 
@@ -7,7 +8,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from panelwright.operators.workbooks import GRADE_COLUMNS
 from panelwright.plans import enrolment, reconcile
+from panelwright.session import checkpoint_root
 
 TABLES = ["workbook_manifest", "system_rules", "adm_ledger", "report_cells", "report_manifest"]
 
@@ -101,3 +104,11 @@ def test_causes_are_found_by_leaving_out_each_amount(spark, folder, states):
             sorted(i for i, d in amounts.items() if close(r.adm, r.adm_calculated - d / 3)))
     got = reconcile.discrepancy_causes(spark, folder).collect()
     assert {tuple(r)[:5]: tuple(r)[6:] for r in got} == wanted and len(got) == len(wanted) > 0
+
+
+def test_only_needed_columns_are_stored_for_the_causes(spark, folder):
+    stored = lambda: set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/panelwright/*/*"))
+    before = stored()
+    reconcile.discrepancy_causes(spark, folder)
+    columns = {c for path in stored() - before for c in spark.read.parquet(path).columns}
+    assert "adm_tot" in columns and columns.isdisjoint({"cells", *GRADE_COLUMNS})
