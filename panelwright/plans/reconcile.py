@@ -24,9 +24,9 @@ class ReconcileInputs:
         chosen.enrolment, chosen.reports = self.enrolment.part(jurisdictions), self.reports.part(jurisdictions)
         return chosen
 
-    def store(self) -> None:
-        """Write what all results share once."""
-        self.enrolment.store()
+    def store(self, unread: bool = False) -> None:
+        """Write what all results share once; ``unread`` as for the enrolment rows."""
+        self.enrolment.store(unread)
         self.reports.store()
 
     def __enter__(self) -> ReconcileInputs:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelwright.operators import enrolment, reconcile, regression, reports
 from panelwright.plans.reconcile import ReconcileInputs
 from panelwright.session import state_folder
-from panelwright.sources.sinks import write_table
+from panelwright.sources.sinks import kept, write_table
 from panelwright.streaming.tables import path_exists
 
 LIST_SCHEMA = "release string, published_at bigint"
@@ -28,12 +28,14 @@ TABLES = ["fiscal_capacity_panel", "fc_summary_stats", "regression_report", "enr
 
 def audit_tables(inputs: ReconcileInputs) -> dict[str, DataFrame]:
     """The tables of a release by name, all from the same input files."""
-    scan, panel, e = inputs.reports.scan(), inputs.reports.panel(), inputs.enrolment
-    comparison = inputs.reconciliation()
-    frames = [panel, inputs.reports.summary(),
-              regression.regression_table(regression.fit_groups(panel), panel.select("jurisdiction").distinct()),
-              e.panel(), e.crosswalk(), e.county_adm(), comparison, reconcile.adm_discrepancies(comparison),
-              reports.report_row_quarantine(scan), enrolment.workbook_value_quarantine(e.staged())]
+    scan, e = inputs.reports.scan(), inputs.enrolment
+    # These are read by several tables.
+    panel, county_adm = kept(inputs.reports.panel(), "release_panel"), kept(e.county_adm(), "release_county_adm")
+    fits = kept(regression.fit_groups(panel), "release_fits")
+    comparison = kept(reconcile.adm_reconciliation(reconcile.published_county_ids(panel, e.crosswalk()), county_adm), "release_comparison")
+    frames = [panel, inputs.reports.summary(), regression.regression_table(fits, panel.select("jurisdiction").distinct()),
+              e.panel(), e.crosswalk(), county_adm, comparison, reconcile.adm_discrepancies(comparison),
+              reports.report_row_quarantine(scan), enrolment.workbook_value_quarantine(e.system_rows())]
     return dict(zip(TABLES, frames, strict=True))
 
 
@@ -60,7 +62,7 @@ def current_release(spark: SparkSession, root: str) -> str | None:
 def publish_audit(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Publish all audit tables under ``root`` and list them with their rows and jurisdictions."""
     inputs = ReconcileInputs(spark, tables_dir)
-    inputs.store()
+    inputs.store(unread=True)
     publish_release(root, audit_tables(inputs))
     folder = current_release(spark, root)
     counts = [spark.read.parquet(f"{folder}/{name}").agg(

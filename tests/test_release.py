@@ -6,6 +6,7 @@ import pytest
 
 from panelwright.operators import reconcile
 from panelwright.plans import enrolment, release, reports
+from panelwright.plans.reconcile import ReconcileInputs
 
 
 def test_tables_of_a_release_equal_their_jobs(spark, data_root, tmp_path):
@@ -21,6 +22,13 @@ def test_tables_of_a_release_equal_their_jobs(spark, data_root, tmp_path):
         assert listed[job.__name__].n_rows == written.count()
 
 
+def test_tables_of_a_release_share_one_reading_of_the_cells(spark, data_root):
+    inputs = ReconcileInputs(spark, os.path.join(data_root, "sf0.001"))
+    inputs.store(unread=True)
+    read = [f for table in release.audit_tables(inputs).values() for f in table.inputFiles()]
+    assert read and not any(name in f for f in read for name in ("workbook_rows", "report_cells"))
+
+
 def test_a_failed_run_leaves_the_last_release(spark, tmp_path):
     root, number = str(tmp_path / "audit"), spark.range(3).selectExpr("id as n")
     assert release.current_release(spark, root) is None
